@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from textvec.functions.predictions import first_prediction, prediction_pair
+from textvec.plans import _sql
 from textvec.functions.text import decode_source, is_known_source, render_platform_text
 from textvec.operators.inference import classify_text, embed_text
 from textvec.operators.models import HashingEncoder, LexiconClassifier
@@ -230,3 +231,68 @@ def confident_share_by_platform(df: DataFrame) -> DataFrame:
 def confident_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """``confident_share_by_platform`` of a data folder's copy."""
     return confident_share_by_platform(_copy(spark, data_dir))
+
+
+# DuckDB SQL stating what the copy queries return, over the tables as views.
+
+_ALL_COPY = "dwd_content_id, source, text, content_clean, brandName, className, label, score, part_file, published_at"
+_SCORED_COLUMNS = (
+    "dwd_content_id, source, text, content_clean, brandName, className, "
+    f"{_sql.lexicon_label_sql('content_clean')} AS label, {_sql.lexicon_score_sql('content_clean')} AS score, "
+    "part_file, published_at"
+)
+
+PART_FILES_SQL = (
+    "SELECT part_file, count(*)::BIGINT AS n_rows FROM copy_posts WHERE starts_with(part_file, 'part') GROUP BY part_file"
+)
+PART_FILE_SCAN_SQL = (
+    f"SELECT {_sql.COPY_COLUMNS}, label, score, published_at, part_file AS source_file FROM copy_posts "
+    "WHERE starts_with(part_file, 'part')"
+)
+CLASSIFIED_COPY_SQL = f"SELECT {_SCORED_COLUMNS} FROM copy_posts"
+SCORED_PART_FILES_SQL = f"SELECT {_SCORED_COLUMNS} FROM copy_posts WHERE starts_with(part_file, 'part')"
+SCORED_FIRST_100_FILES_SQL = (
+    f"SELECT {_SCORED_COLUMNS} FROM copy_posts WHERE part_file IN (SELECT DISTINCT part_file FROM copy_posts "
+    "WHERE starts_with(part_file, 'part') ORDER BY part_file LIMIT 100)"
+)
+STORED_FIRST_PREDICTION_SQL = (
+    "SELECT dwd_content_id, label, CASE WHEN label IS NULL THEN NULL ELSE score END AS score FROM copy_posts"
+)
+CONFIDENT_COPY_SQL = f"SELECT {_sql.COPY_COLUMNS} FROM copy_posts WHERE {_sql.confident_sql()}"
+PLATFORM_NAMES_SQL = f"SELECT dwd_content_id, source, {_sql.platform_sql()} AS platform FROM copy_posts"
+PLATFORM_TEXTS_SQL = (
+    f"SELECT dwd_content_id, {_sql.platform_text_sql()} AS model_text FROM copy_posts "
+    f"WHERE {_sql.confident_sql()} AND {_sql.known_source_sql()}"
+)
+QUARANTINED_COPY_SQL = (
+    f"SELECT dwd_content_id, source, CASE WHEN {_sql.known_source_sql()} THEN NULL ELSE 'unknown_source' END "
+    f"AS reason FROM copy_posts WHERE {_sql.confident_sql()}"
+)
+CONFIDENT_SHARE_SQL = (
+    f"SELECT source, count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE {_sql.confident_sql()})::BIGINT "
+    "AS n_confident, (count(*) FILTER (WHERE " + _sql.confident_sql() + "))::DOUBLE / count(*) AS share "
+    "FROM copy_posts GROUP BY source"
+)
+EMBEDDING_COUNTS_SQL = (
+    "SELECT count(*)::BIGINT AS n_candidates, "
+    f"count(*) FILTER (WHERE {_sql.known_source_sql()})::BIGINT AS n_embedded, "
+    f"count(*) FILTER (WHERE NOT {_sql.known_source_sql()})::BIGINT AS n_rejected "
+    f"FROM copy_posts WHERE {_sql.confident_sql()}"
+)
+COPY_EMBEDDINGS_SQL = (
+    "WITH "
+    + _sql.hash_embed_ctes(
+        f"SELECT * FROM copy_posts WHERE {_sql.confident_sql()} AND {_sql.known_source_sql()}",
+        _sql.platform_text_sql(),
+    )
+    + f"SELECT {_sql.COPY_COLUMNS}, embedding FROM _emb"
+)
+SCORE_AND_EMBED_SQL = (
+    "WITH "
+    + _sql.hash_embed_ctes(
+        f"SELECT * FROM (SELECT {_SCORED_COLUMNS} FROM copy_posts WHERE starts_with(part_file, 'part')) "
+        f"WHERE {_sql.confident_sql()} AND {_sql.known_source_sql()}",
+        _sql.platform_text_sql(),
+    )
+    + f"SELECT {_sql.COPY_COLUMNS}, embedding FROM _emb"
+)

@@ -16,6 +16,7 @@ from textvec.functions.vectors import l2_distance
 from textvec.operators.collection import CollectionSpec, VectorCollection, conform_collection, pack_dynamic_fields
 from textvec.operators.ivf import assign_lists
 from textvec.operators.rows import split_rejects
+from textvec.plans import _sql
 from textvec.session import run_dir
 from textvec.sources.tables import read_table
 
@@ -186,3 +187,50 @@ __all__ = [
     "stored_spec",
     "truncated_fields",
 ]
+
+
+# DuckDB SQL stating what the publishing queries return, over the tables as views.
+
+_CONFORMED = f"""
+SELECT id, {_sql.cut_sql('title', 200)} AS title, {_sql.cut_sql('content_clean', 500)} AS content,
+  embedding::FLOAT[] AS embedding,
+  CASE WHEN id IS NULL THEN 'null_id'
+       WHEN length(id) > 200 THEN 'id_too_long'
+       WHEN count(*) OVER (PARTITION BY id) > 1 THEN 'duplicate_id'
+       WHEN title IS NULL THEN 'null_title'
+       WHEN content_clean IS NULL THEN 'null_content'
+       WHEN embedding IS NULL THEN 'null_embedding'
+       WHEN len(embedding) <> 768 THEN 'wrong_dimension'
+       WHEN NOT list_bool_and(list_transform(embedding::FLOAT[], lambda x: x IS NOT NULL AND isfinite(x)))
+         THEN 'non_finite'
+  END AS reason
+FROM article_vectors"""
+TRUNCATED_FIELDS_SQL = (
+    f"SELECT id, {_sql.cut_sql('title', 200)} AS title_cut, {_sql.cut_sql('content_clean', 500)} AS content_cut "
+    "FROM article_vectors"
+)
+CONFORMED_BATCH_SQL = _CONFORMED
+_LOADED = f"""
+SELECT id, title, content, embedding FROM vector_store
+UNION ALL
+SELECT id, title, content, embedding FROM ({_CONFORMED}) c
+WHERE reason IS NULL AND id NOT IN (SELECT id FROM vector_store)"""
+LOADED_COLLECTION_SQL = _LOADED
+OVERWRITTEN_COLLECTION_SQL = f"SELECT id, title, content, embedding FROM ({_CONFORMED}) WHERE reason IS NULL"
+INDEXED_AFTER_APPEND_SQL = f"""
+WITH l AS ({_LOADED}),
+d AS (SELECT l.id, c.list_id, {_sql.sq_dist_sql('l.embedding', 'c.centroid')} AS dist FROM l, ivf_centroids c)
+SELECT l.id, l.title, l.content, l.embedding, a.list_id::INT AS list_id FROM l JOIN
+  (SELECT id, arg_min(list_id, (dist, list_id)) AS list_id FROM d GROUP BY id) a USING (id)"""
+LOAD_OUTCOMES_SQL = f"""
+SELECT CASE WHEN reason IS NOT NULL THEN reason
+            WHEN id IN (SELECT id FROM vector_store) THEN 'already_present' ELSE 'loaded' END AS outcome,
+       count(*)::BIGINT AS n_rows
+FROM ({_CONFORMED}) GROUP BY outcome"""
+DISTANCE_TO_STORED_SQL = f"""
+SELECT a.id,
+  CASE WHEN a.embedding IS NOT NULL AND len(a.embedding) = 768 THEN {_sql.sq_dist_sql('a.embedding', 's.embedding')}
+  END AS distance_sq,
+  sqrt(CASE WHEN a.embedding IS NOT NULL AND len(a.embedding) = 768
+       THEN {_sql.sq_dist_sql('a.embedding', 's.embedding')} END) AS distance
+FROM article_vectors a JOIN vector_store s USING (id)"""

@@ -17,6 +17,7 @@ from textvec.operators.ivf import ivf_search
 from textvec.operators.knn import knn_join, nearest_top_k, pairs_within
 from textvec.operators.models import HashingEncoder
 from textvec.operators.rows import split_rejects
+from textvec.plans import _sql
 from textvec.plans.articles import embed_articles, search_texts
 from textvec.plans.publish import STORED_ENCODER
 from textvec.session import run_dir
@@ -235,3 +236,59 @@ def semantic_search_job(spark: SparkSession, data_dir: str, encoder=None) -> Dat
     coll.append(accepted)
     return semantic_search(coll, _log(spark, data_dir), encoder)
 
+
+
+# DuckDB SQL stating what the search queries return, over the tables as views.
+
+_VALID_REQUESTS = (
+    f"SELECT DISTINCT request_id, query_vector FROM search_log WHERE {_sql.valid_vector_sql('query_vector')}"
+)
+_SEARCHABLE = (
+    "SELECT DISTINCT request_id, query_vector FROM search_log WHERE encoder = 'roformer_sim_base' AND "
+    + _sql.valid_vector_sql("query_vector")
+)
+
+
+def _knn_sql(queries: str, k: int = 10) -> str:
+    return f"""
+WITH q AS ({queries}),
+d AS (SELECT q.request_id, v.id, {_sql.sq_dist_sql('v.embedding', 'q.query_vector')} AS distance
+      FROM q, vector_store v),
+r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY distance, id) AS rank FROM d)
+SELECT request_id, rank::INT AS rank, id, distance FROM r WHERE rank <= {k}"""
+
+
+KNN_ALL_REQUESTS_SQL = _knn_sql(_VALID_REQUESTS)
+SEARCHABLE_HITS_SQL = _knn_sql(_SEARCHABLE)
+NEAREST_TO_FIRST_REQUEST_SQL = f"""
+WITH q AS (SELECT query_vector FROM search_log WHERE {_sql.valid_vector_sql('query_vector')}
+           ORDER BY request_id LIMIT 1),
+d AS (SELECT v.id, {_sql.sq_dist_sql('v.embedding', 'q.query_vector')} AS distance FROM q, vector_store v)
+SELECT row_number() OVER (ORDER BY distance, id)::INT AS rank, id, distance FROM d
+ORDER BY distance, id LIMIT 10"""
+QUERY_REJECTS_SQL = f"""
+SELECT request_id, CASE WHEN encoder IS NULL OR encoder <> 'roformer_sim_base' THEN 'encoder_mismatch'
+  WHEN query_vector IS NULL THEN 'null_vector' WHEN len(query_vector) <> 768 THEN 'wrong_dimension'
+  ELSE 'non_finite' END AS reason
+FROM (SELECT DISTINCT request_id, encoder, query_vector FROM search_log)
+WHERE NOT coalesce(encoder = 'roformer_sim_base' AND {_sql.valid_vector_sql('query_vector')}, false)"""
+SEARCH_VOLUME_SQL = """
+SELECT time_bucket(INTERVAL 10 MINUTES, received_at::TIMESTAMP) AS window_start,
+  count(*)::BIGINT AS n_requests, count(DISTINCT query)::BIGINT AS n_queries
+FROM (SELECT DISTINCT request_id, received_at, query FROM search_log) GROUP BY window_start"""
+HIT_POPULARITY_SQL = (
+    f"SELECT id, count(DISTINCT request_id)::BIGINT AS n_requests, min(rank)::INT AS best_rank "
+    f"FROM ({SEARCHABLE_HITS_SQL}) GROUP BY id"
+)
+RELATED_ROWS_SQL = f"""
+WITH d AS (SELECT a.id, b.id AS neighbor_id, {_sql.sq_dist_sql('b.embedding', 'a.embedding')} AS distance
+           FROM vector_store a, vector_store b WHERE a.id <> b.id),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY distance, neighbor_id) AS rank FROM d)
+SELECT id, rank::INT AS rank, neighbor_id, distance FROM r WHERE rank <= 10"""
+NEAR_DUPLICATES_SQL = f"""
+SELECT * FROM (SELECT a.id AS id_a, b.id AS id_b, {_sql.sq_dist_sql('a.embedding', 'b.embedding')} AS distance_sq
+FROM vector_store a, vector_store b WHERE a.id < b.id) WHERE distance_sq <= 0.01"""
+_QUERY_EMB = _sql.hash_embed_ctes(
+    "SELECT DISTINCT request_id, query FROM search_log WHERE NOT " + _sql.blank_sql("query"), "query"
+)
+QUERY_EMBEDDINGS_SQL = "WITH " + _QUERY_EMB + "SELECT request_id, embedding FROM _emb"

@@ -157,3 +157,75 @@ __all__ = [
     "tag_counts_by_platform",
     "tag_counts_report",
 ]
+
+
+# DuckDB SQL stating what the tag queries return, over the tables as views.
+
+
+def _bracket_sql(col: str) -> str:
+    return f"string_split(replace(replace({col}, '[', ''), ']', ''), ',')"
+
+
+def _json_list_sql(col: str) -> str:
+    return (
+        f"CASE WHEN json_valid({col}) AND json_type({col}) = 'ARRAY' "
+        f"THEN from_json({col}, '[\"VARCHAR\"]') END"
+    )
+
+
+CLEAN_TAGS_SQL = (
+    "SELECT "
+    + ", ".join(TAG_PASS_COLUMNS)
+    + ", "
+    + ", ".join(
+        f"{_json_list_sql(c) if c == JSON_LIST_COLUMN else _bracket_sql(c)} AS {c}" for c in TAG_LIST_COLUMNS
+    )
+    + " FROM tagged_posts"
+)
+
+BRAND_NAME_ITEMS_SQL = (
+    f"SELECT dwd_content_id, brand_name_list, {_bracket_sql('brand_name_list')} AS brand_names FROM tagged_posts"
+)
+
+CATEGORY_ITEMS_SQL = (
+    "SELECT dwd_content_id, category_name_list, "
+    f"list_filter({_bracket_sql('category_name_list')}, lambda x: length(x) > 0) AS categories FROM tagged_posts"
+)
+
+CONTENT_STYLES_SQL = (
+    f"SELECT dwd_content_id, content_style, {_json_list_sql('content_style')} AS styles FROM tagged_posts"
+)
+
+
+def _audit_sql(c: str) -> str:
+    if c == JSON_LIST_COLUMN:
+        parsed = _json_list_sql(c)
+        items = f"coalesce(list_bool_or(list_transform({parsed}, lambda x: x IS NULL OR x = '')), false)"
+        unparsed = f"{c} IS NOT NULL AND ({parsed}) IS NULL"
+    else:
+        items = f"list_contains({_bracket_sql(c)}, '')"
+        unparsed = "false"
+    return (
+        f"SELECT '{c}' AS column_name, count(*)::BIGINT AS n_rows, "
+        f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null, "
+        f"count(*) FILTER (WHERE {c} IN ('', '[]'))::BIGINT AS n_empty, "
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND {items})::BIGINT AS n_empty_items, "
+        f"count(*) FILTER (WHERE {unparsed})::BIGINT AS n_unparsed FROM tagged_posts"
+    )
+
+
+LIST_PARSE_AUDIT_SQL = " UNION ALL ".join(_audit_sql(c) for c in TAG_LIST_COLUMNS)
+
+TAG_COUNTS_SQL = rf"""
+WITH tags AS (
+  SELECT source, dwd_content_id,
+         unnest(list_filter(list_transform({_bracket_sql('brand_name_list')},
+                lambda x: trim(regexp_replace(trim(x), '^''([\s\S]*)''$', '\1'))), lambda x: x <> '')) AS brand
+  FROM tagged_posts)
+SELECT source, brand, count(DISTINCT dwd_content_id)::BIGINT AS n_posts FROM tags GROUP BY source, brand
+"""
+
+CONFLICTING_IDS_SQL = """
+SELECT dwd_content_id, count(*)::BIGINT AS n_rows, count(DISTINCT t)::BIGINT AS n_versions
+FROM tagged_posts AS t GROUP BY dwd_content_id HAVING count(*) > 1
+"""
