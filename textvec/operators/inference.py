@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from textvec.functions._col import as_col
 from textvec.functions.predictions import PREDICTIONS_TYPE, first_prediction
-from textvec.operators.models import loaded
+from textvec.operators.models import loaded, ship_with_tasks
 
 EMBED_RESULT = T.StructType(
     [
@@ -74,6 +74,7 @@ def encode_column(encoder, text: Column | str, batch_size: int = 256) -> Column:
     """``struct<embedding array<double>, error string>`` of the encoder on a
     text column; NULL text and rows the encoder fails on get an error and a
     NULL embedding. Vectors are kept as the encoder returns them."""
+    ship_with_tasks(encoder)
 
     @F.pandas_udf(EMBED_RESULT)
     def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -119,6 +120,7 @@ def embed_text(
 def predict_column(classifier, text: Column | str, batch_size: int = 256) -> Column:
     """``array<struct<label, score>>`` of the classifier on a text column,
     best class first; NULL text gives an empty list."""
+    ship_with_tasks(classifier)
 
     @F.pandas_udf(PREDICTIONS_TYPE)
     def _predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -115,6 +115,26 @@ class LexiconClassifier:
         return [self.predict_one(t) for t in texts]
 
 
+def ship_with_tasks(model: object) -> None:
+    """Let executors unpickle ``model`` even when its class lives in the
+    caller's own module (a script, a notebook helper, a test): such modules
+    are pickled by value with the task. Installed packages are left alone."""
+    import sys
+    import sysconfig
+
+    from pyspark import cloudpickle
+
+    name = type(model).__module__
+    module = sys.modules.get(name)
+    path = getattr(module, "__file__", None) or ""
+    installed = (sysconfig.get_paths()["purelib"], sysconfig.get_paths()["stdlib"])
+    if module is None or name == "__main__" or not path or path.startswith(installed):
+        return
+    if name.split(".")[0] in sys.stdlib_module_names:
+        return
+    cloudpickle.register_pickle_by_value(module)
+
+
 _LOADED: dict[tuple, object] = {}
 
 
