@@ -191,12 +191,15 @@ __all__ = [
 
 # DuckDB SQL stating what the publishing queries return, over the tables as views.
 
-_CONFORMED = f"""
+def conformed_sql(source: str = "article_vectors", check_duplicates: bool = True) -> str:
+    """SQL of ``conform_collection`` over a relation with the batch columns."""
+    dup = "WHEN count(*) OVER (PARTITION BY id) > 1 THEN 'duplicate_id'" if check_duplicates else ""
+    return f"""
 SELECT id, {_sql.cut_sql('title', 200)} AS title, {_sql.cut_sql('content_clean', 500)} AS content,
   embedding::FLOAT[] AS embedding,
   CASE WHEN id IS NULL THEN 'null_id'
        WHEN length(id) > 200 THEN 'id_too_long'
-       WHEN count(*) OVER (PARTITION BY id) > 1 THEN 'duplicate_id'
+       {dup}
        WHEN title IS NULL THEN 'null_title'
        WHEN content_clean IS NULL THEN 'null_content'
        WHEN embedding IS NULL THEN 'null_embedding'
@@ -204,7 +207,10 @@ SELECT id, {_sql.cut_sql('title', 200)} AS title, {_sql.cut_sql('content_clean',
        WHEN NOT list_bool_and(list_transform(embedding::FLOAT[], lambda x: x IS NOT NULL AND isfinite(x)))
          THEN 'non_finite'
   END AS reason
-FROM article_vectors"""
+FROM ({source})"""
+
+
+_CONFORMED = conformed_sql("SELECT * FROM article_vectors")
 TRUNCATED_FIELDS_SQL = (
     f"SELECT id, {_sql.cut_sql('title', 200)} AS title_cut, {_sql.cut_sql('content_clean', 500)} AS content_cut "
     "FROM article_vectors"
@@ -234,3 +240,11 @@ SELECT a.id,
   sqrt(CASE WHEN a.embedding IS NOT NULL AND len(a.embedding) = 768
        THEN {_sql.sq_dist_sql('a.embedding', 's.embedding')} END) AS distance
 FROM article_vectors a JOIN vector_store s USING (id)"""
+STREAM_LOADED_SQL = f"""
+WITH c AS (SELECT *, row_number() OVER () AS _ord FROM ({conformed_sql(
+    "SELECT * FROM article_vectors", check_duplicates=False)})),
+firsts AS (SELECT id, arg_min(struct_pack(title := title, content := content, embedding := embedding), _ord) AS r
+           FROM c WHERE reason IS NULL AND id NOT IN (SELECT id FROM vector_store) GROUP BY id)
+SELECT id, title, content, embedding FROM vector_store
+UNION ALL
+SELECT id, r.title, r.content, r.embedding FROM firsts"""

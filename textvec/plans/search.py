@@ -19,7 +19,7 @@ from textvec.operators.models import HashingEncoder
 from textvec.operators.rows import split_rejects
 from textvec.plans import _sql
 from textvec.plans.articles import embed_articles, search_texts
-from textvec.plans.publish import STORED_ENCODER
+from textvec.plans.publish import STORED_ENCODER, conformed_sql
 from textvec.session import run_dir
 from textvec.sources.tables import read_table
 
@@ -292,3 +292,32 @@ _QUERY_EMB = _sql.hash_embed_ctes(
     "SELECT DISTINCT request_id, query FROM search_log WHERE NOT " + _sql.blank_sql("query"), "query"
 )
 QUERY_EMBEDDINGS_SQL = "WITH " + _QUERY_EMB + "SELECT request_id, embedding FROM _emb"
+SEARCH_RESPONSES_SQL = f"""
+WITH h AS ({SEARCHABLE_HITS_SQL}),
+p AS (SELECT h.request_id, h.rank, h.id, h.distance, v.title, v.content FROM h JOIN vector_store v USING (id)),
+r AS (SELECT DISTINCT request_id, query FROM search_log)
+SELECT r.request_id, r.query,
+  coalesce(list(struct_pack(id := p.id, distance := p.distance, title := p.title, content := p.content)
+                ORDER BY p.rank) FILTER (WHERE p.id IS NOT NULL),
+           []::STRUCT(id VARCHAR, distance DOUBLE, title VARCHAR, content VARCHAR)[]) AS hits
+FROM r LEFT JOIN p USING (request_id) GROUP BY r.request_id, r.query"""
+
+
+def _semantic_search_sql() -> str:
+    from textvec.plans.articles import _DEDUPED
+
+    docs = _sql.hash_embed_ctes(_DEDUPED, _sql.titled_text_sql())
+    queries = (
+        _QUERY_EMB.replace("_src", "_qsrc").replace("_tok", "_qtok").replace("_hv", "_qhv").replace("_sl", "_qsl")
+        .replace("_nm", "_qnm").replace("_emb", "_qemb")
+    )
+    return f"""
+WITH {docs}, {queries},
+coll AS (SELECT * FROM ({conformed_sql("SELECT * FROM _emb")}) WHERE reason IS NULL),
+d AS (SELECT q.request_id, c.id, c.title, c.content, {_sql.sq_dist_sql('c.embedding', 'q.embedding')} AS distance
+      FROM _qemb q, coll c),
+r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY distance, id) AS rank FROM d)
+SELECT request_id, rank::INT AS rank, id, distance, title, content FROM r WHERE rank <= 10"""
+
+
+SEMANTIC_SEARCH_SQL = _semantic_search_sql()
