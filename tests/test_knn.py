@@ -130,3 +130,30 @@ def test_assign_ties_go_to_smaller_list(spark):
     cents = spark.createDataFrame([(3, [1.0, 0.0]), (1, [-1.0, 0.0])], "list_id int, centroid array<double>")
     rows = spark.createDataFrame([("m", [0.0, 5.0])], "id string, embedding array<float>")
     assert assign_lists(rows, cents).first()["list_id"] == 1
+
+
+def test_pruned_exact_search_equals_brute_force(spark):
+    # Clustered rows, so that list bounds can skip lists.
+    rng = np.random.default_rng(11)
+    centers = rng.standard_normal((6, 16)) * 5
+    vecs = (centers[rng.integers(0, 6, 400)] + rng.standard_normal((400, 16)) * 0.3).astype(np.float32)
+    vecs[7] = vecs[3]
+    ids = [f"v{i:04d}" for i in range(400)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, vecs)], "id string, embedding array<float>")
+    queries = centers[rng.integers(0, 6, 25)] + rng.standard_normal((25, 16)) * 0.3
+    qdf = spark.createDataFrame([(int(i), q.tolist()) for i, q in enumerate(queries)],
+                                "request_id long, query_vector array<double>")
+    got = knn_join(df, qdf, 10, prune_above_rows=50, block_rows=40).collect()
+    want = brute(ids, vecs, queries, 10)
+    by_q = {}
+    for r in got:
+        by_q.setdefault(r["request_id"], []).append((r["rank"], r["id"], r["distance"]))
+    assert {q: [(i, d) for _, i, d in sorted(h)] for q, h in by_q.items()} == want
+    q = df.select(F.col("id").alias("qid"), F.col("embedding").alias("qv"))
+    rel = knn_join(df, q, 3, query_key="qid", query_vec="qv", exclude_self=True, share_vectors=False,
+                   prune_above_rows=50).collect()
+    want_rel = brute(ids, vecs, vecs, 3, exclude_self=True, qids=ids)
+    pos = {i: n for n, i in enumerate(ids)}
+    assert len(rel) == 1200
+    for r in rel:
+        assert want_rel[pos[r["qid"]]][r["rank"] - 1] == (r["id"], r["distance"])

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textvec.operators.knn import block_search, nearest_in_block, stack
+from textvec.functions.vectors import l2_distance
+from textvec.operators.knn import approx_sq_dist, block_search, nearest_in_block, stack
 
 MAX_CENTROIDS = 4096
 DEFAULT_NPROBE = 8
@@ -202,3 +203,96 @@ def build_ivf_index(
         centers[r["list_id"]] = r["m"].toArray()
     centroids = _centroid_frame(spark, ids, centers)
     return centroids, assign_lists(df, centroids, vec_col=vec_col)
+
+
+def list_bounds(indexed_rows: DataFrame, centroids: DataFrame, vec_col: str = "embedding") -> DataFrame:
+    """Per list: its centroid, row count and radius (largest distance of a
+    row to the centroid), from one aggregation over the rows."""
+    cents = centroids.select(F.col("list_id").cast("int").alias("list_id"),
+                             F.col("centroid").cast("array<double>").alias("centroid"))
+    # The centroid table is size-checked by load_centroids before any use.
+    load_centroids(cents)
+    joined = indexed_rows.select(F.col("list_id").cast("int").alias("list_id"), vec_col).join(
+        F.broadcast(cents), "list_id"
+    )
+    stats = joined.groupBy("list_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.max(l2_distance(vec_col, "centroid", squared=False)).alias("radius"),
+    )
+    return cents.join(stats, "list_id")
+
+
+def _bounded_probes_udf(spark, ids, mat, radius, sizes, k: int):
+    """Lists a query must scan for an exact top ``k``: with ``d`` the distance
+    to a centroid and ``r`` the list radius, any ``k`` rows of the lists with
+    the smallest ``d + r`` lie within ``U``; a list with ``d - r > U`` holds no
+    row nearer than ``U`` and is skipped."""
+    bc = spark.sparkContext.broadcast((ids, mat, radius, sizes))
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def _probes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        cids, cmat, rad, cnt = bc.value
+        for vecs in batches:
+            res: list = [None] * len(vecs)
+            valid = [i for i in range(len(vecs)) if vecs.iloc[i] is not None]
+            if valid and len(cids):
+                q = stack(vecs.iloc[valid])
+                d2, margin = approx_sq_dist(q, cmat)
+                d = np.sqrt(np.maximum(d2, 0.0))
+                for row, i in enumerate(valid):
+                    upper = d[row] + rad
+                    order = np.argsort(upper, kind="stable")
+                    reach = np.searchsorted(np.cumsum(cnt[order]), k)
+                    bound = upper[order[min(reach, len(order) - 1)]]
+                    slack = 1e-6 * (1.0 + bound) + np.sqrt(margin[row])
+                    res[i] = cids[d[row] - rad <= bound + slack].tolist()
+            yield pd.Series(res, dtype=object)
+
+    return _probes
+
+
+def pruned_knn(
+    indexed_rows: DataFrame,
+    centroids: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    id_col: str = "id",
+    vec_col: str = "embedding",
+    query_key: str = "request_id",
+    query_vec: str = "query_vector",
+    exclude_self: bool = False,
+    sort_col: str | None = None,
+) -> DataFrame:
+    """Exact k nearest rows per query over rows grouped in lists, scanning
+    only the lists that distance bounds cannot rule out. The result equals a
+    full scan; how much is skipped depends on how tight the lists are."""
+    bounds = list_bounds(indexed_rows, centroids, vec_col).orderBy("list_id").collect()
+    ids = np.array([r["list_id"] for r in bounds], dtype=np.int64)
+    mat = stack(r["centroid"] for r in bounds)
+    radius = np.array([r["radius"] for r in bounds], dtype=np.float64)
+    sizes = np.array([r["n_rows"] for r in bounds], dtype=np.int64)
+    need = k + 1 if exclude_self else k
+    udf = _bounded_probes_udf(queries.sparkSession, ids, mat, radius, sizes, need)
+    rows = indexed_rows.select(
+        F.col("list_id").alias("_list"),
+        F.col(id_col).alias("_id"),
+        F.col(sort_col or id_col).alias("_sort"),
+        F.col(vec_col).cast("array<double>").alias("_v"),
+    )
+    q = queries.select(F.col(query_key).alias("_q"), F.col(query_vec).cast("array<double>").alias("_qv"))
+    probes = q.withColumn("_list", F.explode(udf(F.col("_qv"))))
+    hits = block_search(rows, probes, k, exclude_self=exclude_self)
+    return hits.select(F.col("_q").alias(query_key), "rank", F.col("_id").alias(id_col), "distance")
+
+
+def sample_centroids(df: DataFrame, nlist: int, vec_col: str = "embedding", id_col: str = "id") -> DataFrame:
+    """A quick coarse quantizer: ``nlist`` rows chosen by hash order (a
+    distributed top-n, bounded by ``nlist``) serve as centroids."""
+    picked = (
+        df.select(F.xxhash64(F.col(id_col)).alias("_h"), F.col(vec_col).cast("array<double>").alias("centroid"))
+        .orderBy("_h")
+        .limit(nlist)
+    )
+    return picked.select(
+        (F.row_number().over(Window.orderBy("_h")) - 1).cast("int").alias("list_id"), "centroid"
+    )

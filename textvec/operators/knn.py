@@ -30,11 +30,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textvec.session import shared_dir
+
 # Cells hold at most this many collection rows and queries.
 BLOCK_ROWS = 4096
 BLOCK_QUERIES = 1024
 # Most lists a grid may have: list sizes are collected to size the cells.
 MAX_LISTS = 65536
+# Collections above this many rows are first grouped into lists, so that an
+# exact search can skip the lists that distance bounds rule out.
+PRUNE_ABOVE_ROWS = 200_000
 
 
 def stack(values: Iterable) -> np.ndarray:
@@ -337,6 +342,7 @@ def knn_join(
     sort_col: str | None = None,
     block_rows: int = BLOCK_ROWS,
     block_queries: int = BLOCK_QUERIES,
+    prune_above_rows: int | None = PRUNE_ABOVE_ROWS,
 ) -> DataFrame:
     """Exact k nearest collection rows for every query:
     ``(query_key, rank, id, distance)``, rank 1..k, fewer when the collection
@@ -345,8 +351,18 @@ def knn_join(
 
     With ``share_vectors`` the search runs once per distinct query vector and
     the hits are joined back to every query holding it, so a query repeated by
-    many requests costs one search.
+    many requests costs one search. Collections larger than
+    ``prune_above_rows`` are grouped into lists around sampled centroids and
+    searched with list bounds (``ivf.pruned_knn``), still exactly.
     """
+    if prune_above_rows is not None and collection.count() > prune_above_rows:
+        from textvec.operators.ivf import assign_lists, default_nlist, pruned_knn, sample_centroids
+
+        shared_dir(collection.sparkSession)
+        n = collection.count()
+        cents = sample_centroids(collection, default_nlist(n), vec_col, id_col).checkpoint()
+        indexed = assign_lists(collection, cents, vec_col=vec_col)
+        return pruned_knn(indexed, cents, queries, k, id_col, vec_col, query_key, query_vec, exclude_self, sort_col)
     rows = collection.select(
         F.lit(0).alias("_list"),
         F.col(id_col).alias("_id"),
