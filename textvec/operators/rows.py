@@ -28,8 +28,15 @@ def confident(label: Column | str = "label", score: Column | str = "score", want
 
 def filter_confident(df: DataFrame, label: str = "label", score: str = "score", wanted: str = "0",
                      min_score: float = 0.95) -> DataFrame:
-    """Keep rows a classifier put in class ``wanted`` with score above ``min_score``."""
-    return df.where(confident(label, score, wanted, min_score))
+    """Keep rows a classifier put in class ``wanted`` with score above ``min_score``.
+
+    The label test is pushed into the Parquet scan. The score test keeps an
+    explicit NaN branch, which is what Spark's ordering gives anyway but which
+    stops the comparison from being pushed down, so row-group statistics can
+    never skip NaN scores.
+    """
+    s = F.col(score)
+    return df.where((F.col(label) == wanted) & ((s > min_score) | F.isnan(s)))
 
 
 def with_reason(df: DataFrame, rules: Sequence[tuple[Column, str]], reason: str = "reason",
