@@ -234,3 +234,27 @@ class VectorCollection:
         assigned = assign_lists(self.rows().select(*spec.fields), stored)
         self._write_rows(assigned, version, "overwrite", spec, indexed=True)
         self._write_manifest(spec, version, stored.count())
+
+
+def load_collection(df: DataFrame, root: str, spec: CollectionSpec, mode: str = "append",
+                    content_col: str = "content_clean") -> tuple["VectorCollection", DataFrame]:
+    """Validate rows against the collection's schema and load the accepted
+    ones into the collection at ``root`` (created when missing): ``append``
+    adds ids not stored yet, ``overwrite`` replaces all rows and drops the
+    index. Returns the collection and the refused rows with their reason."""
+    spark = df.sparkSession
+    try:
+        coll = VectorCollection(spark, root)
+        coll.manifest()
+    except Exception:
+        coll = VectorCollection.create(spark, root, spec)
+    staged = conform_collection(df, spec, content_col=content_col)
+    accepted = staged.where(F.col("reason").isNull()).drop("reason")
+    refused = staged.where(F.col("reason").isNotNull())
+    if mode == "overwrite":
+        coll.overwrite(accepted)
+    elif mode == "append":
+        coll.append(accepted)
+    else:
+        raise ValueError(f"unknown load mode {mode!r}")
+    return coll, refused

@@ -33,17 +33,27 @@ NULL_TEXT = "null_text"
 ENCODER_ERROR = "encoder_error"
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``partitions`` tasks before costly model work.
+# Bytes of input per inference task when the partition count is derived.
+INFERENCE_PARTITION_BYTES = 64 * 1024 * 1024
+MAX_INFERENCE_PARTITIONS = 200_000
+
 
-    Inputs that already arrive in enough partitions (large scans) are left
-    alone, so no shuffle is added where the scan already gives parallelism.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows evenly over tasks before costly model work.
+
+    Model cost follows rows, not bytes, so the partitioning of a scan or a
+    shuffle (which adaptive execution may coalesce to a single task when the
+    data is small) is the wrong unit. Rows are dealt round-robin over
+    ``partitions`` tasks; by default at least one per task slot and about
+    ``INFERENCE_PARTITION_BYTES`` of input each, from the optimizer's size
+    estimate (no job runs to find it).
     """
     if partitions is None:
-        partitions = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= partitions:
-        return df
-    return df.repartition(partitions)
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        by_size = -(-size // INFERENCE_PARTITION_BYTES) if size < 2**60 else slots
+        partitions = max(slots, min(by_size, MAX_INFERENCE_PARTITIONS))
+    return df.repartition(int(partitions))
 
 
 def _encode_batch(model, texts: list[str]) -> list[tuple[np.ndarray | None, str | None]]:
@@ -183,3 +193,24 @@ def map_batches(
             yield fn(batch, state)
 
     return spread(df, partitions).mapInPandas(_run, schema)
+
+
+def embed_queries(queries: DataFrame, encoder, text: str = "query", key: str = "request_id",
+                  out: str = "query_vector") -> tuple[DataFrame, DataFrame]:
+    """Embed raw query text (no template, not trimmed) with the corpus's
+    encoder: ``(embedded, rejected)``, rejected rows with their ``reason``."""
+    embedded = embed_text(queries.select(key, text), encoder, text, out=out, error="reason")
+    kept = embedded.where(F.col("reason").isNull()).select(key, out)
+    rejected = embedded.where(F.col("reason").isNotNull()).select(key, "reason")
+    return kept, rejected
+
+
+def embedding_counts(embedded: DataFrame, error: str = "embed_error") -> DataFrame:
+    """Embedded and rejected rows per task partition of an embedding pass
+    (``partition, n_embedded, n_rejected``); the totals are their sums. Run
+    it on the persisted or written result of the pass, not on its input, so
+    the model does not run again."""
+    return embedded.groupBy(F.spark_partition_id().alias("partition")).agg(
+        F.count_if(F.col(error).isNull()).alias("n_embedded"),
+        F.count_if(F.col(error).isNotNull()).alias("n_rejected"),
+    )

@@ -20,7 +20,7 @@ from textvec.operators.rows import split_rejects
 from textvec.plans import _sql
 from textvec.plans.articles import embed_articles, search_texts
 from textvec.plans.publish import STORED_ENCODER, conformed_sql
-from textvec.session import run_dir
+from textvec.session import materialize, run_dir
 from textvec.sources.tables import read_table
 
 HIT_TYPE = "array<struct<id:string,distance:double,title:string,content:string>>"
@@ -213,7 +213,7 @@ def semantic_search(collection: VectorCollection, requests: DataFrame, encoder,
     if getattr(encoder, "name", None) != recorded:
         raise EncoderMismatch(f"collection holds {recorded} vectors, search uses {getattr(encoder, 'name', None)}")
     queries, _ = embedded_queries(requests, encoder)
-    queries = queries.select("request_id", F.col("embedding").alias("query_vector"))
+    queries = materialize(queries.select("request_id", F.col("embedding").alias("query_vector")))
     rows = collection.rows()
     centroids = collection.centroids()
     if centroids is None:

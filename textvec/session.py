@@ -41,3 +41,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def default_parallelism(spark: SparkSession) -> int:
     """Number of task slots, used to size model-inference partitions."""
     return max(1, spark.sparkContext.defaultParallelism)
+
+
+def materialize(df, job: str = "stage"):
+    """Write a costly intermediate result (model output, for example) once
+    as Parquet in the shared folder and read it back, cutting its lineage so
+    that later jobs reuse it instead of recomputing it. It is computed in one
+    pass and survives executor loss."""
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
