@@ -27,8 +27,7 @@ from pyspark.sql import types as T
 
 from textvec.functions.text import CONTENT_LIMIT, ID_LIMIT, TITLE_LIMIT, truncate_text
 from textvec.functions.vectors import EMBEDDING_DIM, all_finite
-from textvec.operators.ivf import assign_lists, build_ivf_index
-from textvec.session import shared_dir
+from textvec.operators.ivf import assign_lists, build_ivf_index, load_centroids
 
 
 def collection_name(prefix: str, model: str) -> str:
@@ -123,13 +122,18 @@ class VectorCollection:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._manifest: dict | None = None
 
     # -- manifest -----------------------------------------------------------
-    def manifest(self) -> dict:
-        row = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest").first()
-        if row is None:
-            raise FileNotFoundError(f"no collection at {self.root}")
-        return row.asDict()
+    def manifest(self, refresh: bool = False) -> dict:
+        """The collection's manifest (read once, then kept until this object
+        writes a new one or ``refresh`` is asked for)."""
+        if self._manifest is None or refresh:
+            row = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest").first()
+            if row is None:
+                raise FileNotFoundError(f"no collection at {self.root}")
+            self._manifest = row.asDict()
+        return self._manifest
 
     def spec(self) -> CollectionSpec:
         return CollectionSpec(**json.loads(self.manifest()["spec"]))
@@ -139,6 +143,7 @@ class VectorCollection:
         self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{self.root}/manifest"
         )
+        self._manifest = dict(zip(MANIFEST_SCHEMA.fieldNames(), row))
 
     # -- rows ---------------------------------------------------------------
     def _rows_path(self, version: str) -> str:
@@ -179,7 +184,10 @@ class VectorCollection:
             out = out.repartition(spec.shards, "id")
         writer = out.write.mode(mode)
         if indexed:
-            writer = out.sortWithinPartitions("list_id").write.mode(mode).partitionBy("list_id")
+            # Group rows by list with adaptive rebalancing: small lists share
+            # tasks and a list holding a large share of rows is split.
+            writer = out.hint("rebalance", "list_id").sortWithinPartitions("list_id").write.mode(mode)
+            writer = writer.partitionBy("list_id")
         writer.parquet(self._rows_path(version))
 
     def append(self, accepted: DataFrame) -> DataFrame:
@@ -191,10 +199,11 @@ class VectorCollection:
         spec = self.spec()
         existing = self.rows().select("id")
         new = accepted.select(*spec.fields).join(existing, "id", "left_anti")
-        # Fix the new rows before writing next to the files they were checked
-        # against (reliable checkpoint in the shared folder).
-        shared_dir(self.spark)
-        new = new.checkpoint()
+        # Stage the new rows before writing next to the files they were
+        # checked against, so the check is not re-run against the new files.
+        staging = f"{self.root}/staging/{uuid.uuid4().hex}"
+        new.write.parquet(staging)
+        new = self.spark.read.parquet(staging)
         centroids = self.centroids()
         if centroids is not None:
             new = assign_lists(new, centroids)
@@ -217,8 +226,7 @@ class VectorCollection:
         version = uuid.uuid4().hex
         centroids.write.mode("overwrite").parquet(f"{self.root}/centroids/v={version}")
         self._write_rows(assigned, version, "overwrite", spec, indexed=True)
-        n = self.spark.read.parquet(f"{self.root}/centroids/v={version}").count()
-        self._write_manifest(spec, version, n)
+        self._write_manifest(spec, version, centroids.count())
         return self.centroids()
 
     def attach_index(self, centroids: DataFrame, list_col: str = "list_id", centroid_col: str = "centroid") -> None:
@@ -233,7 +241,7 @@ class VectorCollection:
         stored = self.spark.read.parquet(path)
         assigned = assign_lists(self.rows().select(*spec.fields), stored)
         self._write_rows(assigned, version, "overwrite", spec, indexed=True)
-        self._write_manifest(spec, version, stored.count())
+        self._write_manifest(spec, version, len(load_centroids(stored)[0]))
 
 
 def load_collection(df: DataFrame, root: str, spec: CollectionSpec, mode: str = "append",

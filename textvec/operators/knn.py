@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textvec.session import shared_dir
+from textvec.session import materialize
 
 # Cells hold at most this many collection rows and queries.
 BLOCK_ROWS = 4096
@@ -358,9 +358,8 @@ def knn_join(
     if prune_above_rows is not None and collection.count() > prune_above_rows:
         from textvec.operators.ivf import assign_lists, default_nlist, pruned_knn, sample_centroids
 
-        shared_dir(collection.sparkSession)
         n = collection.count()
-        cents = sample_centroids(collection, default_nlist(n), vec_col, id_col).checkpoint()
+        cents = materialize(sample_centroids(collection, default_nlist(n), vec_col, id_col), "knn_centroids")
         indexed = assign_lists(collection, cents, vec_col=vec_col)
         return pruned_knn(indexed, cents, queries, k, id_col, vec_col, query_key, query_vec, exclude_self, sort_col)
     rows = collection.select(

@@ -17,7 +17,7 @@ from textvec.plans.articles import with_titled_text
 from textvec.plans.publish import stored_spec
 from textvec.plans.search import request_problem
 from textvec.plans.tags import clean_tags
-from textvec.session import run_dir, shared_dir
+from textvec.session import materialize, run_dir
 from textvec.sources.tables import ARTICLE_COLUMNS, TAGGED_POSTS, read_stream, read_table
 
 # Fingerprint buckets of the streamed article table; an upsert rewrites only
@@ -95,8 +95,7 @@ def upsert_article_batch(batch: DataFrame, target: str, encoder) -> None:
     embedded = embed_text(with_titled_text(fresh.drop("embedding")), encoder, "model_text", error="_err")
     embedded = embedded.where(F.col("_err").isNull()).select(*ARTICLE_COLUMNS, "embedding", "bucket")
     kept = survivors.where(~F.col("_new")).select(*ARTICLE_COLUMNS, "embedding", "bucket")
-    shared_dir(spark)
-    result = kept.unionByName(embedded).checkpoint()
+    result = materialize(kept.unionByName(embedded), "article_upsert")
     (
         result.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
