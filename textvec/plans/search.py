@@ -195,8 +195,12 @@ def embedded_queries(search_log: DataFrame, encoder) -> tuple[DataFrame, DataFra
 
 
 def query_embeddings(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:
-    """Embeddings of a data folder's logged query texts."""
-    return embedded_queries(_log(spark, data_dir), encoder or HashingEncoder())[0]
+    """Embeddings of a data folder's logged query texts; rejected requests
+    are written with their reason next to the run."""
+    kept, rejected = embedded_queries(_log(spark, data_dir), encoder or HashingEncoder())
+    kept = materialize(kept, "embed_queries")
+    rejected.write.parquet(f"{run_dir(spark, 'embed_queries')}/rejects")
+    return kept
 
 
 class EncoderMismatch(ValueError):
@@ -204,15 +208,19 @@ class EncoderMismatch(ValueError):
 
 
 def semantic_search(collection: VectorCollection, requests: DataFrame, encoder, k: int = 10,
-                    nprobe: int = 8) -> DataFrame:
+                    nprobe: int = 8, rejects_path: str | None = None) -> DataFrame:
     """Text in, ranked ``(request_id, rank, id, distance, title, content)``
     out: embed the request texts with ``encoder`` (refused as a whole when it
     is not the collection's), search exactly, or over the index when there is
-    one, and attach the stored payload after ranking."""
+    one, and attach the stored payload after ranking. Requests that cannot
+    be embedded (blank text) are written with their reason to
+    ``rejects_path``."""
     recorded = collection.manifest()["encoder"]
     if getattr(encoder, "name", None) != recorded:
         raise EncoderMismatch(f"collection holds {recorded} vectors, search uses {getattr(encoder, 'name', None)}")
-    queries, _ = embedded_queries(requests, encoder)
+    queries, rejected = embedded_queries(requests, encoder)
+    if rejects_path is not None:
+        rejected.write.mode("overwrite").parquet(rejects_path)
     queries = materialize(queries.select("request_id", F.col("embedding").alias("query_vector")))
     rows = collection.rows()
     centroids = collection.centroids()
@@ -229,12 +237,13 @@ def semantic_search_job(spark: SparkSession, data_dir: str, encoder=None) -> Dat
     answer its logged search texts against it."""
     encoder = encoder or HashingEncoder()
     spec = CollectionSpec(name=f"articles_{encoder.name}", encoder=encoder.name)
-    root = f"{run_dir(spark, 'semantic_search')}/collection"
+    base = run_dir(spark, "semantic_search")
+    root = f"{base}/collection"
     coll = VectorCollection.create(spark, root, spec)
     embedded = embed_articles(read_table(spark, data_dir, "articles"), encoder).where(F.col("reason").isNull())
     accepted, _ = split_rejects(conform_collection(embedded, spec))
     coll.append(accepted)
-    return semantic_search(coll, _log(spark, data_dir), encoder)
+    return semantic_search(coll, _log(spark, data_dir), encoder, rejects_path=f"{base}/rejects")
 
 
 
