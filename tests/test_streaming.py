@@ -2,6 +2,8 @@
 
 import shutil
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from textvec.operators.models import HashingEncoder
@@ -57,3 +59,76 @@ def test_article_upsert_keeps_smallest_id(spark, scratch):
     cols = ["id", "content_clean", "embedding"]
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
     assert {r["id"] for r in got.collect()} == {"10", "5", "6"}
+
+
+def test_search_requests_stream_answers_each_request_once(spark, scratch):
+    import datetime as dt
+    import glob
+    import os
+
+    from textvec.operators.knn import knn_join
+    from textvec.sources.tables import SEARCH_LOG
+    from textvec.streaming import search_requests_stream
+
+    rng = np.random.default_rng(4)
+    store = spark.createDataFrame([(f"s{i}", rng.standard_normal(768).astype(np.float32).tolist()) for i in range(30)],
+                                  "id string, embedding array<float>")
+    t0 = dt.datetime(2026, 3, 1, 12, 0)
+
+    def req(i, minutes, enc="roformer_sim_base", vec=True):
+        # Made-up requests for the test.
+        v = rng.standard_normal(768).tolist() if vec else None
+        return (i, t0 + dt.timedelta(minutes=minutes), f"q{i}", enc, v)
+
+    first = [req(1, 0), req(2, 5), req(3, 6, enc="simbert_base")]
+    second = [first[0], req(4, 3000), req(5, -2000), req(6, 7, vec=False)]  # a repeat, a late row, a bad one
+    src = f"{scratch}/log"
+    os.makedirs(src)
+    for n, rows in ((1, first), (2, second)):
+        spark.createDataFrame(rows, SEARCH_LOG).coalesce(1).write.parquet(f"{scratch}/l{n}")
+    shutil.copy(glob.glob(f"{scratch}/l1/part-*.parquet")[0], f"{src}/search_log-1.parquet")
+    answers, rejects, ckpt = f"{scratch}/ans", f"{scratch}/rej", f"{scratch}/ck"
+    search_requests_stream(read_stream(spark, src, "search_log"), store, answers, rejects, ckpt,
+                           "roformer_sim_base").awaitTermination()
+    shutil.copy(glob.glob(f"{scratch}/l2/part-*.parquet")[0], f"{src}/search_log-2.parquet")
+    search_requests_stream(read_stream(spark, src, "search_log"), store, answers, rejects, ckpt,
+                           "roformer_sim_base").awaitTermination()
+    got = spark.read.parquet(answers).select("request_id", "rank", "id", "distance")
+    log = spark.read.schema(SEARCH_LOG).parquet(src).dropDuplicates(["request_id"])
+    want = knn_join(store, log.where(F.col("encoder") == "roformer_sim_base").where(F.col("query_vector").isNotNull()), 10)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert {r["request_id"] for r in got.collect()} == {1, 2, 4, 5}
+    reasons = {r["request_id"]: r["reason"] for r in spark.read.parquet(rejects).collect()}
+    assert reasons == {3: "encoder_mismatch", 6: "null_vector"}
+
+
+def test_search_volume_stream_matches_batch_across_files(spark, scratch):
+    import datetime as dt
+    import glob
+    import os
+
+    from textvec.plans.search import search_volume_by_window
+    from textvec.sources.tables import SEARCH_LOG
+    from textvec.streaming import search_volume_state, search_volume_stream
+
+    t0 = dt.datetime(2026, 3, 3, 12, 0)
+
+    def req(i, minutes, q):
+        # Made-up requests for the test.
+        return (i, t0 + dt.timedelta(minutes=minutes), q, "roformer_sim_base", None)
+
+    first = [req(1, 0, "a"), req(2, 4, "a"), req(3, 12, None), req(4, 13, "b")]
+    second = [req(2, 4, "a"), req(5, 1, "a"), req(6, -2800, "c"), req(7, 15, "b"), req(8, 3000, "a")]
+    src = f"{scratch}/vlog"
+    os.makedirs(src)
+    for n, rows in ((1, first), (2, second)):
+        spark.createDataFrame(rows, SEARCH_LOG).coalesce(1).write.parquet(f"{scratch}/v{n}")
+    state, ckpt = f"{scratch}/state", f"{scratch}/vck"
+    shutil.copy(glob.glob(f"{scratch}/v1/part-*.parquet")[0], f"{src}/search_log-1.parquet")
+    search_volume_stream(read_stream(spark, src, "search_log"), state, ckpt).awaitTermination()
+    shutil.copy(glob.glob(f"{scratch}/v2/part-*.parquet")[0], f"{src}/search_log-2.parquet")
+    search_volume_stream(read_stream(spark, src, "search_log"), state, ckpt).awaitTermination()
+    got = sorted(map(tuple, search_volume_state(spark, state).collect()))
+    want = sorted(map(tuple, search_volume_by_window(spark.read.schema(SEARCH_LOG).parquet(src)).collect()))
+    assert got == want
+    assert (t0, 3, 1) in got

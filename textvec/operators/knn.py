@@ -37,9 +37,11 @@ BLOCK_ROWS = 4096
 BLOCK_QUERIES = 1024
 # Most lists a grid may have: list sizes are collected to size the cells.
 MAX_LISTS = 65536
-# Collections above this many rows are first grouped into lists, so that an
-# exact search can skip the lists that distance bounds rule out.
-PRUNE_ABOVE_ROWS = 200_000
+# Exact search may first group collections above this many rows into lists,
+# so that it can skip lists that distance bounds rule out. Off by default:
+# with high-dimensional vectors whose clusters overlap the bounds rarely skip
+# anything, and the grouping costs extra passes.
+PRUNE_ABOVE_ROWS: int | None = None
 
 
 def stack(values: Iterable) -> np.ndarray:
@@ -351,9 +353,10 @@ def knn_join(
 
     With ``share_vectors`` the search runs once per distinct query vector and
     the hits are joined back to every query holding it, so a query repeated by
-    many requests costs one search. Collections larger than
-    ``prune_above_rows`` are grouped into lists around sampled centroids and
-    searched with list bounds (``ivf.pruned_knn``), still exactly.
+    many requests costs one search. With ``prune_above_rows`` set, larger
+    collections are grouped into lists around sampled centroids and searched
+    with list bounds (``ivf.pruned_knn``), still exactly; worth it when the
+    vectors form tight, well separated clusters.
     """
     if prune_above_rows is not None and collection.count() > prune_above_rows:
         from textvec.operators.ivf import assign_lists, default_nlist, pruned_knn, sample_centroids

@@ -12,10 +12,13 @@ from textvec.streaming.jobs import (
     embed_articles_stream,
     load_collection_stream,
     search_requests_stream,
+    search_volume_state,
+    search_volume_stream,
     stream_clean_tags,
     stream_embed_articles,
     stream_load_collection,
     stream_search_requests,
+    stream_search_volume,
 )
 
 __all__ = [
@@ -23,8 +26,11 @@ __all__ = [
     "embed_articles_stream",
     "load_collection_stream",
     "search_requests_stream",
+    "search_volume_state",
+    "search_volume_stream",
     "stream_clean_tags",
     "stream_embed_articles",
     "stream_load_collection",
     "stream_search_requests",
+    "stream_search_volume",
 ]

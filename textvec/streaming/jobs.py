@@ -203,3 +203,69 @@ def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     _run_until_caught_up(query)
     return spark.read.parquet(f"{base}/answers").select("request_id", "rank", "id", "distance")
 
+
+
+# -- request volume per window ------------------------------------------------------
+
+WINDOW = "10 minutes"
+
+
+def update_search_volume(batch: DataFrame, batch_id: int, state: str) -> None:
+    """Fold one micro-batch of (already deduplicated) requests into the
+    volume state: request counts per window are written per batch (a replay
+    rewrites its own), distinct (window, query) pairs are appended only when
+    new. Both steps are idempotent."""
+    spark = batch.sparkSession
+    rows = batch.select(F.window("received_at", WINDOW).start.alias("window_start"), "request_id", "query")
+    rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("n")).withColumn("batch_id", F.lit(batch_id)).write.mode(
+        "overwrite"
+    ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{state}/requests")
+    pairs = rows.where(F.col("query").isNotNull()).select("window_start", "query").distinct()
+    pairs = pairs.withColumn("day", F.to_date("window_start"))
+    try:
+        seen = spark.read.parquet(f"{state}/queries")
+        days = pairs.select("day").distinct()
+        seen = seen.join(F.broadcast(days), "day", "left_semi")
+        pairs = pairs.join(seen, ["day", "window_start", "query"], "left_anti")
+    except Exception:
+        pass
+    materialize(pairs, "volume_pairs").write.mode("append").partitionBy("day").parquet(f"{state}/queries")
+
+
+def search_volume_stream(source: DataFrame, state: str, checkpoint: str, available_now: bool = True,
+                         delay: str = REQUEST_DEDUPE_DELAY) -> StreamingQuery:
+    """Count requests and distinct query texts per ten-minute window as the
+    log arrives. Repeated deliveries are dropped while within ``delay`` of the
+    newest receipt time seen, which also bounds how late a row may arrive
+    (longer than the two days requests can be late)."""
+    once = source.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["request_id"])
+    writer = once.writeStream.foreachBatch(lambda df, batch_id: update_search_volume(df, batch_id, state)).option(
+        "checkpointLocation", checkpoint
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def search_volume_state(spark: SparkSession, state: str) -> DataFrame:
+    """The per-window report from the volume state."""
+    requests = spark.read.parquet(f"{state}/requests").groupBy("window_start").agg(
+        F.sum("n").cast("bigint").alias("n_requests")
+    )
+    try:
+        queries = spark.read.parquet(f"{state}/queries").groupBy("window_start").agg(
+            F.count(F.lit(1)).alias("n_queries")
+        )
+    except Exception:
+        queries = spark.createDataFrame([], "window_start timestamp, n_queries bigint")
+    return requests.join(queries, "window_start", "left").select(
+        "window_start", "n_requests", F.coalesce("n_queries", F.lit(0)).cast("bigint").alias("n_queries")
+    )
+
+
+def stream_search_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream a data folder's search log into the per-window volume report."""
+    base = run_dir(spark, "stream_search_volume")
+    query = search_volume_stream(read_stream(spark, data_dir, "search_log", max_files=1), f"{base}/state",
+                                 f"{base}/checkpoint")
+    _run_until_caught_up(query)
+    return search_volume_state(spark, f"{base}/state")
