@@ -16,6 +16,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -187,8 +188,13 @@ def build_ivf_index(
         centroids = _centroid_frame(spark, [0], [mean.toArray()])
         return centroids, df.withColumn("list_id", F.lit(0))
 
-    feats = vecs.select(array_to_vector("v").alias("features"))
-    model = KMeans(k=nlist, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(feats)
+    # k-means passes over the vectors once per iteration: keep them in
+    # executor memory (spilling to disk) for the length of the training.
+    feats = vecs.select(array_to_vector("v").alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=nlist, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(feats)
+    finally:
+        feats.unpersist()
     centers = [np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]
     ids = list(range(len(centers)))
     first = _centroid_frame(spark, ids, centers)
