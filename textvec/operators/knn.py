@@ -80,30 +80,53 @@ def nearest_in_block(
 ) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """For each query, the indices and exact distances of its ``k`` nearest
     rows, ordered by (distance, row key). ``exclude_self`` skips rows whose
-    key equals the query's key (a row is not its own neighbour)."""
+    key equals the query's key (a row is not its own neighbour).
+
+    Candidates come from the fast distances; every row within the rounding
+    margin of the k-th is re-measured exactly. Queries whose candidates are
+    exactly ``k`` (the usual case) are handled together in array operations,
+    the rest (ties at the boundary) one by one.
+    """
     nq, nr = queries.shape[0], rows.shape[0]
-    out = []
+    out: list[tuple[int, np.ndarray, np.ndarray]] = []
     if nq == 0 or nr == 0:
         return out
     approx, margin = approx_sq_dist(queries, rows)
     if exclude_self:
         ids = row_keys if row_ids is None else row_ids
-        same = query_keys[:, None] == ids[None, :]
-        approx = np.where(same, np.inf, approx)
+        approx = np.where(query_keys[:, None] == ids[None, :], np.inf, approx)
     key_rank = np.empty(nr, dtype=np.int64)
     key_rank[np.argsort(row_keys, kind="stable")] = np.arange(nr)
-    for i in range(nq):
-        a = approx[i]
-        finite = np.isfinite(a)
-        avail = int(finite.sum())
-        kk = min(k, avail)
-        if kk == 0:
+    avail = np.isfinite(approx).sum(axis=1)
+    kk = np.minimum(k, avail)
+    kmax = int(kk.max())
+    if kmax == 0:
+        return out
+    part = np.argpartition(approx, kmax - 1, axis=1)[:, :kmax] if kmax < nr else np.tile(np.arange(nr), (nq, 1))
+    part_d = np.take_along_axis(approx, part, axis=1)
+    part_d.sort(axis=1)
+    kth = part_d[np.arange(nq), np.maximum(kk - 1, 0)]
+    within = approx <= (kth + 2.0 * margin)[:, None]
+    n_cand = within.sum(axis=1)
+    simple = (n_cand == kk) & (kk == kmax)
+    if simple.any():
+        qi = np.nonzero(simple)[0]
+        cand = np.nonzero(within[qi])[1].reshape(len(qi), kmax)
+        diffs = rows[cand] - queries[qi][:, None, :]
+        exact = np.cumsum(diffs * diffs, axis=2)[:, :, -1]
+        order = np.lexsort((key_rank[cand], exact), axis=1)
+        cand = np.take_along_axis(cand, order, axis=1)
+        exact = np.take_along_axis(exact, order, axis=1)
+        for j, i in enumerate(qi):
+            out.append((int(i), cand[j], exact[j]))
+    for i in np.nonzero(~simple)[0]:
+        if kk[i] == 0:
             continue
-        kth = np.partition(a[finite], kk - 1)[kk - 1]
-        cand = np.nonzero(finite & (a <= kth + 2.0 * margin[i]))[0]
+        cand = np.nonzero(within[i])[0]
         exact = exact_sq_dist(queries[i], rows[cand])
-        order = np.lexsort((key_rank[cand], exact))[:kk]
-        out.append((i, cand[order], exact[order]))
+        order = np.lexsort((key_rank[cand], exact))[: kk[i]]
+        out.append((int(i), cand[order], exact[order]))
+    out.sort(key=lambda t: t[0])
     return out
 
 
