@@ -21,6 +21,7 @@ smaller row id in binary text order.
 
 from __future__ import annotations
 
+import itertools
 import math
 from typing import Iterable
 
@@ -35,8 +36,6 @@ from textvec.session import materialize
 # Cells hold at most this many collection rows and queries.
 BLOCK_ROWS = 4096
 BLOCK_QUERIES = 1024
-# Most lists a grid may have: list sizes are collected to size the cells.
-MAX_LISTS = 65536
 # Exact search may first group collections above this many rows into lists,
 # so that it can skip lists that distance bounds rule out. Off by default:
 # with high-dimensional vectors whose clusters overlap the bounds rarely skip
@@ -130,26 +129,6 @@ def nearest_in_block(
     return out
 
 
-def _grid_sizes(counts: DataFrame, key: str, block: int) -> dict:
-    """Number of blocks per list, from a small per-list count table."""
-    rows = counts.limit(MAX_LISTS + 1).collect()
-    if len(rows) > MAX_LISTS:
-        raise ValueError(f"more than {MAX_LISTS} inverted lists; raise MAX_LISTS or use fewer lists")
-    return {r[key]: max(1, math.ceil(r["count"] / block)) for r in rows}
-
-
-def _sizes_frame(spark, sizes_r: dict, sizes_q: dict, list_type: T.DataType) -> DataFrame:
-    keys = sorted(set(sizes_r) & set(sizes_q))
-    schema = T.StructType(
-        [
-            T.StructField("_list", list_type, True),
-            T.StructField("_nr", T.IntegerType(), False),
-            T.StructField("_nq", T.IntegerType(), False),
-        ]
-    )
-    return spark.createDataFrame([(k, int(sizes_r[k]), int(sizes_q[k])) for k in keys], schema)
-
-
 def grid_cells(
     rows: DataFrame,
     probes: DataFrame,
@@ -161,12 +140,16 @@ def grid_cells(
     into cells keyed ``(_list, _rb, _qb)``: each list's rows in blocks of at
     most ``block_rows`` and its probing queries in blocks of at most
     ``block_queries``; every query block meets every row block of the list.
-    Block counts come from per-list counts (one small row per list)."""
-    spark = rows.sparkSession
-    list_type = rows.schema["_list"].dataType
-    sizes_r = _grid_sizes(rows.groupBy("_list").count(), "_list", block_rows)
-    sizes_q = _grid_sizes(probes.groupBy("_list").count(), "_list", block_queries)
-    grid = F.broadcast(_sizes_frame(spark, sizes_r, sizes_q, list_type))
+
+    Block counts come from per-list counts computed and joined in by Spark
+    (one small row per list; broadcast when small, shuffled otherwise), so
+    nothing is collected and any number of lists works.
+    """
+    n_rows = rows.groupBy("_list").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("_nr"))
+    n_queries = probes.groupBy("_list").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block_queries)).cast("int").alias("_nq")
+    )
+    grid = n_rows.join(n_queries, "_list")
     row_cells = (
         rows.join(grid, "_list")
         .withColumn("_rb", F.pmod(F.xxhash64("_id"), F.col("_nr")).cast("int"))
@@ -269,46 +252,56 @@ def pairs_within(
     id_col: str = "id",
     vec_col: str = "embedding",
     seed: int = 7,
+    dims: int = 3,
     block_rows: int = BLOCK_ROWS,
     block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
     """All unordered pairs of distinct rows whose squared L2 distance is at
     most ``max_sq_dist``: ``(id_a, id_b, distance_sq)`` with ``id_a < id_b``.
 
-    Rows are banded by their projection on a fixed random unit direction:
-    two rows within distance ``r`` differ by at most ``r`` in projection, so
-    with bands of width ``r`` a row only needs the rows of its own band and the
-    next one. Bands play the role of lists in the block grid, so a crowded
-    band is cut into bounded cells too. The result is exact.
+    Rows are placed in a grid of cells on ``dims`` fixed random orthonormal
+    projections, cells as wide as the distance bound ``r``: two rows within
+    ``r`` differ by at most ``r`` on every projection, so they sit in the same
+    or adjacent cells. Each row probes its own cell (pairs kept once, by id
+    order) and half of the adjacent ones (the other half finds it from the
+    other side). Cells play the role of lists in the block grid, so a crowded
+    cell is cut into bounded cells too. The result is exact.
     """
     radius = math.sqrt(max_sq_dist)
     width = radius * (1.0 + 1e-9) + 1e-12
     dim = df.select(F.size(vec_col).alias("n")).where(F.col("n") > 0).agg(F.max("n")).first()[0]
+    id_type = df.schema[id_col].dataType
     if dim is None:
-        schema = f"id_a {df.schema[id_col].dataType.simpleString()}, id_b {df.schema[id_col].dataType.simpleString()}, distance_sq double"
-        return df.sparkSession.createDataFrame([], schema)
-    direction = np.random.default_rng(seed).standard_normal(int(dim))
-    direction /= np.linalg.norm(direction)
-    proj = F.aggregate(
-        F.zip_with(F.col(vec_col).cast("array<double>"), F.array(*[F.lit(float(x)) for x in direction]),
-                   lambda a, b: a * b),
-        F.lit(0.0).cast("double"),
-        lambda acc, x: acc + x,
-    )
-    banded = df.select(
-        F.col(id_col).alias("_id"),
-        F.col(vec_col).cast("array<double>").alias("_v"),
-        F.floor(proj / F.lit(width)).alias("_band"),
-    )
-    rows = banded.select(F.col("_band").alias("_list"), "_id", F.col("_id").alias("_sort"), "_v")
-    # Each row probes its own band (pairs kept once, by id order) and the next
-    # band up (every pair kept, found from the lower band only).
-    probes = banded.select(
+        return df.sparkSession.createDataFrame(
+            [], T.StructType([T.StructField("id_a", id_type), T.StructField("id_b", id_type),
+                              T.StructField("distance_sq", T.DoubleType())])
+        )
+    dims = max(1, min(dims, int(dim)))
+    basis, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((int(dim), dims)))
+    vec = F.col(vec_col).cast("array<double>")
+    coords = []
+    for j in range(dims):
+        proj = F.aggregate(
+            F.zip_with(vec, F.array(*[F.lit(float(x)) for x in basis[:, j]]), lambda a, b: a * b),
+            F.lit(0.0).cast("double"),
+            lambda acc, x: acc + x,
+        )
+        coords.append(F.floor(proj / F.lit(width)).alias(f"_c{j}"))
+    cells = df.select(F.col(id_col).alias("_id"), vec.alias("_v"), *coords)
+
+    def key(offset: tuple[int, ...]) -> F.Column:
+        return F.concat_ws(":", *[(F.col(f"_c{j}") + F.lit(o)).cast("string") for j, o in enumerate(offset)])
+
+    # Own cell, plus the adjacent cells whose first non-zero offset is +1.
+    offsets = [o for o in itertools.product((-1, 0, 1), repeat=dims) if next((x for x in o if x), 1) > 0]
+    rows = cells.select(key((0,) * dims).alias("_list"), "_id", F.col("_id").alias("_sort"), "_v")
+    probes = cells.select(
         F.col("_id").alias("_q"),
         F.col("_v").alias("_qv"),
-        F.explode(F.array(F.struct(F.col("_band").alias("b"), F.lit(True).alias("same")),
-                          F.struct((F.col("_band") + 1).alias("b"), F.lit(False).alias("same")))).alias("_p"),
-    ).select("_q", "_qv", F.col("_p.b").alias("_list"), F.col("_p.same").alias("_same"))
+        F.explode(F.array(*[F.struct(key(o).alias("k"), F.lit(not any(o)).alias("same")) for o in offsets])).alias(
+            "_p"
+        ),
+    ).select("_q", "_qv", F.col("_p.k").alias("_list"), F.col("_p.same").alias("_same"))
     query_cells, row_cells = grid_cells(rows, probes, block_rows, block_queries, probe_cols=("_same",))
     id_type = df.schema[id_col].dataType
     out_schema = T.StructType(
