@@ -62,11 +62,13 @@ def write_parquet_parts(df: DataFrame, path: str, file_col: str = "part_file") -
 
     Only the outputs of files present in ``df`` are replaced (dynamic
     partition overwrite), so rerunning some files leaves the others as they
-    were. Rows are sorted by file within each task, so a task writes one file
-    at a time, and no shuffle is added.
+    were. Rows are first rebalanced by file (adaptive execution packs small
+    files into one task and splits a file holding a large share of rows), so
+    each output gets few, well-sized Parquet files.
     """
     (
-        df.sortWithinPartitions(file_col)
+        df.hint("rebalance", file_col)
+        .sortWithinPartitions(file_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(file_col)
