@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from textvec.functions.text import CONTENT_LIMIT, TITLE_LIMIT, truncate_text
 from textvec.functions.vectors import l2_distance
 from textvec.operators.collection import CollectionSpec, VectorCollection, conform_collection, pack_dynamic_fields
-from textvec.operators.ivf import assign_lists
 from textvec.operators.rows import split_rejects
 from textvec.plans import _sql
 from textvec.session import run_dir
@@ -171,7 +170,6 @@ def l2_distance_to_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "assign_lists",
     "conformed_batch",
     "distance_to_stored",
     "dynamic_fields",

@@ -38,11 +38,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/textvec/{job}/{uuid.uuid4().hex}"
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    """Number of task slots, used to size model-inference partitions."""
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
 def materialize(df, job: str = "stage"):
     """Write a costly intermediate result (model output, for example) once
     as Parquet in the shared folder and read it back, cutting its lineage so
