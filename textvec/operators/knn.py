@@ -135,6 +135,7 @@ def grid_cells(
     block_rows: int = BLOCK_ROWS,
     block_queries: int = BLOCK_QUERIES,
     probe_cols: tuple[str, ...] = (),
+    bounded_lists: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Cut rows ``(_list, _id, _sort, _v)`` and probes ``(_q, _qv, _list)``
     into cells keyed ``(_list, _rb, _qb)``: each list's rows in blocks of at
@@ -142,14 +143,18 @@ def grid_cells(
     ``block_queries``; every query block meets every row block of the list.
 
     Block counts come from per-list counts computed and joined in by Spark
-    (one small row per list; broadcast when small, shuffled otherwise), so
-    nothing is collected and any number of lists works.
+    (one row per list), so nothing is collected. With ``bounded_lists`` the
+    caller vouches that the lists are few (one list, or a size-checked
+    centroid table) and the count table is broadcast; otherwise it is joined
+    by a shuffle, so any number of lists works.
     """
     n_rows = rows.groupBy("_list").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("_nr"))
     n_queries = probes.groupBy("_list").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(block_queries)).cast("int").alias("_nq")
     )
     grid = n_rows.join(n_queries, "_list")
+    if bounded_lists:
+        grid = F.broadcast(grid)
     row_cells = (
         rows.join(grid, "_list")
         .withColumn("_rb", F.pmod(F.xxhash64("_id"), F.col("_nr")).cast("int"))
@@ -302,7 +307,8 @@ def pairs_within(
             "_p"
         ),
     ).select("_q", "_qv", F.col("_p.k").alias("_list"), F.col("_p.same").alias("_same"))
-    query_cells, row_cells = grid_cells(rows, probes, block_rows, block_queries, probe_cols=("_same",))
+    query_cells, row_cells = grid_cells(rows, probes, block_rows, block_queries, probe_cols=("_same",),
+                                        bounded_lists=False)
     id_type = df.schema[id_col].dataType
     out_schema = T.StructType(
         [
