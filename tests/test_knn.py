@@ -90,8 +90,6 @@ def test_pairs_within_matches_brute_force(spark):
     vecs = np.concatenate([base, base[:10] + 0.01, base[:3]])  # near and exact copies
     ids = [f"r{i:03d}" for i in range(len(vecs))]
     df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, vecs)], "id string, embedding array<float>")
-    got = {(r["id_a"], r["id_b"]): r["distance_sq"] for r in pairs_within(df, 0.01, block_rows=9,
-                                                                             block_queries=5).collect()}
     want = {}
     v64 = vecs.astype(np.float64)
     for a in range(len(ids)):
@@ -99,7 +97,11 @@ def test_pairs_within_matches_brute_force(spark):
             d = float(exact_sq_dist(v64[a], v64[b:b + 1])[0])
             if d <= 0.01:
                 want[(ids[a], ids[b])] = d
-    assert got == want and len(want) >= 13
+    assert len(want) >= 13
+    for dims in (1, 2, 3):
+        got = {(r["id_a"], r["id_b"]): r["distance_sq"]
+               for r in pairs_within(df, 0.01, dims=dims, block_rows=9, block_queries=5).collect()}
+        assert got == want
 
 
 def test_ivf_laws(spark, collection):

@@ -257,7 +257,7 @@ def pairs_within(
     id_col: str = "id",
     vec_col: str = "embedding",
     seed: int = 7,
-    dims: int = 3,
+    dims: int | None = None,
     block_rows: int = BLOCK_ROWS,
     block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
@@ -265,7 +265,9 @@ def pairs_within(
     most ``max_sq_dist``: ``(id_a, id_b, distance_sq)`` with ``id_a < id_b``.
 
     Rows are placed in a grid of cells on ``dims`` fixed random orthonormal
-    projections, cells as wide as the distance bound ``r``: two rows within
+    projections (by default 1 up to 20 thousand rows, 2 up to 2 million, 3
+    beyond: more cells cut the comparisons but cost per-cell overhead),
+    cells as wide as the distance bound ``r``: two rows within
     ``r`` differ by at most ``r`` on every projection, so they sit in the same
     or adjacent cells. Each row probes its own cell (pairs kept once, by id
     order) and half of the adjacent ones (the other half finds it from the
@@ -274,7 +276,10 @@ def pairs_within(
     """
     radius = math.sqrt(max_sq_dist)
     width = radius * (1.0 + 1e-9) + 1e-12
-    dim = df.select(F.size(vec_col).alias("n")).where(F.col("n") > 0).agg(F.max("n")).first()[0]
+    stats = df.select(F.size(vec_col).alias("n")).agg(F.max("n").alias("dim"), F.count(F.lit(1)).alias("rows")).first()
+    dim = stats["dim"] if stats["dim"] and stats["dim"] > 0 else None
+    if dims is None:
+        dims = 1 if stats["rows"] <= 20_000 else (2 if stats["rows"] <= 2_000_000 else 3)
     id_type = df.schema[id_col].dataType
     if dim is None:
         return df.sparkSession.createDataFrame(
