@@ -276,6 +276,7 @@ def pairs_within(
     """
     radius = math.sqrt(max_sq_dist)
     width = radius * (1.0 + 1e-9) + 1e-12
+    df = df.where(F.col(vec_col).isNotNull())
     stats = df.select(F.size(vec_col).alias("n")).agg(F.max("n").alias("dim"), F.count(F.lit(1)).alias("rows")).first()
     dim = stats["dim"] if stats["dim"] and stats["dim"] > 0 else None
     if dims is None:
