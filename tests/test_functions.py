@@ -40,8 +40,11 @@ def test_bracket_list_keeps_everything(spark):
 
 
 def test_filter_list_items_drops_only_empty(spark):
-    got = one(spark, [("[]",), ("",), ("[a,,b,]",), ("[ ,a]",), (None,)], "t string", filter_list_items("t"))
+    rows = [("[]",), ("",), ("[a,,b,]",), ("[ ,a]",), (None,)]
+    got = one(spark, rows, "t string", filter_list_items("t", drop_empty=True))
     assert got == [[], [], ["a", "b"], [" ", "a"], None]
+    kept = one(spark, rows, "t string", filter_list_items("t"))
+    assert kept == [[""], [""], ["a", "", "b", ""], [" ", "a"], None]
 
 
 def test_json_list(spark):

@@ -31,7 +31,7 @@ def model_json(t):
 @given(TEXTS)
 def test_bracket_rules(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    rows = df.select("t", parse_bracket_list("t").alias("p"), filter_list_items("t").alias("f")).collect()
+    rows = df.select("t", parse_bracket_list("t").alias("p"), filter_list_items("t", drop_empty=True).alias("f")).collect()
     for r in rows:
         want = model_bracket(r["t"])
         assert r["p"] == want

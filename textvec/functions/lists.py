@@ -23,11 +23,13 @@ def parse_bracket_list(col: Column | str) -> Column:
     return F.split(F.translate(as_col(col), "[]", ""), ",", -1)
 
 
-def filter_list_items(col: Column | str, drop_empty: bool = True) -> Column:
-    """Parse a bracket list and, by default, drop its zero-length items.
+def filter_list_items(col: Column | str, drop_empty: bool = False) -> Column:
+    """Parse a bracket list and filter its items.
 
-    Items made only of spaces are kept. With ``drop_empty=False`` nothing is
-    dropped, which is what a filter of "not null or non-empty" amounts to.
+    By default nothing is dropped: a filter of "not null or non-empty" keeps
+    every item ``split`` can produce, which is what the tag cleaning does.
+    ``drop_empty=True`` drops zero-length items, its apparent intent; items
+    made only of spaces are kept either way.
     """
     items = parse_bracket_list(col)
     return F.array_remove(items, "") if drop_empty else items

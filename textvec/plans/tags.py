@@ -61,7 +61,9 @@ def category_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category list of every snapshot row with empty items dropped."""
     df = read_table(spark, data_dir, "tagged_posts")
     return df.select(
-        "dwd_content_id", "category_name_list", filter_list_items("category_name_list").alias("categories")
+        "dwd_content_id", "category_name_list", filter_list_items("category_name_list", drop_empty=True).alias(
+            "categories"
+        )
     )
 
 
