@@ -35,25 +35,29 @@ ENCODER_ERROR = "encoder_error"
 
 # Bytes of input per inference task when the partition count is derived.
 INFERENCE_PARTITION_BYTES = 64 * 1024 * 1024
-MAX_INFERENCE_PARTITIONS = 200_000
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows evenly over tasks before costly model work.
 
-    Model cost follows rows, not bytes, so the partitioning of a scan or a
-    shuffle (which adaptive execution may coalesce to a single task when the
-    data is small) is the wrong unit. Rows are dealt round-robin over
-    ``partitions`` tasks; by default at least one per task slot and about
-    ``INFERENCE_PARTITION_BYTES`` of input each, from the optimizer's size
-    estimate (no job runs to find it).
+    Model cost follows rows, not bytes. A small input (less than one
+    ``INFERENCE_PARTITION_BYTES`` partition per task slot, by the optimizer's
+    size estimate; no job runs to find it) may arrive in one file split, or
+    be coalesced by adaptive execution into one task, so its rows are dealt
+    round-robin over one partition per slot. A large input already arrives
+    in many partitions of about that size and is left alone, so no shuffle
+    of the whole input is added. An explicit ``partitions`` always
+    repartitions.
     """
-    if partitions is None:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        by_size = -(-size // INFERENCE_PARTITION_BYTES) if size < 2**60 else slots
-        partitions = max(slots, min(by_size, MAX_INFERENCE_PARTITIONS))
-    return df.repartition(int(partitions))
+    if partitions is not None:
+        return df.repartition(int(partitions))
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= 2**60:
+        return df.repartition(slots)
+    if size >= slots * INFERENCE_PARTITION_BYTES:
+        return df
+    return df.repartition(slots)
 
 
 def _encode_batch(model, texts: list[str]) -> list[tuple[np.ndarray | None, str | None]]:
