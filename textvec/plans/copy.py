@@ -84,18 +84,18 @@ def scored_first_100_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_part_files(spark, data_dir, max_files=100)
 
 
-def rescore_some_files(spark: SparkSession, data_dir: str, files: list[str] | None = None) -> DataFrame:
-    """Score all part files, then rerun the scoring on some of them (by
-    default the first third in name order), replacing only their outputs."""
+def rescore_some_files(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> DataFrame:
+    """Score all part files, then rerun the scoring on some of them (a
+    one-column ``part_file`` frame; by default the first third of the names
+    in binary order, rounded up), replacing only their outputs."""
     copy = _copy(spark, data_dir)
     out = f"{run_dir(spark, 'rescore_copy')}/scored"
     score_copy_job(spark, part_file_rows(copy), out)
     if files is None:
         names = part_file_rows(copy).select("part_file").distinct()
-        n = names.count()
-        files = [r[0] for r in names.orderBy("part_file").limit(-(-n // 3)).collect()]
-    subset = part_file_rows(copy).where(F.col("part_file").isin(files))
-    return score_copy_job(spark, subset, out)
+        files = names.orderBy("part_file").limit(-(-names.count() // 3))
+    subset = part_file_rows(copy).join(files.select("part_file"), "part_file", "left_semi")
+    return score_copy_job(spark, subset.select(*COPY_POSTS.fieldNames()), out)
 
 
 # -- confident rows, templates and embedding ----------------------------------------
