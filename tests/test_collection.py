@@ -80,3 +80,23 @@ def test_indexed_append_puts_rows_in_nearest_list(spark, scratch):
     new = spark.createDataFrame([("r", "t", "c", [-3.0, 0.0])], "id string, title string, content string, embedding array<float>")
     coll.append(new)
     assert {r["id"]: r["list_id"] for r in coll.rows().collect()} == {"p": 0, "q": 1, "r": 1}
+
+
+def test_search_response_records_and_json(spark):
+    import json
+
+    from textvec.plans.search import response_json, search_response
+
+    # Made-up requests and hits for the test.
+    requests = spark.createDataFrame([(1, "q1"), (2, None), (3, "q3")], "request_id long, query string")
+    hits = spark.createDataFrame([(1, 2, "b", 0.5), (1, 1, "a", 0.25)], "request_id long, rank int, id string, distance double")
+    payload = spark.createDataFrame([("a", "ta", "ca"), ("b", "tb", "cb")], "id string, title string, content string")
+    out = {r["request_id"]: r for r in search_response(requests, hits, payload).collect()}
+    assert [h["id"] for h in out[1]["hits"]] == ["a", "b"]
+    assert out[2]["hits"] == [] and out[2]["query"] is None and out[3]["hits"] == []
+    bodies = {r["request_id"]: json.loads(r["json"]) for r in response_json(search_response(requests, hits, payload)).collect()}
+    assert bodies[1] == {"query": "q1", "results": [
+        {"id": "a", "distance": 0.25, "title": "ta", "content": "ca"},
+        {"id": "b", "distance": 0.5, "title": "tb", "content": "cb"},
+    ]}
+    assert bodies[3] == {"query": "q3", "results": []}
