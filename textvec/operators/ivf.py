@@ -109,16 +109,18 @@ def recall_by_nprobe(
     probes = probe_lists(q, centroids, max(nprobes), vec_col="_qv", out="_list", rank_col="_crank")
     per_list = block_search(rows, probes.select("_q", "_qv", "_list"), k, per_list=True)
     ranks = probes.select("_q", "_list", "_crank")
-    spark = indexed_rows.sparkSession
-    levels = spark.createDataFrame([(int(n),) for n in nprobes], "nprobe int")
-    cand = per_list.join(ranks, ["_q", "_list"]).join(F.broadcast(levels), F.col("_crank") <= F.col("nprobe"))
+    levels = F.array(*[F.lit(int(n)) for n in sorted(set(nprobes))])
+    # A list probed at centroid rank c counts for every nprobe >= c.
+    cand = per_list.join(ranks, ["_q", "_list"]).withColumn(
+        "nprobe", F.explode(F.filter(levels, lambda n: n >= F.col("_crank")))
+    )
     w = Window.partitionBy("_q", "nprobe").orderBy(F.col("distance").asc(), F.col("_sort").asc())
     approx = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select("_q", "nprobe", "_id")
     exact = exact_hits.select(F.col(query_key).alias("_q"), F.col("id").alias("_id"))
     n_exact = exact.groupBy("_q").agg(F.count(F.lit(1)).alias("_n"))
     found = approx.join(exact, ["_q", "_id"]).groupBy("_q", "nprobe").agg(F.count(F.lit(1)).alias("_found"))
     per_query = (
-        n_exact.join(F.broadcast(levels), how="cross")
+        n_exact.withColumn("nprobe", F.explode(levels))
         .join(found, ["_q", "nprobe"], "left")
         .select("nprobe", (F.coalesce(F.col("_found"), F.lit(0)) / F.col("_n")).alias("recall"))
     )
