@@ -79,3 +79,28 @@ def test_map_batches_runs_setup_per_partition(spark):
 
     out = map_batches(df, fn, "id long, y long", setup=setup, partitions=4).collect()
     assert sorted(r["y"] for r in out) == [i * 10 for i in range(100)]
+
+
+def test_models_load_once_per_process():
+    from textvec.operators.models import loaded
+
+    class Counting:
+        name = "counting-test-model"
+        dim = 1
+        loads = 0
+
+        def load(self):
+            Counting.loads += 1
+            return self
+
+    loaded(Counting())
+    loaded(Counting())
+    assert Counting.loads == 1
+
+
+def test_model_cache_tells_configurations_apart():
+    from textvec.operators.models import loaded
+
+    a = loaded(LexiconClassifier(words=("the",)))
+    b = loaded(LexiconClassifier(words=("and",)))
+    assert a.words == frozenset({"the"}) and b.words == frozenset({"and"})

@@ -135,7 +135,22 @@ def ship_with_tasks(model: object) -> None:
     cloudpickle.register_pickle_by_value(module)
 
 
-_LOADED: dict[tuple, object] = {}
+def _process_cache() -> dict:
+    """A model cache that lives as long as the Python worker process.
+
+    Task code is shipped by value, so every task gets fresh copies of this
+    module's globals; the cache is kept on a small module registered in
+    ``sys.modules`` instead, which reused workers keep between tasks.
+    """
+    import sys
+    import types
+
+    holder = sys.modules.get("_textvec_model_cache")
+    if holder is None:
+        holder = types.ModuleType("_textvec_model_cache")
+        holder.models = {}
+        sys.modules["_textvec_model_cache"] = holder
+    return holder.models
 
 
 def loaded(model: object) -> object:
@@ -145,13 +160,15 @@ def loaded(model: object) -> object:
     and kept for later tasks; an exception while loading propagates and fails
     the task (and so the job), unlike a failure on one row.
     """
-    key = (type(model).__module__, type(model).__qualname__, getattr(model, "name", None),
-           getattr(model, "dim", None))
-    ready = _LOADED.get(key)
+    simple = (str, int, float, bool, tuple, frozenset, type(None))
+    config = tuple(sorted((k, v) for k, v in vars(model).items() if isinstance(v, simple)))
+    key = (type(model).__module__, type(model).__qualname__, config)
+    cache = _process_cache()
+    ready = cache.get(key)
     if ready is None:
         load = getattr(model, "load", None)
         ready = load() if callable(load) else model
-        if len(_LOADED) > 8:
-            _LOADED.clear()
-        _LOADED[key] = ready
+        if len(cache) > 8:
+            cache.clear()
+        cache[key] = ready
     return ready
