@@ -239,14 +239,15 @@ _ALL_COPY = "dwd_content_id, source, text, content_clean, brandName, className,
 _SCORED_COLUMNS = (
     "dwd_content_id, source, text, content_clean, brandName, className, "
     f"{_sql.lexicon_label_sql('content_clean')} AS label, {_sql.lexicon_score_sql('content_clean')} AS score, "
-    "part_file, published_at"
+    "part_file, published_at::TIMESTAMP AS published_at"
 )
 
 PART_FILES_SQL = (
     "SELECT part_file, count(*)::BIGINT AS n_rows FROM copy_posts WHERE starts_with(part_file, 'part') GROUP BY part_file"
 )
 PART_FILE_SCAN_SQL = (
-    f"SELECT {_sql.COPY_COLUMNS}, label, score, published_at, part_file AS source_file FROM copy_posts "
+    f"SELECT {_sql.COPY_COLUMNS}, label, score, published_at::TIMESTAMP AS published_at, part_file AS source_file "
+    "FROM copy_posts "
     "WHERE starts_with(part_file, 'part')"
 )
 CLASSIFIED_COPY_SQL = f"SELECT {_SCORED_COLUMNS} FROM copy_posts"
