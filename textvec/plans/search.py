@@ -136,7 +136,9 @@ def search_responses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     log = _log(spark, data_dir)
     store = _store(spark, data_dir)
     hits = knn_join(store, searchable_requests(log), k)
-    responses = search_response(requests_once(log), hits, store)
+    # Staged once, so the JSON side output and the returned records come
+    # from a single search.
+    responses = materialize(search_response(requests_once(log), hits, store), "search_response")
     response_json(responses).write.mode("overwrite").parquet(f"{run_dir(spark, 'search_response')}/json")
     return responses
 
