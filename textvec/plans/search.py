@@ -196,11 +196,20 @@ def embedded_queries(search_log: DataFrame, encoder) -> tuple[DataFrame, DataFra
     return kept, rejected.select("request_id", "reason").unionByName(failed)
 
 
+def staged_query_embeddings(search_log: DataFrame, encoder) -> tuple[DataFrame, DataFrame]:
+    """``embedded_queries`` run once: the model output is staged as Parquet
+    and both sides are read from the staged copy."""
+    texts, blank = search_texts(search_log)
+    embedded = materialize(embed_text(texts, encoder, "query", error="_err"), "query_embeddings")
+    kept = embedded.where(F.col("_err").isNull()).select("request_id", "embedding")
+    failed = embedded.where(F.col("_err").isNotNull()).select("request_id", F.col("_err").alias("reason"))
+    return kept, blank.select("request_id", "reason").unionByName(failed)
+
+
 def query_embeddings(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:
     """Embeddings of a data folder's logged query texts; rejected requests
     are written with their reason next to the run."""
-    kept, rejected = embedded_queries(_log(spark, data_dir), encoder or HashingEncoder())
-    kept = materialize(kept, "embed_queries")
+    kept, rejected = staged_query_embeddings(_log(spark, data_dir), encoder or HashingEncoder())
     rejected.write.parquet(f"{run_dir(spark, 'embed_queries')}/rejects")
     return kept
 
@@ -220,10 +229,10 @@ def semantic_search(collection: VectorCollection, requests: DataFrame, encoder,
     recorded = collection.manifest()["encoder"]
     if getattr(encoder, "name", None) != recorded:
         raise EncoderMismatch(f"collection holds {recorded} vectors, search uses {getattr(encoder, 'name', None)}")
-    queries, rejected = embedded_queries(requests, encoder)
+    queries, rejected = staged_query_embeddings(requests, encoder)
     if rejects_path is not None:
         rejected.write.mode("overwrite").parquet(rejects_path)
-    queries = materialize(queries.select("request_id", F.col("embedding").alias("query_vector")))
+    queries = queries.select("request_id", F.col("embedding").alias("query_vector"))
     rows = collection.rows()
     centroids = collection.centroids()
     if centroids is None:
