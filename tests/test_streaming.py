@@ -132,3 +132,37 @@ def test_search_volume_stream_matches_batch_across_files(spark, scratch):
     want = sorted(map(tuple, search_volume_by_window(spark.read.schema(SEARCH_LOG).parquet(src)).collect()))
     assert got == want
     assert (t0, 3, 1) in got
+
+
+def test_collection_stream_keeps_first_valid_row_per_id(spark, scratch):
+    import glob
+    import os
+
+    from textvec.operators.collection import CollectionSpec, VectorCollection
+    from textvec.sources.tables import ARTICLE_VECTORS
+    from textvec.streaming import load_collection_stream
+
+    spec = CollectionSpec(name="c", encoder="e", dim=2)
+    stored = spark.createDataFrame([("s1", "t", "c", [0.0, 1.0])], "id string, title string, content string, embedding array<float>")
+    coll = VectorCollection.create(spark, f"{scratch}/coll", spec, stored)
+
+    def row(i, title, vec):
+        # Made-up embedded articles for the test.
+        return (i, title, "<p>c</p>", "c", "B", vec)
+
+    first = [row("a", "first", [1.0, 2.0]), row("b", None, [1.0, 1.0]), row("s1", "dup of stored", [5.0, 5.0])]
+    second = [row("a", "later", [3.0, 3.0]), row("b", "now valid", [2.0, 2.0]), row("c", "bad", [1.0])]
+    src = f"{scratch}/av"
+    os.makedirs(src)
+    for n, rows in ((1, first), (2, second)):
+        spark.createDataFrame(rows, ARTICLE_VECTORS).coalesce(1).write.parquet(f"{scratch}/av{n}")
+    rejects, ckpt = f"{scratch}/rej", f"{scratch}/ck"
+    shutil.copy(glob.glob(f"{scratch}/av1/part-*.parquet")[0], f"{src}/article_vectors-1.parquet")
+    load_collection_stream(read_stream(spark, src, "article_vectors"), coll, rejects, ckpt).awaitTermination()
+    shutil.copy(glob.glob(f"{scratch}/av2/part-*.parquet")[0], f"{src}/article_vectors-2.parquet")
+    load_collection_stream(read_stream(spark, src, "article_vectors"), coll, rejects, ckpt).awaitTermination()
+    load_collection_stream(read_stream(spark, src, "article_vectors"), coll, rejects, ckpt).awaitTermination()
+    got = {r["id"]: (r["title"], list(r["embedding"])) for r in coll.rows().collect()}
+    assert got == {"s1": ("t", [0.0, 1.0]), "a": ("first", [1.0, 2.0]), "b": ("now valid", [2.0, 2.0])}
+    reasons = sorted((r["id"], r["reason"]) for r in spark.read.parquet(rejects).collect())
+    assert reasons == [("b", "null_title"), ("c", "wrong_dimension")]
