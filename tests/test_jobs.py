@@ -27,3 +27,17 @@ def test_embed_copy_refuses_overwrite_above_reject_limit(spark, sf001, scratch):
         copy.embed_copy_job(spark, unknown.select(*COPY_MODEL_COLUMNS), "copy_emb_limit", HashingEncoder(),
                             f"{scratch}/r2", f"{scratch}/t1", max_reject_ratio=0.5)
     assert spark.table("copy_emb_limit").count() == before
+
+
+def test_publish_rerun_changes_nothing(spark, sf001, scratch):
+    from textvec.operators.collection import VectorCollection
+    from textvec.plans.publish import publish_collection_job, stored_spec
+
+    store = read_table(spark, sf001, "vector_store")
+    batch = read_table(spark, sf001, "article_vectors")
+    coll = VectorCollection.create(spark, f"{scratch}/coll", stored_spec(), store)
+    first = sorted(map(repr, publish_collection_job(spark, batch, coll, f"{scratch}/rej").collect()))
+    second = sorted(map(repr, publish_collection_job(spark, batch, coll, f"{scratch}/rej").collect()))
+    assert first == second
+    assert len(first) == len({r["id"] for r in coll.rows().collect()})
+    assert coll.manifest()["nlist"] is not None
