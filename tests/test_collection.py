@@ -100,3 +100,17 @@ def test_search_response_records_and_json(spark):
         {"id": "b", "distance": 0.5, "title": "tb", "content": "cb"},
     ]}
     assert bodies[3] == {"query": "q3", "results": []}
+
+
+def test_overwrite_drops_the_index(spark, scratch):
+    spec = CollectionSpec(name="c", encoder="e", dim=2)
+    schema = "id string, title string, content string, embedding array<float>"
+    rows = spark.createDataFrame([(f"r{i}", "t", "c", [float(i), 0.0]) for i in range(9)], schema)
+    coll = VectorCollection.create(spark, f"{scratch}/c4", spec, rows)
+    coll.build_index(nlist=3)
+    assert coll.manifest()["nlist"] == 3 and coll.centroids() is not None
+    coll.overwrite(spark.createDataFrame([("n1", "t", "c", [1.0, 1.0])], schema))
+    assert coll.manifest()["nlist"] is None and coll.centroids() is None
+    assert [r["id"] for r in coll.rows().collect()] == ["n1"]
+    reopened = VectorCollection(spark, f"{scratch}/c4")
+    assert reopened.manifest()["nlist"] is None and reopened.rows().count() == 1
