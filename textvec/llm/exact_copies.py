@@ -72,6 +72,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     groups = recipes.groupBy("recipe").agg(
         F.max(F.struct("id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")
     )
+    groups = materialize(groups, "copy_groups")  # so that a large group's rows can be split in the join
     return recipes.join(groups, "recipe").select(
         F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256",

@@ -4,12 +4,10 @@ A signature is ``CHUNKS`` chunks of ``WIDTH`` symbols of 16 bits. Two signatures
 that differ in fewer than ``CHUNKS * (ERRORS + 1)`` symbols must agree on one
 chunk but for ``ERRORS`` symbols, so each chunk is filed under every choice of
 symbols to leave out, and documents that share such a key are candidates. All
-pairs under that distance share a key; a pair of similarity 0.8 is over it
-about once in a million. Links are confirmed on the full shingle sets.
-
-Documents with equal sets are one node. In a key that many nodes share, each
-node is first compared with the smallest alone; once those links have merged
-most nodes, only pairs from different components are left to compare.
+pairs under that distance share a key; of pairs whose similarity is just 0.8,
+three in a thousand are over it, of more similar ones far fewer. Links are
+confirmed on the full shingle sets.
+Documents with equal sets are one node.
 """
 
 from __future__ import annotations
@@ -17,16 +15,15 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textvec.llm.shingles import (
-    MIX, connected_components, jaccard_at_least, mixed, shared_keys, shingle_hashes, smallest_hashes, word_hashes,
-)
+from textvec.llm.links import different_symbols, linked_nodes, shared_keys
+from textvec.llm.shingles import MIX, mixed, shingle_hashes, smallest_hashes, word_hashes
 from textvec.session import materialize
 
-CHUNKS, WIDTH, ERRORS = 8, 4, 1
+CHUNKS, WIDTH, ERRORS = 8, 5, 1
 MOST_DIFFERENT = CHUNKS * (ERRORS + 1) - 1
 
 
@@ -87,62 +84,6 @@ def text_sets(docs: DataFrame, size: int, id_col: str, text_col: str, full: bool
     return docs.select(id_col, text_col).mapInArrow(measure, schema)
 
 
-def different_symbols(a: Column, b: Column) -> Column:
-    """In how many 16-bit symbols two packed signatures differ."""
-
-    def count(x: Column, y: Column) -> Column:
-        v = x.bitwiseXOR(y)
-        for shift, half in ((8, 0x00FF00FF00FF00FF), (4, 0x000F000F000F000F), (2, 0x0003000300030003), (1, 0x0001000100010001)):
-            v = v.bitwiseOR(F.shiftrightunsigned(v, shift)).bitwiseAND(F.lit(half))
-        return F.bit_count(v)
-
-    return F.aggregate(F.zip_with(a, b, count), F.lit(0), lambda total, n: total + n)
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of pairs (a, b) of nodes, those similar enough by their full sets."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    return both.filter(jaccard_at_least(F.col("a_set"), F.col("b_set"), percent)).select("a", "b")
-
-
-def linked_nodes(nodes: DataFrame, sets_of, percent: int) -> DataFrame | None:
-    """Rows (node, component) of the ``nodes`` (node, signature, keys) that share a
-    key with another, by all confirmed links between them; None if there are none.
-    ``sets_of`` gives the full sets (node, shingles) of given nodes."""
-    filed = materialize(shared_keys(nodes.select("node", F.explode("keys").alias("key"))), "shared_keys")
-    if filed.isEmpty():
-        return None
-    known = filed.select("node").distinct()
-    sets = materialize(sets_of(known), "shingle_sets")
-    signatures = nodes.join(known, "node", "left_semi").select("node", "signature")
-    close = lambda pairs: (
-        pairs.join(signatures.toDF("a", "a_signature"), "a").join(signatures.toDF("b", "b_signature"), "b")
-        .filter(different_symbols(F.col("a_signature"), F.col("b_signature")) <= MOST_DIFFERENT).select("a", "b")
-    )
-    labels, links = known.withColumn("component", F.col("node")), None
-    for whole in (False, False, True):
-        placed = filed.join(labels, "node")
-        ends = placed.groupBy("key").agg(F.min(F.struct("component", "node")).alias("low"), F.max("component").alias("high"))
-        mixed_keys = ends.filter("low.component < high")
-        if links is not None and mixed_keys.isEmpty():
-            break
-        if whole:  # every pair of nodes that share a key but no component yet
-            left = materialize(placed.join(mixed_keys.select("key"), "key"), "unmerged_keys")
-            other = left.select("key", F.col("node").alias("b"), F.col("component").alias("b_component"))
-            pairs = left.withColumnRenamed("node", "a").join(other, "key").filter("component < b_component").select("a", "b").distinct()
-        else:  # each node with the smallest of one key
-            pairs = (
-                placed.join(mixed_keys.select("key", "low"), "key").filter("component > low.component")
-                .groupBy(F.col("node").alias("a")).agg(F.min("low").alias("low")).select("a", F.col("low.node").alias("b"))
-            )
-        found = materialize(confirmed(close(pairs), sets, percent), "links")
-        links = found if links is None else links.union(found)
-        labels = known.join(connected_components(links), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-        labels = materialize(labels, "labels")
-    return labels
-
-
 def near_duplicates(
     docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -163,13 +104,15 @@ def near_duplicates(
     )
 
     def sets_of(known: DataFrame) -> DataFrame:
-        wanted = nodes.join(known, "node", "left_semi").select("node", "digest", F.col("id").alias("_id"))
+        wanted = materialize(nodes.join(known, "node", "left_semi").select("node", "digest", F.col("id").alias("_id")), "wanted")
         chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         chosen = chosen.join(wanted.select("_id").distinct(), F.col("id").eqNullSafe(F.col("_id")), "left_semi")
         found = text_sets(chosen, size, "id", "text", full=True).select("digest", "shingles")
         return found.join(wanted.select("digest", "node"), "digest").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
-    labels = linked_nodes(nodes, sets_of, percent)
+    filed = shared_keys(nodes.select("node", F.explode("keys").alias("key"))).join(nodes.select("node", "signature"), "node")
+    close = lambda a, b: different_symbols(a, b, CHUNKS * WIDTH // 4, 16) <= MOST_DIFFERENT
+    labels = linked_nodes(materialize(filed, "shared_keys"), sets_of, percent, close)
     classes = nodes.select("digest", F.col("node").alias("component"))
     if labels is not None:
         classes = nodes.select("digest", "node").join(labels, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))

@@ -1,7 +1,7 @@
 """Substring deduplication: paragraphs that repeat, also with small edits, across documents.
 
 Texts are cut into short paragraphs at places their own words choose: at line
-ends, and at sentence ends where the sentence is long or its hash says so. A
+ends, and at sentence ends where the sentence is long or its last word's hash is odd. A
 passage copied into the middle of other text so gives the same paragraphs again.
 Equal paragraphs are one node. Nodes that share a MinHash band are candidates,
 confirmed by exact Jaccard similarity, and removals are clustered by connected
@@ -18,108 +18,114 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textvec.llm.shingles import (
-    MIX, connected_components, jaccard_at_least, mixed, shared_keys, shingle_hashes, smallest_hashes, word_hashes,
-)
+from textvec.llm.links import different_symbols, linked_nodes, shared_keys
+from textvec.llm.shingles import MIX, hashed, mixed, shingle_hashes, smallest_hashes
 from textvec.session import materialize
 
-SENTENCE = re.compile(r"[^\n]*?(?:[.!?。！？]+(?=\s)|(?=\n)|$)\s*", re.S)
+SENTENCE_END = re.compile(r"[.!?。！？]+\s+|\n\s*")
 LONG_SENTENCE = 10
+ROWS_IN_BAND = 2
+SYMBOLS = 16
 
 
 def bands_for(similarity: float, recall: float) -> int:
-    """How many one-row bands find a pair of that similarity with that recall."""
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity)))
-
-
-def paragraphs(text: str) -> list[tuple[int, int, np.ndarray]]:
-    """(start, end, word hashes) of the paragraphs, in order; together they are the text."""
-    found, start, words = [], 0, []
-    for match in SENTENCE.finditer(text):
-        if match.end() == match.start():
-            continue
-        sentence = word_hashes(match.group())
-        words.append(sentence)
-        line_end = "\n" in text[match.end() - 1 : match.end() + 1] or "\n" in match.group()
-        if line_end or len(sentence) >= LONG_SENTENCE or (len(sentence) and int(sentence[-1]) & 1):
-            found.append((start, match.end(), np.concatenate(words)))
-            start, words = match.end(), []
-    if words:
-        found.append((start, len(text), np.concatenate(words)))
-    return found
+    """How many bands find a pair of that similarity with that recall."""
+    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity**ROWS_IN_BAND)))
+
+
+def paragraphs(text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """(ends, sizes, word hashes): where each paragraph ends in ``text`` and how many
+    words it has. Together the paragraphs are the text."""
+    ends, lines, sizes, words, at = [], [], [], [], 0
+    for match in SENTENCE_END.finditer(text):
+        sentence = text[at : match.end()].encode("utf-8", "surrogatepass").lower().split()
+        at = match.end()
+        ends.append(at)
+        lines.append("\n" in match.group())
+        sizes.append(len(sentence))
+        words += sentence
+    rest = text[at:].encode("utf-8", "surrogatepass").lower().split()
+    ends, lines, sizes = [*ends, len(text)], [*lines, True], np.array([*sizes, len(rest)])
+    hashes = hashed(words + rest)
+    last = np.cumsum(sizes)
+    odd = (hashes[np.maximum(last - 1, 0)] & np.uint64(1)).astype(bool) if len(hashes) else np.zeros(len(sizes), bool)
+    cut = np.flatnonzero(np.array(lines) | (sizes >= LONG_SENTENCE) | (odd & (sizes > 0)))
+    return [ends[i] for i in cut], np.diff(np.r_[0, last[cut]]), hashes
 
 
 def paragraph_rows(docs: DataFrame, size: int, bands: int, id_col: str, text_col: str, full: bool = False) -> DataFrame:
-    """Rows (id, number, start, end, words, node, keys), one per paragraph of at least
-    ``size`` words; ``full`` adds its shingles in place of the keys."""
+    """One row per paragraph of at least ``size`` words: id, start, end, words, node (a
+    hash of its words), signature and keys, or with ``full`` only node and shingles."""
 
     def cut(batches):
         import pyarrow as pa
         from xxhash import xxh3_64_intdigest
 
-        def rows(ids, at, spans, shingles, nodes):
-            each = np.array([len(s) for s in shingles])
-            flat = np.concatenate(shingles)
-            if not full:
-                flat = smallest_hashes(flat, np.cumsum(each) - each, bands)
-                flat = mixed(flat * MIX + np.arange(1, bands + 1, dtype=np.uint64)).ravel()
-                each = np.full(len(shingles), bands)
-            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(each)], pa.int32()), pa.array(flat.view(np.int64)))
-            columns = [pa.array(c, pa.int32()) for c in np.array(spans).T]
+        def lists(flat, each):
+            return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(each)], pa.int32()), pa.array(flat.view(np.int64)))
+
+        def rows(ids, found):
+            at, starts, ends, sizes, nodes, shingles = found
+            node = pa.array(np.array(nodes, dtype=np.uint64).view(np.int64))
+            if full:
+                sets = [np.unique(s) for s in shingles]
+                return pa.RecordBatch.from_arrays([node, lists(np.concatenate(sets), [len(s) for s in sets])], names=["node", "shingles"])
+            each = np.array(sizes) - size + 1
+            least = smallest_hashes(np.concatenate(shingles), np.cumsum(each) - each, max(SYMBOLS, bands * ROWS_IN_BAND))
+            signature = np.ascontiguousarray(least[:, :SYMBOLS] >> np.uint64(56)).astype(np.uint8).view(np.uint64)
+            keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(each), 1))
+            for i in range(ROWS_IN_BAND):
+                keys = keys * MIX + least[:, i * bands : (i + 1) * bands]
+            wide = lambda a: lists(np.ascontiguousarray(a).ravel(), np.full(len(a), a.shape[1]))
             return pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(at)), *columns, pa.array(np.array(nodes, dtype=np.uint64).view(np.int64)), lists],
-                names=["id", "number", "start", "end", "words", "node", "keys"],
+                [ids.take(pa.array(at)), *[pa.array(c, pa.int32()) for c in (starts, ends, sizes)], node, wide(signature), wide(mixed(keys))],
+                names=["id", "start", "end", "words", "node", "signature", "keys"],
             )
 
         for batch in batches:
-            at, spans, shingles, nodes = [], [], [], []
+            found = [[], [], [], [], [], []]
             for row, value in enumerate(batch.column(1)):
-                for number, (start, end, words) in enumerate(paragraphs(value.as_py() or "")):
-                    if len(words) >= size:
-                        at.append(row)
-                        spans.append((number, start, end, len(words)))
-                        runs = shingle_hashes(words, size)
-                        shingles.append(np.unique(runs) if full else runs)
-                        nodes.append(xxh3_64_intdigest(words.tobytes()))
-                if len(at) > 20_000:
-                    yield rows(batch.column(0), at, spans, shingles, nodes)
-                    at, spans, shingles, nodes = [], [], [], []
-            if at:
-                yield rows(batch.column(0), at, spans, shingles, nodes)
-
-    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType)])
-    for name in ("number", "start", "end", "words"):
-        schema.add(name, T.IntegerType())
-    schema = schema.add("node", T.LongType()).add("keys", T.ArrayType(T.LongType()))
+                ends, sizes, words = paragraphs(value.as_py() or "")
+                runs, start, first = shingle_hashes(words, size), 0, 0
+                for end, n in zip(ends, sizes.tolist()):
+                    if n >= size:
+                        node = xxh3_64_intdigest(words[first : first + n].tobytes())
+                        for column, cell in zip(found, (row, start, end, n, node, runs[first : first + n - size + 1])):
+                            column.append(cell)
+                    start, first = end, first + n
+                if len(found[0]) > 20_000:
+                    yield rows(batch.column(0), found)
+                    found = [[], [], [], [], [], []]
+            if found[0]:
+                yield rows(batch.column(0), found)
+
+    longs = T.ArrayType(T.LongType())
+    if full:
+        schema = T.StructType().add("node", T.LongType()).add("shingles", longs)
+    else:
+        schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType)])
+        for name in ("start", "end", "words"):
+            schema.add(name, T.IntegerType())
+        schema = schema.add("node", T.LongType()).add("signature", longs).add("keys", longs)
     return docs.select(id_col, text_col).mapInArrow(cut, schema)
 
 
-def similar_paragraphs(rows: DataFrame, sets_of, bands: int, percent: int) -> DataFrame:
-    """Rows (node, component) of paragraphs linked with a different one."""
-    nodes = rows.groupBy("node").agg(*[F.max(F.col("keys")[i]).alias(f"key{i}") for i in range(bands)])  # copies share their keys
-    filed = nodes.select("node", F.explode(F.array(*[f"key{i}" for i in range(bands)])).alias("key"))
-    filed = materialize(shared_keys(filed), "shared_bands")
-    first = filed.groupBy("key").agg(F.min("node").alias("b"))
-    pairs = filed.withColumnRenamed("node", "a").join(first, "key").filter("a <> b").select("a", "b").distinct()
-    sets = materialize(sets_of(filed.select("node").distinct()), "paragraph_sets")
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
-    verify = lambda p: (
-        p.join(side("a"), "a").join(side("b"), "b")
-        .filter(jaccard_at_least(F.col("a_set"), F.col("b_set"), percent)).select("a", "b")
+def shared_bands(rows: DataFrame, bands: int) -> DataFrame:
+    """Rows (key, node, signature) for the keys that different paragraphs share."""
+    keys = [f"key{i}" for i in range(bands)]
+    nodes = rows.groupBy("node").agg(*[F.max(F.col("keys")[i]).alias(k) for i, k in enumerate(keys)])  # copies share their keys
+    filed = materialize(shared_keys(nodes.select("node", F.explode(F.array(*keys)).alias("key"))), "shared_keys")
+    known = materialize(filed.select("node").distinct(), "shared_nodes")
+    signatures = (
+        rows.join(known, "node", "left_semi").groupBy("node")
+        .agg(*[F.max(F.col("signature")[i]).alias(f"part{i}") for i in range(SYMBOLS // 8)])
+        .select("node", F.array(*[f"part{i}" for i in range(SYMBOLS // 8)]).alias("signature"))
     )
-    links = materialize(verify(pairs), "paragraph_links")
-    labels = connected_components(links)
-    placed = filed.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    left = materialize(placed.join(split.select("key"), "key"), "unmerged_bands")
-    other = left.select("key", F.col("node").alias("b"), F.col("component").alias("b_component"))
-    rest = left.withColumnRenamed("node", "a").join(other, "key").filter("component < b_component").select("a", "b").distinct()
-    rest = rest.join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    return connected_components(links.union(verify(rest)))
+    return filed.join(signatures, "node")
 
 
 def repeated_paragraphs(
-    docs: DataFrame, size: int = 5, percent: int = 80, passage: int = 25, recall: float = 0.99,
+    docs: DataFrame, size: int = 5, percent: int = 80, passage: int = 25, recall: float = 0.98,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """One row per paragraph that stands in several places: id, ``start`` and ``end``
@@ -138,18 +144,22 @@ def repeated_paragraphs(
 
     def sets_of(known: DataFrame) -> DataFrame:
         holders = rows.join(known, "node", "left_semi").groupBy("node").agg(F.min("id").alias("_id"))
+        holders = materialize(holders.select("_id").distinct(), "holders")
         chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        chosen = chosen.join(holders.select("_id").distinct(), F.col("id").eqNullSafe(F.col("_id")), "left_semi")
-        found = paragraph_rows(chosen, size, bands, "id", "text", full=True).select("node", F.col("keys").alias("shingles"))
+        chosen = chosen.join(holders, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+        found = paragraph_rows(chosen, size, bands, "id", "text", full=True)
         return found.join(known, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
-    labels = similar_paragraphs(rows, sets_of, bands, percent)
+    close = lambda a, b: different_symbols(a, b, SYMBOLS // 8, 8) <= SYMBOLS // 2
+    labels = linked_nodes(materialize(shared_bands(rows, bands), "shared_bands"), sets_of, percent, close)
     equal = rows.groupBy("node").agg(F.count(F.lit(1)).alias("places"))
-    classes = (
-        equal.join(labels, "node", "left").filter("places > 1 or component is not null")
-        .select("node", F.coalesce("component", "node").alias("component"))
-    )
-    repeats = rows.join(classes, "node").select("row", "id", "number", "start", "end", "words", "component")
+    classes = equal.filter("places > 1").select("node", F.col("node").alias("component"))
+    if labels is not None:
+        classes = (
+            equal.join(labels, "node", "left").filter("places > 1 or component is not null")
+            .select("node", F.coalesce("component", "node").alias("component"))
+        )
+    repeats = rows.join(classes, "node").select("row", "id", "start", "end", "words", "component")
     order = Window.partitionBy("id").orderBy("row")
     in_text = Window.partitionBy("id", "run")
     passages = (

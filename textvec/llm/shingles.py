@@ -1,4 +1,4 @@
-"""Word shingles, MinHash values and the steps from shared hash keys to groups.
+"""Word shingles and MinHash values.
 
 Shingles are 64-bit hashes of runs of words; they are computed for many texts
 at a time with NumPy inside Arrow batches.
@@ -7,23 +7,21 @@ at a time with NumPy inside Arrow batches.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from textvec.session import shared_dir
-
 MIX = np.uint64(0x9E3779B97F4A7C15)
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the words between ASCII white space, A to Z lower-cased."""
+def hashed(words: list[bytes]) -> np.ndarray:
     from xxhash import xxh3_64_intdigest
 
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """Hashes of the words between ASCII white space, A to Z lower-cased."""
+    return hashed((text or "").encode("utf-8", "surrogatepass").lower().split())
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * STEP
     return x ^ (x >> np.uint64(29))
@@ -50,49 +48,3 @@ def smallest_hashes(shingles: np.ndarray, starts: np.ndarray, hashes: int) -> np
         value ^= value >> np.uint64(31)
         out[:, i] = np.minimum.reduceat(value * MIX, starts)
     return out
-
-
-def jaccard_at_least(a: Column, b: Column, percent: int) -> Column:
-    """Whether two arrays of distinct shingles share ``percent`` of their union."""
-    both = F.size(F.array_intersect(a, b)).cast("long")
-    return both * 100 >= (F.size(a) + F.size(b) - both) * percent
-
-
-def shared_keys(keyed: DataFrame) -> DataFrame:
-    """Of rows (key, node), those whose key has two different nodes at least. The
-    rows are shuffled once; the count and the join read the same shuffle."""
-    dealt = keyed.repartition("key")
-    shared = dealt.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    return dealt.join(shared.select("key"), "key").select("key", "node")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Rows (node, component) for every node in ``links`` (a, b), where component is
-    the smallest node reachable.
-
-    Each round hangs every node's larger neighbours, then its smaller ones, on the
-    smallest of them, until nothing changes. All of it stays in DataFrames; each
-    round is written to the checkpoint folder.
-    """
-    shared_dir(links.sparkSession)
-    pairs = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("up")).filter("node > up")
-    pairs = pairs.distinct().checkpoint()
-    state = None
-    while True:
-        new = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "up").cast("decimal(38,0)"))).first()
-        if new == state:
-            break
-        state = new
-        both = pairs.union(pairs.select(F.col("up").alias("node"), F.col("node").alias("up")))
-        least = both.groupBy("node").agg(F.least(F.min("up"), F.col("node")).alias("root"))
-        large = both.filter("up > node").join(least, "node").select(F.col("up").alias("node"), F.col("root").alias("up"))
-        large = large.filter("node > up").distinct()
-        roots = large.groupBy("node").agg(F.min("up").alias("root"))
-        small = large.join(roots, "node")
-        pairs = (
-            small.select(F.col("up").alias("node"), F.col("root").alias("up"))
-            .union(roots.select("node", F.col("root").alias("up")))
-            .filter("node > up").distinct().checkpoint()
-        )
-    tops = pairs.select(F.col("up").alias("node")).distinct()
-    return pairs.select("node", F.col("up").alias("component")).union(tops.select("node", F.col("node").alias("component")))

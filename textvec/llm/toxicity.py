@@ -60,14 +60,14 @@ def fit_chain(
     chosen = [(f"_y{i}", c) for i, c in enumerate(categories) if both[c] == 2]
     if not chosen:
         return None
-    vocabulary = CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=words, minDF=2, binary=True).fit(sample)
+    vocabulary = CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=words, minDF=5, binary=True).fit(sample)
     rows = vocabulary.transform(sample).drop("_words").withColumn("_fold", F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(folds)))
     rows = materialize(rows, "training_rows")
     models, earlier = [], []
     for i, (label, category) in enumerate(chosen):
         learner = LogisticRegression(
             featuresCol="_inputs", labelCol=label, probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction",
-            regParam=penalty, elasticNetParam=1.0, maxIter=50,
+            regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=25,
         )
         inputs = with_inputs(rows, earlier)
         models.append((category, learner.fit(inputs)))
