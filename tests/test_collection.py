@@ -96,9 +96,10 @@ def test_search_response_records_and_json(spark):
     assert out[2]["hits"] == [] and out[2]["query"] is None and out[3]["hits"] == []
     bodies = {r["request_id"]: json.loads(r["json"]) for r in response_json(search_response(requests, hits, payload)).collect()}
     assert bodies[1] == {"query": "q1", "results": [
-        {"id": "a", "distance": 0.25, "title": "ta", "content": "ca"},
-        {"id": "b", "distance": 0.5, "title": "tb", "content": "cb"},
+        ["a", 0.25, "ta", "ca"],
+        ["b", 0.5, "tb", "cb"],
     ]}
+    assert bodies[2] == {"query": None, "results": []}
     assert bodies[3] == {"query": "q3", "results": []}
 
 
@@ -114,3 +115,21 @@ def test_overwrite_drops_the_index(spark, scratch):
     assert [r["id"] for r in coll.rows().collect()] == ["n1"]
     reopened = VectorCollection(spark, f"{scratch}/c4")
     assert reopened.manifest()["nlist"] is None and reopened.rows().count() == 1
+
+
+def test_a_failed_read_of_the_manifest_keeps_the_stored_rows(spark, scratch):
+    """An unreadable manifest, made up by writing text over it, ends the load."""
+    import os
+
+    import pytest
+
+    from textvec.operators.collection import CollectionSpec, load_collection
+
+    root = f"{scratch}/c"
+    os.makedirs(f"{root}/manifest")
+    with open(f"{root}/manifest/part-0.parquet", "w") as f:
+        f.write("not a manifest")
+    rows = spark.createDataFrame([("1", "t", "c", [0.0] * 768)], "id string, title string, content_clean string, embedding array<double>")
+    with pytest.raises(Exception):
+        load_collection(rows, root, CollectionSpec(name="c", encoder="e"))
+    assert os.listdir(root) == ["manifest"]

@@ -121,3 +121,11 @@ def test_expressions_stay_native(spark):
     )._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert F is not None
+
+
+def test_json_lists_must_be_valid_as_a_whole(spark):
+    from textvec.functions.lists import parse_json_list
+
+    texts = ["['a','b']", "[1] x", '["a"]]', "[NaN]", '["a"],["b"]', '["a", null, 2, {"k": 1}]', "[]", "", "{}"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_json_list("t").alias("x")).collect()
+    assert [r.x for r in rows] == [None, None, None, None, None, ["a", None, "2", '{"k":1}'], [], None, None]

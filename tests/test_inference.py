@@ -104,3 +104,16 @@ def test_model_cache_tells_configurations_apart():
     a = loaded(LexiconClassifier(words=("the",)))
     b = loaded(LexiconClassifier(words=("and",)))
     assert a.words == frozenset({"the"}) and b.words == frozenset({"and"})
+
+
+def test_models_that_hold_different_weights_are_told_apart():
+    from textvec.operators.models import loaded
+
+    class Encoder:
+        name = "same"
+
+        def __init__(self, weights):
+            self.weights = weights
+
+    first, second = Encoder([1.0]), Encoder([2.0])
+    assert loaded(first).weights == [1.0] and loaded(second).weights == [2.0]

@@ -166,3 +166,16 @@ def test_collection_stream_keeps_first_valid_row_per_id(spark, scratch):
     assert got == {"s1": ("t", [0.0, 1.0]), "a": ("first", [1.0, 2.0]), "b": ("now valid", [2.0, 2.0])}
     reasons = sorted((r["id"], r["reason"]) for r in spark.read.parquet(rejects).collect())
     assert reasons == [("b", "null_title"), ("c", "wrong_dimension")]
+
+
+def test_late_requests_are_counted_and_table_folders_are_read(spark, sf001, scratch):
+    """The log in four parts, newest first, as the folder that a table of many files is."""
+    from pyspark.sql import functions as F
+
+    from textvec import streaming
+    from textvec.plans import search
+
+    log = spark.read.parquet(f"{sf001}/search_log.parquet").repartitionByRange(4, F.col("received_at").desc())
+    log.write.parquet(f"{scratch}/search_log.parquet")
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(streaming.stream_search_volume(spark, scratch)) == rows(search.search_volume_report(spark, scratch))

@@ -43,16 +43,19 @@ def parse_json_list(col: Column | str) -> Column:
     top-level value that is not an array give NULL; ``[]`` gives ``[]``.
     """
     c = as_col(col)
-    is_array = c.rlike(r"^\s*\[")
-    return F.when(is_array, F.from_json(c, "array<string>"))
+    # One element of an outer array, so that text after the list is malformed too.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    outer = F.from_json(F.concat(F.lit('{"a":['), c, F.lit("]}")), "a array<array<string>>", strict)["a"]
+    return F.when(c.rlike(r"^\s*\[") & (F.size(outer) == 1), outer[0])
 
 
 def clean_tag_items(col: Column | str) -> Column:
-    """Tags of a bracket list: trim spaces and one pair of surrounding single
+    """Tags of a bracket list: trim white space and one pair of surrounding single
     quotes from each item, then drop empty items. Case is kept."""
     items = F.transform(parse_bracket_list(col), _clean_item)
     return F.array_remove(items, "")
 
 
 def _clean_item(x: Column) -> Column:
-    return F.trim(F.regexp_replace(F.trim(x), r"^'([\s\S]*)'$", "$1"))
+    trimmed = lambda c: F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    return trimmed(F.regexp_replace(trimmed(x), r"^'([\s\S]*)'$", "$1"))

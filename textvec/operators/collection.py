@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from textvec.functions.text import CONTENT_LIMIT, ID_LIMIT, TITLE_LIMIT, truncate_text
 from textvec.functions.vectors import EMBEDDING_DIM, all_finite
 from textvec.operators.ivf import assign_lists, build_ivf_index, load_centroids
+from textvec.session import path_exists
 
 
 def collection_name(prefix: str, model: str) -> str:
@@ -251,10 +252,10 @@ def load_collection(df: DataFrame, root: str, spec: CollectionSpec, mode: str =
     adds ids not stored yet, ``overwrite`` replaces all rows and drops the
     index. Returns the collection and the refused rows with their reason."""
     spark = df.sparkSession
-    try:
+    if path_exists(spark, f"{root.rstrip('/')}/manifest"):
         coll = VectorCollection(spark, root)
         coll.manifest()
-    except Exception:
+    else:
         coll = VectorCollection.create(spark, root, spec)
     staged = conform_collection(df, spec, content_col=content_col)
     accepted = staged.where(F.col("reason").isNull()).drop("reason")

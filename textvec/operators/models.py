@@ -153,6 +153,10 @@ def _process_cache() -> dict:
     return holder.models
 
 
+#: Models seen by this task and the hashes of their contents.
+_KEYS: dict = {}
+
+
 def loaded(model: object) -> object:
     """The ready-to-use model, loaded once per Python worker.
 
@@ -160,9 +164,15 @@ def loaded(model: object) -> object:
     and kept for later tasks; an exception while loading propagates and fails
     the task (and so the job), unlike a failure on one row.
     """
-    simple = (str, int, float, bool, tuple, frozenset, type(None))
-    config = tuple(sorted((k, v) for k, v in vars(model).items() if isinstance(v, simple)))
-    key = (type(model).__module__, type(model).__qualname__, config)
+    from hashlib import sha256
+
+    from pyspark import cloudpickle
+
+    key = _KEYS.get(id(model))
+    if key is None or key[0] is not model:
+        held = sha256(cloudpickle.dumps(vars(model))).hexdigest()  # weights in lists and arrays too
+        key = _KEYS[id(model)] = (model, (type(model).__module__, type(model).__qualname__, held))
+    key = key[1]
     cache = _process_cache()
     ready = cache.get(key)
     if ready is None:

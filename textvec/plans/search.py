@@ -123,11 +123,16 @@ def search_response(requests: DataFrame, hits: DataFrame, payload: DataFrame) ->
 
 
 def response_json(responses: DataFrame) -> DataFrame:
-    """The JSON body of each response: ``{query, results: [{id, distance,
-    title, content}, ...]}``."""
-    return responses.select(
-        "request_id", F.to_json(F.struct(F.col("query"), F.col("hits").alias("results"))).alias("json")
-    )
+    """The JSON body of each response: ``{query, results: [[id, distance,
+    title, content], ...]}``. Missing values are written as null."""
+
+    def text(value):  # JSON of one value, null included
+        return F.regexp_extract(F.to_json(F.array(value)), r"(?s)^\[(.*)\]$", 1)
+
+    rows = F.transform("hits", lambda h: F.concat(
+        F.lit("["), F.concat_ws(",", text(h["id"]), text(h["distance"]), text(h["title"]), text(h["content"])), F.lit("]")))
+    body = F.concat(F.lit('{"query":'), text(F.col("query")), F.lit(',"results":['), F.array_join(rows, ","), F.lit("]}"))
+    return responses.select("request_id", body.alias("json"))
 
 
 def search_responses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

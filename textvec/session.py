@@ -38,6 +38,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/textvec/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; a store that cannot be read raises instead of looking empty."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def materialize(df, job: str = "stage"):
     """Write a costly intermediate result (model output, for example) once
     as Parquet in the shared folder and read it back, cutting its lineage so

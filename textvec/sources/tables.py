@@ -129,11 +129,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None,
+                max_bytes: int | None = None) -> DataFrame:
     """Read one table of a data folder as a stream of appended files, fixed
-    schema: files named ``<name>.parquet`` or ``<name>-*.parquet`` (new parts
-    of the table) are picked up as they arrive."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}{{,-*}}.parquet")
+    schema: ``<name>.parquet`` and ``<name>-*.parquet`` (new parts of the table),
+    each a file or a folder of files, are picked up as they arrive."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir.rstrip("/"))
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{,-*}}.parquet")

@@ -17,15 +17,14 @@ from textvec.plans.articles import with_titled_text
 from textvec.plans.publish import stored_spec
 from textvec.plans.search import request_problem
 from textvec.plans.tags import clean_tags
-from textvec.session import materialize, run_dir
+from textvec.session import materialize, path_exists, run_dir
 from textvec.sources.tables import ARTICLE_COLUMNS, TAGGED_POSTS, read_stream, read_table
 
 # Fingerprint buckets of the streamed article table; an upsert rewrites only
 # the buckets a micro-batch touches.
 ARTICLE_BUCKETS = 64
-# Repeated deliveries of a request are dropped while their receipt time is
-# within this delay of the newest one seen; rows up to two days late stay.
-REQUEST_DEDUPE_DELAY = "3 days"
+# How much a micro-batch reads at most.
+BATCH_BYTES = 256 * 1024 * 1024
 
 
 def _run_until_caught_up(query: StreamingQuery) -> None:
@@ -54,7 +53,7 @@ def clean_tags_stream(source: DataFrame, target_path: str, checkpoint: str,
 def stream_clean_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's snapshot through tag cleaning until caught up."""
     base = run_dir(spark, "stream_clean_tags")
-    query = clean_tags_stream(read_stream(spark, data_dir, "tagged_posts", max_files=1), f"{base}/table",
+    query = clean_tags_stream(read_stream(spark, data_dir, "tagged_posts", max_bytes=BATCH_BYTES), f"{base}/table",
                               f"{base}/checkpoint")
     _run_until_caught_up(query)
     schema = clean_tags(spark.createDataFrame([], TAGGED_POSTS)).schema
@@ -78,10 +77,9 @@ def upsert_article_batch(batch: DataFrame, target: str, encoder) -> None:
     spark = batch.sparkSession
     incoming = batch.select(*ARTICLE_COLUMNS).withColumn("bucket", _bucket())
     touched = incoming.select("bucket").distinct()
-    try:
+    stored = None
+    if path_exists(spark, target):
         stored = spark.read.parquet(target).join(F.broadcast(touched), "bucket", "left_semi")
-    except Exception:
-        stored = None
     candidates = incoming.withColumn("embedding", F.lit(None).cast("array<double>"))
     if stored is not None:
         candidates = stored.select(*ARTICLE_COLUMNS, "embedding", "bucket").unionByName(candidates)
@@ -119,7 +117,7 @@ def embed_articles_stream(source: DataFrame, target: str, checkpoint: str, encod
 def stream_embed_articles(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:
     """Stream a data folder's articles into an embedded table until caught up."""
     base = run_dir(spark, "stream_embed_articles")
-    source = read_stream(spark, data_dir, "articles", max_files=1)
+    source = read_stream(spark, data_dir, "articles", max_bytes=BATCH_BYTES)
     query = embed_articles_stream(source, f"{base}/table", f"{base}/checkpoint", encoder or HashingEncoder())
     _run_until_caught_up(query)
     return spark.read.parquet(f"{base}/table").select(*ARTICLE_COLUMNS, "embedding")
@@ -159,7 +157,7 @@ def stream_load_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_load_collection")
     coll = VectorCollection.create(spark, f"{base}/collection", stored_spec(), read_table(spark, data_dir,
                                                                                           "vector_store"))
-    source = read_stream(spark, data_dir, "article_vectors", max_files=1)
+    source = read_stream(spark, data_dir, "article_vectors", max_bytes=BATCH_BYTES)
     query = load_collection_stream(source, coll, f"{base}/rejects", f"{base}/checkpoint")
     _run_until_caught_up(query)
     return coll.rows().select("id", "title", "content", "embedding")
@@ -184,8 +182,9 @@ def answer_request_batch(batch: DataFrame, batch_id: int, collection: DataFrame,
 
 def search_requests_stream(source: DataFrame, collection: DataFrame, answers: str, rejects: str, checkpoint: str,
                            encoder_name: str, k: int = 10, available_now: bool = True) -> StreamingQuery:
-    """Answer logged requests as they arrive, each request id once."""
-    once = source.withWatermark("received_at", REQUEST_DEDUPE_DELAY).dropDuplicatesWithinWatermark(["request_id"])
+    """Answer logged requests as they arrive, however late, each request id once. The
+    state keeps every id; give a long-running stream the RocksDB state store."""
+    once = source.dropDuplicates(["request_id"])
     writer = once.writeStream.foreachBatch(
         lambda df, batch_id: answer_request_batch(df, batch_id, collection, answers, rejects, encoder_name, k)
     ).option("checkpointLocation", checkpoint)
@@ -197,7 +196,7 @@ def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's search log against its stored vectors."""
     base = run_dir(spark, "stream_search_requests")
     store = read_table(spark, data_dir, "vector_store").select("id", "embedding")
-    source = read_stream(spark, data_dir, "search_log", max_files=1)
+    source = read_stream(spark, data_dir, "search_log", max_bytes=BATCH_BYTES)
     query = search_requests_stream(source, store, f"{base}/answers", f"{base}/rejects", f"{base}/checkpoint",
                                    stored_spec().encoder)
     _run_until_caught_up(query)
@@ -222,23 +221,19 @@ def update_search_volume(batch: DataFrame, batch_id: int, state: str) -> None:
     ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{state}/requests")
     pairs = rows.where(F.col("query").isNotNull()).select("window_start", "query").distinct()
     pairs = pairs.withColumn("day", F.to_date("window_start"))
-    try:
-        seen = spark.read.parquet(f"{state}/queries")
+    if path_exists(spark, f"{state}/queries"):
+        seen = spark.read.schema(pairs.schema).parquet(f"{state}/queries")
         days = pairs.select("day").distinct()
         seen = seen.join(F.broadcast(days), "day", "left_semi")
         pairs = pairs.join(seen, ["day", "window_start", "query"], "left_anti")
-    except Exception:
-        pass
     materialize(pairs, "volume_pairs").write.mode("append").partitionBy("day").parquet(f"{state}/queries")
 
 
-def search_volume_stream(source: DataFrame, state: str, checkpoint: str, available_now: bool = True,
-                         delay: str = REQUEST_DEDUPE_DELAY) -> StreamingQuery:
+def search_volume_stream(source: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Count requests and distinct query texts per ten-minute window as the
-    log arrives. Repeated deliveries are dropped while within ``delay`` of the
-    newest receipt time seen, which also bounds how late a row may arrive
-    (longer than the two days requests can be late)."""
-    once = source.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["request_id"])
+    log arrives, however late. The state keeps every request id, so that repeated
+    deliveries count once."""
+    once = source.dropDuplicates(["request_id"])
     writer = once.writeStream.foreachBatch(lambda df, batch_id: update_search_volume(df, batch_id, state)).option(
         "checkpointLocation", checkpoint
     )
@@ -251,12 +246,10 @@ def search_volume_state(spark: SparkSession, state: str) -> DataFrame:
     requests = spark.read.parquet(f"{state}/requests").groupBy("window_start").agg(
         F.sum("n").cast("bigint").alias("n_requests")
     )
-    try:
-        queries = spark.read.parquet(f"{state}/queries").groupBy("window_start").agg(
-            F.count(F.lit(1)).alias("n_queries")
-        )
-    except Exception:
-        queries = spark.createDataFrame([], "window_start timestamp, n_queries bigint")
+    queries = spark.createDataFrame([], "window_start timestamp, n_queries bigint")
+    if path_exists(spark, f"{state}/queries"):
+        stored = spark.read.schema("window_start timestamp, query string, day date").parquet(f"{state}/queries")
+        queries = stored.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_queries"))
     return requests.join(queries, "window_start", "left").select(
         "window_start", "n_requests", F.coalesce("n_queries", F.lit(0)).cast("bigint").alias("n_queries")
     )
@@ -265,7 +258,7 @@ def search_volume_state(spark: SparkSession, state: str) -> DataFrame:
 def stream_search_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's search log into the per-window volume report."""
     base = run_dir(spark, "stream_search_volume")
-    query = search_volume_stream(read_stream(spark, data_dir, "search_log", max_files=1), f"{base}/state",
+    query = search_volume_stream(read_stream(spark, data_dir, "search_log", max_bytes=BATCH_BYTES), f"{base}/state",
                                  f"{base}/checkpoint")
     _run_until_caught_up(query)
     return search_volume_state(spark, f"{base}/state")
