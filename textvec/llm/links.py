@@ -3,19 +3,25 @@
 Items (nodes) that share a key are candidates. Each carries a packed MinHash
 signature, compared before anything else is fetched. Within a key, every node is
 first compared with the smallest and with its neighbours in signature order only;
-those links merge most of a large group. Then only pairs that share a key but no
-component are compared, so no link between different groups is lost.
+those links merge most of a large group. Then only nodes that share a key but no
+component are compared, in blocks of bounded size, so no link between different
+groups is lost and no list of pairs is ever written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textvec.session import materialize, shared_dir
 
+#: The most shingles that a part of a key's nodes holds on average; a node counts as
+#: ``ROW_WEIGHT`` besides its shingles, which bounds the nodes of a part as well.
+BLOCK_WEIGHT, ROW_WEIGHT = 2_000_000, 1_000
+
 
 def jaccard_at_least(a: Column, b: Column, percent: int) -> Column:
     """Whether two arrays of distinct shingles share ``percent`` of their union."""
@@ -25,14 +31,13 @@ def jaccard_at_least(a: Column, b: Column, percent: int) -> Column:
 
 def different_symbols(a: Column, b: Column, longs: int, bits: int) -> Column:
     """In how many symbols of 8 or 16 ``bits`` two signatures packed in ``longs`` numbers differ."""
+    low = sum((2 ** (bits - 1) - 1) << at for at in range(0, 64 - bits, bits))  # all bits but the first of all symbols but the last
+    first = sum(1 << (at + bits - 1) for at in range(0, 64 - bits, bits))
     total = F.lit(0)
     for i in range(longs):
-        v, width = a[i].bitwiseXOR(b[i]), bits
-        while width > 1:  # fold each symbol's upper half onto its lower half
-            width //= 2
-            half = sum((2**width - 1) << at for at in range(0, 64, bits))
-            v = v.bitwiseOR(F.shiftrightunsigned(v, width)).bitwiseAND(F.lit(half))
-        total = total + F.bit_count(v)
+        v = a[i].bitwiseXOR(b[i])
+        differ = (v.bitwiseAND(F.lit(low)) + F.lit(low)).bitwiseOR(v).bitwiseAND(F.lit(first))  # a carry marks each symbol that is not 0
+        total = total + F.bit_count(differ) + (F.shiftrightunsigned(v, 64 - bits) != 0).cast("int")
     return total
 
 
@@ -75,27 +80,122 @@ def connected_components(links: DataFrame) -> DataFrame:
     return pairs.select("node", F.col("up").alias("component")).union(tops.select("node", F.col("node").alias("component")))
 
 
+class Block:
+    """Rows (key, first, second, part, node, component, signature) that one task compares:
+    those of one part of a key's nodes, or of two parts with each other."""
+
+    def __init__(self, table, symbol_bits: int, most_different: int):
+        column = lambda name: table.column(name).combine_chunks()
+        self.column, self.most_different = column, most_different
+        self.node, self.part = column("node").to_numpy(), column("part").to_numpy()
+        self.label = column("component").to_numpy().copy()
+        self.symbols = column("signature").flatten().to_numpy().view(f"uint{symbol_bits}").reshape(len(self.node), -1)
+        self.across = bool(len(self.node)) and table.column("first")[0] != table.column("second")[0]
+
+    def close(self):
+        """(i, others): every row outside the largest component with the close rows of other components."""
+        labels, counts = np.unique(self.label, return_counts=True)
+        small = self.label != labels[counts.argmax()]
+        for i in np.flatnonzero(small):
+            rest = ~small
+            rest[i + 1 :] = True
+            rest &= self.label != self.label[i]
+            if self.across:
+                rest &= self.part != self.part[i]
+            others = np.flatnonzero(rest)
+            others = others[(self.symbols[others] != self.symbols[i]).sum(axis=1) <= self.most_different]
+            if len(others):
+                yield i, others
+
+
+def rows_with_partner(table, symbol_bits: int, most_different: int, keys_of):
+    """The rows of a block with a close one in another component. With ``keys_of``, which
+    gives the keys of signatures, a pair counts only under the first key that it shares."""
+    block = Block(table, symbol_bits, most_different)
+    found = np.zeros(len(block.node), dtype=bool)
+    keys = None if keys_of is None else keys_of(block.symbols.astype(np.uint64)).view(np.int64)
+    here = table.column("key")[0].as_py()
+    for i, others in block.close():
+        if keys is not None:
+            first = (keys[others] == keys[i]).argmax(axis=1)
+            others = others[keys[i][first] == here]
+        found[others] = True
+        found[i] |= len(others) > 0
+    return table.filter(found)
+
+
+def links_in_block(table, percent: int, symbol_bits: int, most_different: int):
+    """Of a block's rows with their shingles, links (a, b) that join all components which any link would join."""
+    import pyarrow as pa
+
+    block = Block(table, symbol_bits, most_different)
+    values, where = np.unique(block.column("shingles").flatten().to_numpy(), return_inverse=True)
+    sizes = block.column("shingles").value_lengths().to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    held, label, links = np.zeros(len(values), dtype=bool), block.label, []
+    for i, others in block.close():
+        each = sizes[others]
+        begin = np.cumsum(each) - each
+        held[where[starts[i] : starts[i] + sizes[i]]] = True
+        both = np.add.reduceat(held[where[np.repeat(starts[others] - begin, each) + np.arange(each.sum())]], begin, dtype=np.int64)
+        held[where[starts[i] : starts[i] + sizes[i]]] = False
+        for j in others[both * 100 >= (each + sizes[i] - both) * percent]:
+            if label[j] != label[i]:
+                links.append((block.node[i], block.node[j]))
+                label[label == label[j]] = label[i]
+    a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def links_within_keys(placed: DataFrame, sets: DataFrame, percent: int, symbol_bits: int, most_different: int, keys_of) -> DataFrame:
+    """Links (a, b) between the components of ``placed`` (key, node, component, signature).
+
+    The nodes of a key are compared in one block, or, if they are too many, in a grid
+    of blocks. Signatures are compared first, so only sets that are needed are fetched,
+    and only links leave a block.
+    """
+    sized = placed.join(sets.select("node", "n"), "node")
+    parts = sized.groupBy("key").agg(
+        F.ceil(F.sum(F.col("n") + ROW_WEIGHT) / BLOCK_WEIGHT).cast("int").alias("parts"),
+        F.min("component").alias("low"), F.max("component").alias("high"),
+    ).filter("low < high")
+    blocks = (
+        placed.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("key", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"),
+                "part", "node", "component", "signature")
+    )
+    search = lambda table: rows_with_partner(table, symbol_bits, most_different, keys_of)
+    compare = lambda table: links_in_block(table, percent, symbol_bits, most_different)
+    near = materialize(blocks.groupBy("key", "first", "second").applyInArrow(search, blocks.schema), "unmerged_nodes")
+    return near.join(sets, "node").groupBy("key", "first", "second").applyInArrow(compare, "a long, b long")
+
+
 def linked_nodes(
-    filed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, close: Callable[[Column, Column], Column]
+    filed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, longs: int, symbol_bits: int,
+    most_different: int, keys_of: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame | None:
     """Rows (node, component) of the nodes linked with another; None if there are none.
 
-    ``filed`` has (key, node, signature) for keys of several nodes, written before.
-    ``close`` compares signatures; ``sets_of`` gives the full sets (node, shingles) of
-    a table of nodes, on which every link is confirmed.
+    ``filed`` has (key, node, signature) for keys of several nodes, written before. A
+    signature is ``longs`` numbers of symbols of ``symbol_bits``; nodes whose signatures
+    differ in more than ``most_different`` symbols are not compared further.
+    ``sets_of`` gives the full sets (node, shingles) of a table of nodes, on which
+    every link is confirmed. ``keys_of`` gives the keys of signatures, if they follow
+    from them, and saves comparing a pair under each key that it shares.
     """
+    close = lambda a, b: different_symbols(a, b, longs, symbol_bits) <= most_different
+    if filed.isEmpty():
+        return None
+    sets = sets_of(filed.select("node").distinct()).withColumn("n", F.size("shingles"))
+    sets = materialize(sets, "candidate_sets")
     links = labels = None
-    for step in ("smallest", "neighbour", "neighbour", "all"):
+    for step in ("smallest", "neighbour", "all"):
         placed = filed.withColumn("component", F.col("node"))
         if labels is not None:
             placed = filed.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-            placed = materialize(placed.join(mixed.select("key"), "key"), "unmerged_keys")
         if step == "all":
-            a, b = placed.alias("a"), placed.alias("b")
-            near = close(F.col("a.signature"), F.col("b.signature"))
-            pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & near)
-            pairs = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+            found = links_within_keys(placed, sets, percent, symbol_bits, most_different, keys_of)
         else:
             other = F.struct("component", "node", "signature")
             if step == "smallest":
@@ -107,14 +207,11 @@ def linked_nodes(
                 .groupBy(F.col("node").alias("a")).agg(F.min(F.struct("other.component", "other.node")).alias("low"))
                 .select("a", F.col("low.node").alias("b"))
             )
-        pairs = materialize(pairs, "candidates")
-        if pairs.isEmpty():
-            continue
-        nodes = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "candidate_nodes")
-        sets = materialize(sets_of(nodes), "candidate_sets")
-        side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
-        similar = jaccard_at_least(F.col("a_set"), F.col("b_set"), percent)
-        found = materialize(pairs.join(side("a"), "a").join(side("b"), "b").filter(similar).select("a", "b"), "links")
-        links = found if links is None else links.union(found)
-        labels = materialize(connected_components(links), "components")
+            side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
+            similar = jaccard_at_least(F.col("a_set"), F.col("b_set"), percent)
+            found = pairs.join(side("a"), "a").join(side("b"), "b").filter(similar).select("a", "b")
+        found = materialize(found, "links")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = materialize(connected_components(links), "components")
     return labels

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textvec.llm.links import different_symbols, linked_nodes, shared_keys
+from textvec.llm.links import linked_nodes, shared_keys
 from textvec.llm.shingles import MIX, mixed, shingle_hashes, smallest_hashes, word_hashes
 from textvec.session import materialize
 
@@ -111,8 +111,7 @@ def near_duplicates(
         return found.join(wanted.select("digest", "node"), "digest").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
     filed = shared_keys(nodes.select("node", F.explode("keys").alias("key"))).join(nodes.select("node", "signature"), "node")
-    close = lambda a, b: different_symbols(a, b, CHUNKS * WIDTH // 4, 16) <= MOST_DIFFERENT
-    labels = linked_nodes(materialize(filed, "shared_keys"), sets_of, percent, close)
+    labels = linked_nodes(materialize(filed, "shared_keys"), sets_of, percent, CHUNKS * WIDTH // 4, 16, MOST_DIFFERENT, chunk_keys)
     classes = nodes.select("digest", F.col("node").alias("component"))
     if labels is not None:
         classes = nodes.select("digest", "node").join(labels, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))

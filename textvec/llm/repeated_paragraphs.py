@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textvec.llm.links import different_symbols, linked_nodes, shared_keys
+from textvec.llm.links import linked_nodes, shared_keys
 from textvec.llm.shingles import MIX, hashed, mixed, shingle_hashes, smallest_hashes
 from textvec.session import materialize
 
@@ -150,8 +150,8 @@ def repeated_paragraphs(
         found = paragraph_rows(chosen, size, bands, "id", "text", full=True)
         return found.join(known, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
-    close = lambda a, b: different_symbols(a, b, SYMBOLS // 8, 8) <= SYMBOLS // 2
-    labels = linked_nodes(materialize(shared_bands(rows, bands), "shared_bands"), sets_of, percent, close)
+    filed = materialize(shared_bands(rows, bands), "shared_bands")
+    labels = linked_nodes(filed, sets_of, percent, SYMBOLS // 8, 8, SYMBOLS // 2)
     equal = rows.groupBy("node").agg(F.count(F.lit(1)).alias("places"))
     classes = equal.filter("places > 1").select("node", F.col("node").alias("component"))
     if labels is not None:
