@@ -107,8 +107,8 @@ def near_duplicates(
         wanted = materialize(nodes.join(known, "node", "left_semi").select("node", "digest", F.col("id").alias("_id")), "wanted")
         chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         chosen = chosen.join(wanted.select("_id").distinct(), F.col("id").eqNullSafe(F.col("_id")), "left_semi")
-        found = text_sets(chosen, size, "id", "text", full=True).select("digest", "shingles")
-        return found.join(wanted.select("digest", "node"), "digest").groupBy("node").agg(F.first("shingles").alias("shingles"))
+        found = text_sets(chosen, size, "id", "text", full=True).groupBy("digest").agg(F.first("shingles").alias("shingles"))
+        return found.join(wanted.select("digest", "node"), "digest").select("node", "shingles")
 
     filed = shared_keys(nodes.select("node", F.explode("keys").alias("key"))).join(nodes.select("node", "signature"), "node")
     labels = linked_nodes(materialize(filed, "shared_keys"), sets_of, percent, CHUNKS * WIDTH // 4, 16, MOST_DIFFERENT, chunk_keys)
