@@ -113,6 +113,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("encoder", T.StringType()),
         T.StructField("rows_version", T.StringType()),
         T.StructField("nlist", T.IntegerType()),
+        T.StructField("number", T.LongType()),
     ]
 )
 
@@ -130,7 +131,8 @@ class VectorCollection:
         """The collection's manifest (read once, then kept until this object
         writes a new one or ``refresh`` is asked for)."""
         if self._manifest is None or refresh:
-            row = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest").first()
+            stored = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest")
+            row = stored.orderBy(F.desc_nulls_last("number")).first()
             if row is None:
                 raise FileNotFoundError(f"no collection at {self.root}")
             self._manifest = row.asDict()
@@ -140,10 +142,15 @@ class VectorCollection:
         return CollectionSpec(**json.loads(self.manifest()["spec"]))
 
     def _write_manifest(self, spec: CollectionSpec, version: str, nlist: int | None) -> None:
-        row = (spec.name, json.dumps(asdict(spec)), spec.dim, spec.metric, spec.encoder, version, nlist)
-        self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/manifest"
-        )
+        """Add a manifest with the next number. The earlier ones stay, so a stop at any
+        moment leaves a readable collection."""
+        path = f"{self.root}/manifest"
+        number = 1
+        if path_exists(self.spark, path):
+            last = self.spark.read.schema(MANIFEST_SCHEMA).parquet(path).agg(F.max("number")).first()[0]
+            number = (last or 0) + 1
+        row = (spec.name, json.dumps(asdict(spec)), spec.dim, spec.metric, spec.encoder, version, nlist, number)
+        self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(path)
         self._manifest = dict(zip(MANIFEST_SCHEMA.fieldNames(), row))
 
     # -- rows ---------------------------------------------------------------
