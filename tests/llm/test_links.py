@@ -12,10 +12,10 @@ def test_every_component_that_a_link_joins_is_joined(spark, monkeypatch, weight)
     rng = np.random.default_rng(3)
     base = rng.choice(10_000, 60, replace=False)
     sets = {n: {int(x) for x in np.where(rng.random(60) < rng.choice([0.02, 0.12]), 10_000 + n * 100 + np.arange(60), base)} for n in range(40)}
-    rows = [(7, n, n, [0]) for n in sets]
-    placed = spark.createDataFrame(rows, "key long, node long, component long, signature array<long>")
+    filed = spark.createDataFrame([(7, n, [0]) for n in sets], "key long, node long, signature array<long>")
     full = spark.createDataFrame([(n, sorted(s), len(s)) for n, s in sets.items()], "node long, shingles array<long>, n int")
-    found = links.links_within_keys(placed, full, 80, 16, 0, None).collect()
+    nodes = full.selectExpr("node", "n", "node AS component")
+    found = links.links_within_keys(filed, nodes, full, 80, 16, 0, None).collect()
 
     def components(pairs):
         of = {n: n for n in sets}

@@ -2,10 +2,10 @@
 
 Items (nodes) that share a key are candidates. Each carries a packed MinHash
 signature, compared before anything else is fetched. Within a key, every node is
-first compared with the smallest and with its neighbours in signature order only;
-those links merge most of a large group. Then only nodes that share a key but no
-component are compared, in blocks of bounded size, so no link between different
-groups is lost and no list of pairs is ever written.
+first compared with the first and the previous one in signature order only; those
+links merge most of a large group. Then only nodes that share a key but no component
+are compared, in blocks of bounded size, so no link between different groups is lost
+and no list of pairs is ever written.
 """
 
 from __future__ import annotations
@@ -147,20 +147,25 @@ def links_in_block(table, percent: int, symbol_bits: int, most_different: int):
     return pa.table({"a": a, "b": b})
 
 
-def links_within_keys(placed: DataFrame, sets: DataFrame, percent: int, symbol_bits: int, most_different: int, keys_of) -> DataFrame:
-    """Links (a, b) between the components of ``placed`` (key, node, component, signature).
+def links_within_keys(
+    filed: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int, symbol_bits: int, most_different: int, keys_of,
+) -> DataFrame:
+    """Links (a, b) between different components of nodes that share a key.
 
-    The nodes of a key are compared in one block, or, if they are too many, in a grid
-    of blocks. Signatures are compared first, so only sets that are needed are fetched,
-    and only links leave a block.
+    ``filed`` has (key, node, signature), ``nodes`` has (node, n, component). The
+    nodes of a key are compared in one block, or, if they are too many, in a grid of
+    blocks. Keys within one component are left out before signatures are read, and
+    signatures are compared before sets are, so only what is needed is moved, and
+    only links leave a block.
     """
-    sized = placed.join(sets.select("node", "n"), "node")
-    parts = sized.groupBy("key").agg(
+    parts = filed.select("key", "node").join(nodes, "node").groupBy("key").agg(
         F.ceil(F.sum(F.col("n") + ROW_WEIGHT) / BLOCK_WEIGHT).cast("int").alias("parts"),
         F.min("component").alias("low"), F.max("component").alias("high"),
     ).filter("low < high")
+    parts = materialize(parts.select("key", "parts"), "keys_of_several_components")
     blocks = (
-        placed.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+        filed.join(parts, "key").join(nodes.select("node", "component"), "node")
+        .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("key", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"),
                 "part", "node", "component", "signature")
@@ -171,6 +176,21 @@ def links_within_keys(placed: DataFrame, sets: DataFrame, percent: int, symbol_b
     return near.join(sets, "node").groupBy("key", "first", "second").applyInArrow(compare, "a long, b long")
 
 
+def links_in_order(filed: DataFrame, sets: DataFrame, percent: int, close: Callable[[Column, Column], Column]) -> DataFrame:
+    """Links (a, b) of nodes with the first and the previous one of a key in signature order."""
+    order, other = Window.partitionBy("key").orderBy("signature", "node"), F.struct("node", "signature")
+    near = lambda name: F.when(
+        (F.col("node") != F.col(f"{name}.node")) & close(F.col("signature"), F.col(f"{name}.signature")), F.col(f"{name}.node")
+    )
+    pairs = (
+        filed.withColumn("first", F.first(other).over(order)).withColumn("previous", F.lag(other).over(order))
+        .groupBy(F.col("node").alias("a")).agg(F.min(near("first")).alias("first"), F.min(near("previous")).alias("previous"))
+        .select("a", F.explode(F.array_distinct(F.array_compact(F.array("first", "previous")))).alias("b"))
+    )
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(jaccard_at_least(F.col("a_set"), F.col("b_set"), percent)).select("a", "b")
+
+
 def linked_nodes(
     filed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, longs: int, symbol_bits: int,
     most_different: int, keys_of: Callable[[np.ndarray], np.ndarray] | None = None,
@@ -189,29 +209,12 @@ def linked_nodes(
         return None
     sets = sets_of(filed.select("node").distinct()).withColumn("n", F.size("shingles"))
     sets = materialize(sets, "candidate_sets")
-    links = labels = None
-    for step in ("smallest", "neighbour", "all"):
-        placed = filed.withColumn("component", F.col("node"))
-        if labels is not None:
-            placed = filed.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        if step == "all":
-            found = links_within_keys(placed, sets, percent, symbol_bits, most_different, keys_of)
-        else:
-            other = F.struct("component", "node", "signature")
-            if step == "smallest":
-                paired = placed.join(placed.groupBy("key").agg(F.min(other).alias("other")), "key")
-            else:
-                paired = placed.withColumn("other", F.lag(other).over(Window.partitionBy("key").orderBy("signature", "node")))
-            pairs = (
-                paired.filter(F.col("component") != F.col("other.component")).filter(close(F.col("signature"), F.col("other.signature")))
-                .groupBy(F.col("node").alias("a")).agg(F.min(F.struct("other.component", "other.node")).alias("low"))
-                .select("a", F.col("low.node").alias("b"))
-            )
-            side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
-            similar = jaccard_at_least(F.col("a_set"), F.col("b_set"), percent)
-            found = pairs.join(side("a"), "a").join(side("b"), "b").filter(similar).select("a", "b")
-        found = materialize(found, "links")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            labels = materialize(connected_components(links), "components")
-    return labels
+    links = materialize(links_in_order(filed, sets, percent, close), "links")
+    nodes, labels = sets.select("node", "n"), None
+    if not links.isEmpty():
+        labels = materialize(connected_components(links), "components")
+        nodes = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    else:
+        nodes = nodes.withColumn("component", F.col("node"))
+    more = materialize(links_within_keys(filed, nodes, sets, percent, symbol_bits, most_different, keys_of), "links")
+    return labels if more.isEmpty() else materialize(connected_components(links.union(more)), "components")
