@@ -26,6 +26,8 @@ from textvec.session import materialize
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 START = ("", 0)
+#: Up to this many characters, merging a word outright is faster than tracing its path; both give the same pieces.
+SHORT = 64
 
 
 class Pieces:
@@ -49,16 +51,16 @@ class Pieces:
 
     def merged(self, text: str) -> list[str]:
         """BPE by its definition, for short texts: merge the best pair, leftmost first."""
-        parts, scores = list(text), self.scores
-        while len(parts) > 1:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = scores.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if at < 0:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        parts, score, none = list(text), self.scores.get, float("-inf")
+        pairs = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) > none:
+            i = pairs.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = score(parts[i] + parts[i + 1], none)
+            if i:
+                pairs[i - 1] = score(parts[i - 1] + parts[i], none)
         return parts
 
     def fits(self, left: str, right: str) -> bool:
@@ -116,7 +118,8 @@ class Pieces:
             if numbers is None:
                 if len(traced) > 500_000:
                     traced.clear()
-                numbers = traced[unit] = tuple(self.numbers(self.path(unit)))
+                pieces = self.merged(unit) if len(unit) <= SHORT else self.path(unit)
+                numbers = traced[unit] = tuple(self.numbers(pieces))
             out += numbers
         return out
 
