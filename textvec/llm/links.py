@@ -85,25 +85,28 @@ class Block:
     those of one part of a key's nodes, or of two parts with each other."""
 
     def __init__(self, table, symbol_bits: int, most_different: int):
-        column = lambda name: table.column(name).combine_chunks()
+        component = table.column("component").to_numpy()
+        labels, counts = np.unique(component, return_counts=True)
+        small = component != labels[counts.argmax()]
+        self.first_small = len(small) - int(small.sum())
+        self.table = table.take(np.argsort(small, kind="stable"))  # the largest component first
+        column = lambda name: self.table.column(name).combine_chunks()
         self.column, self.most_different = column, most_different
         self.node, self.part = column("node").to_numpy(), column("part").to_numpy()
         self.label = column("component").to_numpy().copy()
         self.symbols = column("signature").flatten().to_numpy().view(f"uint{symbol_bits}").reshape(len(self.node), -1)
-        self.across = bool(len(self.node)) and table.column("first")[0] != table.column("second")[0]
+        self.across = table.column("first")[0] != table.column("second")[0]
 
     def close(self):
-        """(i, others): every row outside the largest component with the close rows of other components."""
-        labels, counts = np.unique(self.label, return_counts=True)
-        small = self.label != labels[counts.argmax()]
-        for i in np.flatnonzero(small):
-            rest = ~small
-            rest[i + 1 :] = True
-            rest &= self.label != self.label[i]
+        """(i, others): every row outside the largest component with the close rows of
+        other components before it."""
+        by_place = np.ascontiguousarray(self.symbols.T)
+        for i in range(self.first_small, len(self.node)):
+            different = (by_place[:, :i] != by_place[:, i : i + 1]).sum(axis=0, dtype=np.uint8)
+            near = (different <= self.most_different) & (self.label[:i] != self.label[i])
             if self.across:
-                rest &= self.part != self.part[i]
-            others = np.flatnonzero(rest)
-            others = others[(self.symbols[others] != self.symbols[i]).sum(axis=1) <= self.most_different]
+                near &= self.part[:i] != self.part[i]
+            others = np.flatnonzero(near)
             if len(others):
                 yield i, others
 
@@ -121,7 +124,7 @@ def rows_with_partner(table, symbol_bits: int, most_different: int, keys_of):
             others = others[keys[i][first] == here]
         found[others] = True
         found[i] |= len(others) > 0
-    return table.filter(found)
+    return block.table.filter(found)
 
 
 def links_in_block(table, percent: int, symbol_bits: int, most_different: int):

@@ -72,7 +72,7 @@ def text_sets(docs: DataFrame, size: int, id_col: str, text_col: str, full: bool
             for row, value in enumerate(batch.column(1)):
                 sets.append(np.unique(shingle_hashes(word_hashes(value.as_py()), size)))
                 total += len(sets[-1])
-                if total > 300_000:
+                if total > (300_000 if full else 40_000):  # hashing stays in the processor's cache
                     yield rows(batch.column(0).slice(first, len(sets)), sets)
                     sets, first, total = [], row + 1, 0
             if sets:

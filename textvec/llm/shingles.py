@@ -40,11 +40,16 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 def smallest_hashes(shingles: np.ndarray, starts: np.ndarray, hashes: int) -> np.ndarray:
     """MinHash: for each text, beginning at ``starts`` in ``shingles``, the smallest
-    value under each of ``hashes`` hash functions. No text may be empty."""
+    value under each of ``hashes`` hash functions, mixed again, since the first bits of
+    a smallest value are mostly 0. No text may be empty."""
     draw = np.random.default_rng(7).integers(1, 2**63, (hashes, 2), dtype=np.uint64)
     out = np.empty((len(starts), hashes), dtype=np.uint64)
+    value, shifted = np.empty_like(shingles), np.empty_like(shingles)
     for i, (a, b) in enumerate(draw):
-        value = shingles * (a * np.uint64(2) + np.uint64(1)) + b
-        value ^= value >> np.uint64(31)
-        out[:, i] = np.minimum.reduceat(value * MIX, starts)
-    return out
+        np.multiply(shingles, a * np.uint64(2) + np.uint64(1), out=value)
+        value += b
+        np.right_shift(value, np.uint64(31), out=shifted)
+        value ^= shifted
+        value *= MIX
+        out[:, i] = np.minimum.reduceat(value, starts)
+    return mixed(out)
