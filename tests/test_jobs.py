@@ -37,7 +37,21 @@ def test_publish_rerun_changes_nothing(spark, sf001, scratch):
     batch = read_table(spark, sf001, "article_vectors")
     coll = VectorCollection.create(spark, f"{scratch}/coll", stored_spec(), store)
     first = sorted(map(repr, publish_collection_job(spark, batch, coll, f"{scratch}/rej").collect()))
+    before = coll.manifest(refresh=True), sorted(coll.rows().inputFiles())
     second = sorted(map(repr, publish_collection_job(spark, batch, coll, f"{scratch}/rej").collect()))
+    assert (coll.manifest(refresh=True), sorted(coll.rows().inputFiles())) == before
     assert first == second
     assert len(first) == len({r["id"] for r in coll.rows().collect()})
     assert coll.manifest()["nlist"] is not None
+
+
+def test_publishing_only_refused_rows_into_an_empty_collection(spark, scratch):
+    from textvec.operators.collection import VectorCollection
+    from textvec.plans.publish import publish_collection_job, stored_spec
+
+    coll = VectorCollection.create(spark, f"{scratch}/empty_collection", stored_spec())
+    batch = spark.createDataFrame(
+        [(None, "t", "c", [0.5])], "id string, title string, content_clean string, embedding array<double>"
+    )
+    assert publish_collection_job(spark, batch, coll, f"{scratch}/all_refused").count() == 0
+    assert spark.read.parquet(f"{scratch}/all_refused").first()["reason"] == "null_id"

@@ -74,9 +74,9 @@ def conform_collection(df: DataFrame, spec: CollectionSpec, content_col: str = "
     emb = F.col("embedding").cast(T.ArrayType(T.FloatType()))
     staged = df.select(F.col("id"), *text_cols, emb.alias("embedding"), *keep)
     if check_duplicates:
-        # Count copies of each id with a grouped count joined back, which
-        # pre-aggregates a hot id before the shuffle.
-        copies = staged.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_copies"))
+        # Repeated ids are counted from the id column alone, pre-aggregated
+        # before the shuffle; only they are joined back.
+        copies = df.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
         with_copies = staged.join(copies, "id", "left")
     else:
         with_copies = staged.withColumn("_copies", F.lit(1))
@@ -212,6 +212,8 @@ class VectorCollection:
         staging = f"{self.root}/staging/{uuid.uuid4().hex}"
         new.write.parquet(staging)
         new = self.spark.read.parquet(staging)
+        if new.isEmpty():
+            return new
         centroids = self.centroids()
         if centroids is not None:
             new = assign_lists(new, centroids)
@@ -225,11 +227,14 @@ class VectorCollection:
         self._write_rows(accepted.select(*spec.fields), version, "overwrite", spec)
         self._write_manifest(spec, version, None)
 
-    def build_index(self, nlist: int | None = None, seed: int = 42) -> DataFrame:
+    def build_index(self, nlist: int | None = None, seed: int = 42) -> DataFrame | None:
         """Train inverted lists on the stored rows and rewrite them grouped by
-        list; returns the centroids. A rebuild may renumber lists."""
+        list; returns the centroids. A rebuild may renumber lists. An empty
+        collection has nothing to train on: it stays without an index."""
         spec = self.spec()
         rows = self.rows().select(*spec.fields)
+        if rows.isEmpty():
+            return None
         centroids, assigned = build_ivf_index(rows, nlist=nlist, seed=seed)
         version = uuid.uuid4().hex
         centroids.write.mode("overwrite").parquet(f"{self.root}/centroids/v={version}")

@@ -16,13 +16,13 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textvec.functions.vectors import l2_distance
 from textvec.operators.knn import approx_sq_dist, block_search, nearest_in_block, stack
+from textvec.session import materialize
 
 MAX_CENTROIDS = 4096
 DEFAULT_NPROBE = 8
@@ -174,29 +174,30 @@ def build_ivf_index(
     with one list every row is in list 0 and no clustering runs. After
     k-means, the centroids are set to the mean of the rows assigned to them by
     the exact nearest-centroid rule, and rows are assigned again, so each row
-    sits in the list of its nearest stored centroid.
+    sits in the list of its nearest stored centroid. Without rows there are no
+    centroids.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer
 
     spark = df.sparkSession
+    if df.isEmpty():
+        return _centroid_frame(spark, [], []), df.withColumn("list_id", F.lit(0))
     if nlist is None:
         nlist = default_nlist(df.count(), max_lists)
-    nlist = max(1, min(int(nlist), MAX_CENTROIDS))
+    if not 1 <= nlist <= MAX_CENTROIDS:
+        raise ValueError(f"an index has 1 to {MAX_CENTROIDS} lists, not {nlist}")
     vecs = df.select(F.col(vec_col).cast("array<double>").alias("v"))
     if nlist == 1:
         mean = vecs.select(Summarizer.mean(array_to_vector("v")).alias("m")).first()["m"]
         centroids = _centroid_frame(spark, [0], [mean.toArray()])
         return centroids, df.withColumn("list_id", F.lit(0))
 
-    # k-means passes over the vectors once per iteration: keep them in
-    # executor memory (spilling to disk) for the length of the training.
-    feats = vecs.select(array_to_vector("v").alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = KMeans(k=nlist, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(feats)
-    finally:
-        feats.unpersist()
+    # k-means passes over the vectors once per iteration; it keeps them in
+    # memory itself and reads lost parts again from the written table.
+    feats = materialize(vecs.select(array_to_vector("v").alias("features")), "training_vectors")
+    model = KMeans(k=nlist, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(feats)
     centers = [np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]
     ids = list(range(len(centers)))
     first = _centroid_frame(spark, ids, centers)

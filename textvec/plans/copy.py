@@ -8,7 +8,6 @@ file -> keep label '0' with score above 0.95 -> quarantine unknown platforms
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from textvec.functions.text import decode_source, is_known_source, render_platfo
 from textvec.operators.inference import classify_text, embed_text
 from textvec.operators.models import HashingEncoder, LexiconClassifier
 from textvec.operators.rows import confident, filter_confident, reject_share_check, with_reason
-from textvec.session import run_dir
+from textvec.session import materialize, run_dir
 from textvec.sources.catalog import overwrite_table
 from textvec.sources.parts import part_file_counts, part_file_rows, read_parquet_parts, write_parquet_parts
 from textvec.sources.tables import COPY_MODEL_COLUMNS, COPY_POSTS, read_table
@@ -171,20 +170,17 @@ def embed_copy_job(
         F.count_if(F.col("reason").isNull()).alias("n_embedded"),
         F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
     )
-    staged = observed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        staged.where(F.col("reason").isNotNull()).drop("embedding").write.mode("overwrite").parquet(rejects_path)
-        counts = obs.get
-        per_partition = (
-            staged.where(F.col("reason").isNull())
-            .groupBy(F.spark_partition_id().alias("partition"))
-            .agg(F.count(F.lit(1)).alias("n_embedded"))
-            .collect()
-        )
-        reject_share_check(counts["n_rejected"], counts["n_candidates"], max_reject_ratio)
-        overwrite_table(staged.where(F.col("reason").isNull()).drop("reason"), target, path)
-    finally:
-        staged.unpersist()
+    staged = materialize(observed, "embedded_copy")
+    counts = obs.get
+    staged.where(F.col("reason").isNotNull()).drop("embedding").write.mode("overwrite").parquet(rejects_path)
+    reject_share_check(counts["n_rejected"], counts["n_candidates"], max_reject_ratio)
+    overwrite_table(staged.where(F.col("reason").isNull()).drop("reason"), target, path)
+    per_partition = (
+        staged.where(F.col("reason").isNull())
+        .groupBy(F.spark_partition_id().alias("partition"))
+        .agg(F.count(F.lit(1)).alias("n_embedded"))
+        .collect()
+    )
     return {**counts, "per_partition": {r["partition"]: r["n_embedded"] for r in per_partition}}
 
 

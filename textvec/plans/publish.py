@@ -72,17 +72,19 @@ def publish_collection_job(
     rejects_path: str,
     build_index: bool = True,
 ) -> DataFrame:
-    """Cut, validate, append to the collection and refresh its index.
+    """Cut, validate and append to the collection; index it if it has no index.
 
     Refused rows are written with their reason to ``rejects_path``; accepted
-    rows whose id is already stored are skipped, so a rerun changes nothing.
+    rows whose id is already stored are skipped, so a rerun changes nothing. New
+    rows join the lists of the stored centroids; train anew with
+    ``VectorCollection.build_index`` when the data have drifted.
     Returns the collection's rows after the job.
     """
     staged = conform_collection(batch, collection.spec())
     accepted, refused = split_rejects(staged)
     refused.write.mode("overwrite").parquet(rejects_path)
     collection.append(accepted)
-    if build_index:
+    if build_index and collection.centroids() is None:
         collection.build_index()
     return collection.rows().select(*COLLECTION_FIELDS)
 
@@ -111,10 +113,12 @@ def reloaded_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overwritten_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored collection's rows with the accepted batch rows."""
+    """Replace the stored collection's rows with the accepted batch rows; the
+    refused ones are written with their reason next to the collection."""
     coll = _stored_collection(spark, data_dir, "overwrite_collection")
     batch = read_table(spark, data_dir, "article_vectors")
-    accepted, _ = split_rejects(conform_collection(batch, coll.spec()))
+    accepted, refused = split_rejects(conform_collection(batch, coll.spec()))
+    refused.write.parquet(coll.root.rsplit("/", 1)[0] + "/rejects")
     coll.overwrite(accepted)
     return coll.rows().select(*COLLECTION_FIELDS)
 

@@ -256,7 +256,8 @@ def semantic_search_job(spark: SparkSession, data_dir: str, encoder=None) -> Dat
     base = run_dir(spark, "semantic_search")
     root = f"{base}/collection"
     coll = VectorCollection.create(spark, root, spec)
-    embedded = embed_articles(read_table(spark, data_dir, "articles"), encoder).where(F.col("reason").isNull())
+    embedded = materialize(embed_articles(read_table(spark, data_dir, "articles"), encoder), "embedded_articles")
+    embedded = embedded.where(F.col("reason").isNull())
     accepted, _ = split_rejects(conform_collection(embedded, spec))
     coll.append(accepted)
     return semantic_search(coll, _log(spark, data_dir), encoder, rejects_path=f"{base}/rejects")
