@@ -61,6 +61,22 @@ def test_repeated_passages_are_found_inside_other_text(docs, none):
     assert repeated_paragraphs.repeated_paragraphs(none).count() == 0
 
 
+def repeated_texts(spark, texts):
+    """(id, text, kept) of what repeats among ``texts``, numbered from 0."""
+    rows = repeated_paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return {(r.doc_id, texts[r.doc_id][r.start : r.end].strip(), r.kept) for r in rows}
+
+
+def test_passages_inside_sentences_are_found_whole(spark):
+    passage = " ".join(f"copied{i}" for i in range(25))
+    around = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    texts = [f"{around('a')} {passage} {around('b')}", f"{around('c')}\n{passage} {around('d')}", " ".join(["again"] * 60)]
+    assert repeated_texts(spark, texts) == {
+        (0, passage, True), (1, passage, False), (2, " ".join(["again"] * 25), True), (2, " ".join(["again"] * 25), False),
+    }
+    assert not repeated_texts(spark, [t.replace("copied24 ", f"other{i} ") for i, t in enumerate(texts[:2])])
+
+
 def test_repetition_statistics(docs, texts, none):
     got = repetition.repetition_rules(docs).collect()
     have = sorted((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in got)

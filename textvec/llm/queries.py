@@ -31,7 +31,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every paragraph that repeats in a passage of 25 words or more, with its group."""
+    """Every paragraph and word for word stretch that repeats in a passage of 25 words or more, with its group."""
     return repeated_paragraphs.repeated_paragraphs(table(spark, data_dir, "documents"))
 
 

@@ -1,4 +1,7 @@
-"""Substring deduplication: paragraphs that repeat, also with small edits, across documents.
+"""Substring deduplication: passages that repeat, also with small edits, across documents.
+
+Word for word repeats are found wherever they stand (``textvec.llm.verbatim``). Those
+with small edits are found by paragraphs:
 
 Texts are cut into short paragraphs at places their own words choose: at line
 ends, and at sentence ends where the sentence is long or its last word's hash is odd. A
@@ -20,6 +23,7 @@ from pyspark.sql import types as T
 
 from textvec.llm.links import linked_nodes, shared_keys
 from textvec.llm.shingles import MIX, hashed, mixed, shingle_hashes, smallest_hashes
+from textvec.llm.verbatim import verbatim_repeats
 from textvec.session import materialize
 
 SENTENCE_END = re.compile(r"[.!?。！？]+\s+|\n\s*")
@@ -128,9 +132,9 @@ def repeated_paragraphs(
     docs: DataFrame, size: int = 5, percent: int = 80, passage: int = 25, recall: float = 0.98,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """One row per paragraph that stands in several places: id, ``start`` and ``end``
-    (characters), ``words``, ``component_id``, ``keep_id`` (the id where its first
-    occurrence stays) and ``kept``.
+    """One row per paragraph or word for word stretch that stands in several places: id,
+    ``start`` and ``end`` (characters), ``words``, ``component_id``, ``keep_id`` (the id
+    where its first occurrence stays) and ``kept``. Stretches overlap the paragraphs in them.
 
     Paragraphs count only where neighbouring repeated ones make a passage of at
     least ``passage`` words, so single common sentences stay. Null and empty texts
@@ -170,7 +174,8 @@ def repeated_paragraphs(
     firsts = passages.groupBy("component").agg(
         F.min(F.struct("id", "start", "row")).alias("first"), F.count(F.lit(1)).alias("places")
     ).filter("places > 1")
-    return passages.join(firsts, "component").select(
+    similar = passages.join(firsts, "component").select(
         F.col("id").alias(id_col), "start", "end", "words", F.col("component").alias("component_id"),
         F.col("first.id").alias("keep_id"), (F.col("row") == F.col("first.row")).alias("kept"),
     )
+    return similar.union(verbatim_repeats(docs, passage, id_col, text_col))

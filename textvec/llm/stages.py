@@ -87,7 +87,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                     text, at, left = texts[row], 0, []
                     for span in cells:
                         left.append(text[at : span["start"]])
-                        at = span["end"]
+                        at = max(at, span["end"])  # spans can overlap
                     texts[row] = "".join([*left, text[at:]])
                     keep[row] = bool(texts[row].strip())
                     if lengths:
