@@ -77,6 +77,22 @@ def test_passages_inside_sentences_are_found_whole(spark):
     assert not repeated_texts(spark, [t.replace("copied24 ", f"other{i} ") for i, t in enumerate(texts[:2])])
 
 
+def test_passages_of_short_lines_and_without_spaces_are_found(spark):
+    menu = "\n".join(f"Dish{i} {i}.50" for i in range(20))
+    signs = "".join(chr(0x4E00 + 37 * i) for i in range(40))
+    texts = [f"Lunch\n{menu}\nBread", f"Evening card\n{menu}\nWine", f"甲乙{signs}丙", f"丁{signs}戊己"]
+    assert {(0, menu, True), (1, menu, False), (2, signs, True), (3, signs, False)} <= repeated_texts(spark, texts)
+
+
+def test_short_lines_make_paragraphs_long_enough_to_compare():
+    long = "This line has more than five words.\n"
+    text = long + "".join(f"Street {i}\n" for i in range(30)) + long
+    ends, sizes, words = repeated_paragraphs.paragraphs(text)
+    assert ends[-1] == len(text) and sizes.sum() == len(words) == 74
+    assert sizes[0] == 7 and (sizes[1:-3] >= 5).all() and sizes.max() < 25
+    assert len(repeated_paragraphs.paragraphs("一二三四五六。七八九十")[2]) == 11
+
+
 def test_repetition_statistics(docs, texts, none):
     got = repetition.repetition_rules(docs).collect()
     have = sorted((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in got)

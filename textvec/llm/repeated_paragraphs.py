@@ -4,7 +4,8 @@ Word for word repeats are found wherever they stand (``textvec.llm.verbatim``).
 with small edits are found by paragraphs:
 
 Texts are cut into short paragraphs at places their own words choose: at line
-ends, and at sentence ends where the sentence is long or its last word's hash is odd. A
+ends, and at sentence ends where the sentence is long or its last word's hash is odd.
+Neighbouring short lines, as of a menu, an address or code, make one paragraph. A
 passage copied into the middle of other text so gives the same paragraphs again.
 Equal paragraphs are one node. Nodes that share a MinHash band are candidates,
 confirmed by exact Jaccard similarity, and removals are clustered by connected
@@ -22,12 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textvec.llm.links import linked_nodes, shared_keys
-from textvec.llm.shingles import MIX, hashed, mixed, shingle_hashes, smallest_hashes
+from textvec.llm.shingles import MIX, UNSPACED, hashed, mixed, shingle_hashes, smallest_hashes
 from textvec.llm.verbatim import verbatim_repeats
 from textvec.session import materialize
 
-SENTENCE_END = re.compile(r"[.!?。！？]+\s+|\n\s*")
+SENTENCE_END = re.compile(r"[.!?]+\s+|[。！？]+\s*|\n\s*")
+SINGLE = re.compile("[" + "".join(f"{chr(low)}-{chr(high)}" for low, high in UNSPACED) + "]")
 LONG_SENTENCE = 10
+SHORT_LINE, LONG_GROUP = 5, 20
 ROWS_IN_BAND = 2
 SYMBOLS = 16
 
@@ -37,23 +40,41 @@ def bands_for(similarity: float, recall: float) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity**ROWS_IN_BAND)))
 
 
+def joined_lines(sizes: list[int], odd: list[bool]) -> list[int]:
+    """The last of each group of neighbouring short lines, and every other line. A group
+    ends with a line whose last word's hash is odd, so that copies are grouped alike."""
+    ends, words = [], 0
+    for i, n in enumerate(sizes):
+        words += n
+        closed = words >= SHORT_LINE and (odd[i] or words >= LONG_GROUP)
+        if n >= SHORT_LINE or closed or i + 1 == len(sizes) or sizes[i + 1] >= SHORT_LINE:
+            ends.append(i)
+            words = 0
+    return ends
+
+
 def paragraphs(text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
     """(ends, sizes, word hashes): where each paragraph ends in ``text`` and how many
     words it has. Together the paragraphs are the text."""
     ends, lines, sizes, words, at = [], [], [], [], 0
+    unspaced = not text.isascii() and SINGLE.search(text)
+    split = lambda part: (SINGLE.sub(r" \g<0> ", part) if unspaced else part).encode("utf-8", "surrogatepass").lower().split()
     for match in SENTENCE_END.finditer(text):
-        sentence = text[at : match.end()].encode("utf-8", "surrogatepass").lower().split()
+        sentence = split(text[at : match.end()])
         at = match.end()
         ends.append(at)
         lines.append("\n" in match.group())
         sizes.append(len(sentence))
         words += sentence
-    rest = text[at:].encode("utf-8", "surrogatepass").lower().split()
+    rest = split(text[at:])
     ends, lines, sizes = [*ends, len(text)], [*lines, True], np.array([*sizes, len(rest)])
     hashes = hashed(words + rest)
     last = np.cumsum(sizes)
     odd = (hashes[np.maximum(last - 1, 0)] & np.uint64(1)).astype(bool) if len(hashes) else np.zeros(len(sizes), bool)
     cut = np.flatnonzero(np.array(lines) | (sizes >= LONG_SENTENCE) | (odd & (sizes > 0)))
+    each = np.diff(np.r_[0, last[cut]])
+    if (each < SHORT_LINE).any():
+        cut = cut[joined_lines(each.tolist(), odd[cut].tolist())]
     return [ends[i] for i in cut], np.diff(np.r_[0, last[cut]]), hashes
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 import numpy as np
 MIX = np.uint64(0x9E3779B97F4A7C15)
 STEP = np.uint64(0xD6E8FEB86659FD93)
+#: Code points of scripts written without spaces (Thai to Burmese, Khmer, Chinese, Japanese), where each character counts as a word.
+UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x9FFF), (0xF900, 0xFAFF), (0xFF01, 0xFF9F), (0x20000, 0x3FFFF))
 
 
 def hashed(words: list[bytes]) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textvec.llm.shingles import MIX, mixed
+from textvec.llm.shingles import MIX, UNSPACED, mixed
 from textvec.session import materialize
 
 #: Bits of the filter of repeated anchors. A fuller filter lets more windows through, which are then counted in vain.
@@ -24,11 +24,16 @@ CHARS_AT_ONCE = 500_000
 
 
 def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """(starts, hashes) of the words between ASCII white space, A to Z lower-cased."""
+    """(starts, hashes) of the words between ASCII white space, A to Z lower-cased.
+    Where a script has no spaces, each character is a word."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
     gap = (codes == 32) | ((codes >= 9) & (codes <= 13))
-    first = ~gap
-    first[1:] &= gap[:-1]
+    first, parted = ~gap, gap.copy()
+    if codes.size and codes.max() >= UNSPACED[0][0]:
+        single = np.any([(codes >= low) & (codes <= high) for low, high in UNSPACED], axis=0)
+        parted |= single
+        parted[:-1] |= single[1:]
+    first[1:] &= parted[:-1]
     starts = np.flatnonzero(first)
     if not len(starts):
         return starts, starts.astype(np.uint64)
