@@ -42,6 +42,13 @@ def test_dedupe_rules(spark):
     assert [r["fingerprint"] for r in dropped if r["id"] == "5"] == [None]
 
 
+def test_repeats_of_one_row_stay_ordinary_rows(spark):
+    df = spark.createDataFrame([("7", "dup", "c", "copy", "A")] * 50, ARTICLE_SCHEMA)
+    dropped = dedupe_dropped(df)
+    assert [tuple(r)[:2] for r in dropped.collect()] == [("7", "7")] * 49
+    assert "array_repeat" not in dropped._jdf.queryExecution().toString()
+
+
 def test_dedupe_survives_a_hot_content(spark):
     # One content shared by most rows must still give exactly one survivor.
     rows = [(str(i), "t", "c", "hot" if i % 4 else f"c{i}", "A") for i in range(1, 400)]

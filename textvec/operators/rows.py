@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textvec.functions._col import as_col
+from textvec.session import materialize
 
 
 def project_columns(df: DataFrame, columns: Sequence[str] | dict[str, str]) -> DataFrame:
@@ -102,28 +103,13 @@ def dedupe_dropped(df: DataFrame, text: str = "content_clean", order_by: str = "
     """Rows ``dedupe_exact`` drops, each with ``survivor_id`` and the group's
     ``fingerprint`` (MD5 of ``text``, NULL for the NULL group). Repeats of the
     surviving row itself are reported too, so that reported rows plus
-    survivors always equal the input."""
-    row = "__row"
+    survivors always equal the input. The rows are written once with a number
+    each, which tells such repeats from the survivor."""
     best = "__best"
     key = "__key"
-    rows = df.select(F.col(text).alias(key), _ordered_row(df, order_by).alias(row))
-    best_rows = rows.groupBy(F.col(key).alias("__bkey")).agg(F.min(row).alias(best))
-    joined = rows.join(best_rows, F.col(key).eqNullSafe(F.col("__bkey"))).select(key, row, best)
-    is_best = F.col(row).eqNullSafe(F.col(best))
-    others = joined.where(~is_best).select(
-        F.col(f"{row}.{order_by}").alias(order_by),
-        F.col(f"{best}.{order_by}").alias("survivor_id"),
-        F.md5(F.col(key)).alias("fingerprint"),
-    )
-    repeats = (
-        joined.where(is_best)
-        .groupBy(key, F.col(f"{best}.{order_by}").alias("survivor_id"))
-        .count()
-        .where(F.col("count") > 1)
-        .select(
-            F.explode(F.array_repeat(F.col("survivor_id"), (F.col("count") - 1).cast("int"))).alias(order_by),
-            F.col("survivor_id"),
-            F.md5(F.col(key)).alias("fingerprint"),
-        )
-    )
-    return others.unionByName(repeats)
+    number = "__number"
+    rows = materialize(df.withColumn(number, F.monotonically_increasing_id()), "numbered_rows")
+    best_rows = rows.groupBy(F.col(text).alias(key)).agg(F.min(_ordered_row(rows, order_by)).alias(best))
+    best_rows = best_rows.select(key, F.col(f"{best}.{order_by}").alias("survivor_id"), F.col(f"{best}.{number}").alias(best))
+    joined = rows.select(order_by, text, number).join(best_rows, F.col(text).eqNullSafe(F.col(key)))
+    return joined.where(F.col(number) != F.col(best)).select(order_by, "survivor_id", F.md5(F.col(key)).alias("fingerprint"))
