@@ -185,8 +185,9 @@ def verbatim_repeats(docs: DataFrame, passage: int = 25, id_col: str = "doc_id",
     a text repeats parts of several others.
     """
     spans = materialize(window_spans(docs, passage, id_col, text_col), "window_spans")
-    spans = materialize(with_source(spans, "whole"), "spans")
     # Of equal spans one is enough to find where else its windows stand.
+    spans = with_source(spans, "whole").withColumn("windows", F.when(F.col("source").isNull(), F.col("windows"))).drop("whole")
+    spans = materialize(spans, "spans")
     windows = spans.filter("source is null").select("id", "text", F.explode("windows").alias("w")).select("id", "text", "w.*")
     windows = with_source(windows.withColumn("last", F.col("at") + passage), "window")
     names = ["id", "text", "at", "last", "start", "end", "source"]
