@@ -117,6 +117,10 @@ def test_repeat_lengths_by_brute_force():
         assert repetition.repeat_lengths(texts, words).tolist() == want
 
 
+def test_every_combination_that_fills_a_window_is_tried():
+    assert len(packing.filling_combinations(np.ones(1025, int))) == round(1027**2 / 12)
+
+
 def test_packing_holds_every_token_once(docs, texts, none):
     from tokenizers import Tokenizer
 

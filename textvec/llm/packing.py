@@ -73,20 +73,16 @@ def token_pieces(docs: DataFrame, ranks_path: str, window: int, id_col: str, tex
     return docs.select(id_col, text_col).mapInArrow(cut, schema)
 
 
-def filling_combinations(counts: np.ndarray, most: int = 6000) -> np.ndarray:
-    """Rows of three present lengths (0: none) that fill the window exactly: all
-    pairs, and an even choice of triples where there are more than ``most``."""
+def filling_combinations(counts: np.ndarray) -> np.ndarray:
+    """Rows of three present lengths (0: none) that fill the window exactly, all of
+    them: about a twelfth of the window's square at most."""
     window = len(counts) - 1
     have = counts > 0
     have[0] = True
     a, b = np.nonzero(np.triu(have[:window, None] & have[None, :window]))
     c = window - a - b
     fits = (c >= b) & have[np.maximum(c, 0)]
-    a, b, c = a[fits], b[fits], c[fits]
-    pairs = a == 0
-    step = max(1, int(np.ceil((~pairs).sum() / most)))
-    chosen = pairs | ((a * 7 + b * 13) % step == 0)
-    return np.stack([a[chosen], b[chosen], c[chosen]], axis=1)
+    return np.stack([a[fits], b[fits], c[fits]], axis=1)
 
 
 def repeat_counts(combos: np.ndarray, counts: np.ndarray, steps: int = 400) -> np.ndarray:
@@ -116,9 +112,9 @@ def plan_windows(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
 
     if left[window]:
         take([window])
-    combos = filling_combinations(left)
-    if len(combos):
-        repeats = repeat_counts(combos, left)
+    before = None
+    while before != left.sum() and len(combos := filling_combinations(left)):  # again for what rounding leaves
+        before, repeats = left.sum(), repeat_counts(combos, left)
         for i in np.argsort(-repeats, kind="stable"):
             if repeats[i] < 0.5:
                 break
