@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textvec.llm import (
-    exact_copies, license_scan, near_duplicates, packing, repeated_paragraphs, repetition, subwords, toxicity, url_filter, warc,
+    exact_copies, lexical_search, license_scan, main_text, near_duplicates, packing, repeated_paragraphs, repetition, subwords, toxicity, url_filter, warc,
 )
 from textvec.session import run_dir
 
@@ -84,3 +84,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's probabilities for each document and whether it is toxic."""
     return toxicity.toxic_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def lexical_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best documents for each benchmark item by the words they share."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every crawled page, without menus, adverts and the like."""
+    return main_text.extract_main_text(table(spark, data_dir, "pages"))
