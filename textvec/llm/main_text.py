@@ -300,7 +300,9 @@ def learned_weights(pages: DataFrame, sample: int, html_col: str) -> tuple[float
             yield pa.RecordBatch.from_arrays([features, pa.array([y for _, y in rows], pa.float64())], names=["values", "label"])
 
     size = F.length(html_col)
-    chosen = pages.filter((size > 0) & (size <= 100_000)).select(html_col).orderBy(F.xxhash64(html_col)).limit(sample)
+    hashed = pages.filter((size > 0) & (size <= 100_000)).select(html_col, F.xxhash64(html_col).alias("hash"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    chosen = hashed.filter(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).select(html_col)
     rows = materialize(chosen.mapInArrow(marked, "values array<double>, label double"), "marked_blocks")
     kinds = rows.agg(F.min("label"), F.max("label")).first()
     if kinds[0] == kinds[1]:
