@@ -129,3 +129,9 @@ def test_json_lists_must_be_valid_as_a_whole(spark):
     texts = ["['a','b']", "[1] x", '["a"]]', "[NaN]", '["a"],["b"]', '["a", null, 2, {"k": 1}]', "[]", "", "{}"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_json_list("t").alias("x")).collect()
     assert [r.x for r in rows] == [None, None, None, None, None, ["a", None, "2", '{"k":1}'], [], None, None]
+
+
+def test_json_numbers_keep_their_text(spark):
+    texts = ['[1e5, 1.10, -0.50, "2.0"]', '[[1.10], {"k":2e3}]', '["a"]]} rubbish', '["a"]} rubbish', "[01]", "[1.]", '["a\\"5",6]']
+    got = one(spark, [(t,) for t in texts], "t string", parse_json_list("t"))
+    assert got == [["1e5", "1.10", "-0.50", "2.0"], ["[1.10]", '{"k":2e3}'], None, None, None, None, ['a"5', "6"]]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from textvec.sources.parts import list_part_files, read_parquet_parts, scan_parquet_parts, write_parquet_parts
 
 
-def test_listing_and_cap(spark, scratch):
+def test_listing_and_reading(spark, scratch):
     src = f"{scratch}/in"
     df = spark.range(202).withColumn("f", (F.col("id") % 101).cast("int"))
     for i in range(101):
@@ -20,12 +20,9 @@ def test_listing_and_cap(spark, scratch):
         shutil.copy(part, f"{src}/part-{i:05d}.parquet")
     shutil.copy(part, f"{src}/other.parquet")
     assert list_part_files(spark, src).count() == 101
-    assert list_part_files(spark, src, max_files=100).count() == 100
     rows = scan_parquet_parts(spark, src)
     assert rows.count() == 202
     assert rows.select("source_file").distinct().count() == 101
-    capped = scan_parquet_parts(spark, src, max_files=100)
-    assert capped.select("source_file").distinct().count() == 100
 
 
 def test_rerun_replaces_only_its_files(spark, scratch):

@@ -42,11 +42,21 @@ def parse_json_list(col: Column | str) -> Column:
     and objects give their JSON text. Malformed text, the empty string and any
     top-level value that is not an array give NULL; ``[]`` gives ``[]``.
     """
-    c = as_col(col)
-    # One element of an outer array, so that text after the list is malformed too.
+    text = as_col(col)
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    outer = F.from_json(F.concat(F.lit('{"a":['), c, F.lit("]}")), "a array<array<string>>", strict)["a"]
-    return F.when(c.rlike(r"^\s*\[") & (F.size(outer) == 1), outer[0])
+    inside = lambda begin, end, kind: F.from_json(F.concat(F.lit('{"a":' + begin), text, F.lit(end + "}")), f"a {kind}", strict)["a"]
+    # The parser stops after the value it was asked for. As one element of an outer list,
+    # and as the last of an object, the text can hold nothing else.
+    valid = text.rlike(r"^\s*\[") & (F.size(inside("[", "]", "array<array<string>>")) == 1) & inside("", "", "array<string>").isNotNull()
+    # The parser would write numbers its own way (1e5 as 100000.0), so they pass it as marked strings.
+    items = F.from_json(F.regexp_replace(text, _NUMBER, f'$1"{_MARK}$2"'), "array<string>", strict)
+    plain = lambda x: F.regexp_replace(F.regexp_replace(x, f'"{_MARK}([^"]*)"', "$1"), f"^{_MARK}", "")
+    return F.when(valid, F.transform(items, plain))
+
+
+#: A number outside of strings, after all that stands between it and the one before.
+_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)'
+_MARK = "textvec-number:"
 
 
 def clean_tag_items(col: Column | str) -> Column:

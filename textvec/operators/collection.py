@@ -2,23 +2,28 @@
 
 A collection is a folder holding
 
-* ``manifest/``  one row: name, declared fields and limits, dimension,
-  metric, encoder name, current rows version and list count;
-* ``rows/v=<version>/``  the stored rows (``id, title, content, embedding``
-  as ``array<float>``, optional ``dynamic`` variant), grouped in
-  ``list_id=<n>/`` folders when an index is built;
+* ``manifest/``  one row for each change, the last of which counts: name,
+  declared fields and limits, dimension, metric, encoder name, rows version,
+  its loads in order and list count;
+* ``rows/v=<version>/load=<load>/``  the stored rows (``id, title, content,
+  embedding`` as ``array<float>``, and in an open collection ``dynamic``, a
+  variant of the undeclared fields), grouped in ``list_id=<n>/`` folders when
+  an index is built;
+* ``replaced/v=<version>/load=<load>/``  ids whose earlier rows that load replaced;
 * ``centroids/v=<version>/``  the inverted-file centroids, when indexed.
 
-Loading only appends ids the collection does not hold yet (a rerun or a
-retried task therefore adds nothing); an overwrite writes a new rows version
-and then switches the manifest to it, so readers see either the old rows with
-their index or the new rows without one.
+Every change first writes its files and then the manifest, so readers see the
+collection as it was or as it becomes, and what a stopped job left behind is never
+read. ``append`` adds ids the collection does not hold yet, ``update`` also replaces
+stored rows: readers leave outdated rows out until ``merge`` drops them. One job at a
+time may change a collection.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,12 +33,11 @@ from pyspark.sql import types as T
 from textvec.functions.text import CONTENT_LIMIT, ID_LIMIT, TITLE_LIMIT, truncate_text
 from textvec.functions.vectors import EMBEDDING_DIM, all_finite
 from textvec.operators.ivf import assign_lists, build_ivf_index, load_centroids
-from textvec.session import path_exists
+from textvec.session import materialize, path_exists
 
 
-def collection_name(prefix: str, model: str) -> str:
-    """Collections are named for their dataset and model, ``-`` made ``_``."""
-    return prefix + model.replace("-", "_")
+#: The column that holds undeclared fields.
+DYNAMIC = "dynamic"
 
 
 @dataclass
@@ -54,6 +58,17 @@ class CollectionSpec:
     def fields(self) -> list[str]:
         return ["id", *self.text_limits, "embedding"]
 
+    @property
+    def columns(self) -> list[str]:
+        """What is stored of each row."""
+        return self.fields + [DYNAMIC] * self.dynamic_fields
+
+    @property
+    def schema(self) -> T.StructType:
+        schema = T.StructType([T.StructField(f, T.StringType()) for f in ["id", *self.text_limits]])
+        schema.add("embedding", T.ArrayType(T.FloatType()))
+        return schema.add(DYNAMIC, T.VariantType()) if self.dynamic_fields else schema
+
 
 def conform_collection(df: DataFrame, spec: CollectionSpec, content_col: str = "content_clean",
                        check_duplicates: bool = True, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -65,14 +80,19 @@ def conform_collection(df: DataFrame, spec: CollectionSpec, content_col: str = "
 
     Text fields are cut as the loader does (``truncate_text``), the vector is
     rounded to 32-bit floats. Returns ``id``, the text fields, ``embedding``
-    and ``reason`` (plus the ``keep`` columns); use ``rows.split_rejects`` to
+    and ``reason`` (plus the ``keep`` columns), and for an open collection
+    ``dynamic`` with all other columns; use ``rows.split_rejects`` to
     separate the two sides. ``check_duplicates=False`` skips the repeated-id
     rule, for callers that pick one row per id themselves.
     """
     sources = {"title": "title", "content": content_col}
     text_cols = [truncate_text(F.col(sources.get(f, f)), lim).alias(f) for f, lim in spec.text_limits.items()]
     emb = F.col("embedding").cast(T.ArrayType(T.FloatType()))
-    staged = df.select(F.col("id"), *text_cols, emb.alias("embedding"), *keep)
+    dynamic = []
+    if spec.dynamic_fields:
+        declared = {"id", "embedding", *keep, *(sources.get(f, f) for f in spec.text_limits)}
+        dynamic = [dynamic_object([c for c in df.columns if c not in declared]).alias(DYNAMIC)]
+    staged = df.select(F.col("id"), *text_cols, emb.alias("embedding"), *dynamic, *keep)
     if check_duplicates:
         # Repeated ids are counted from the id column alone, pre-aggregated
         # before the shuffle; only they are joined back.
@@ -92,7 +112,14 @@ def conform_collection(df: DataFrame, spec: CollectionSpec, content_col: str = "
     reason = F.lit(None).cast("string")
     for bad, why in reversed(rules):
         reason = F.when(F.coalesce(bad, F.lit(False)), F.lit(why)).otherwise(reason)
-    return with_copies.select("id", *spec.text_limits, "embedding", reason.alias("reason"), *keep)
+    return with_copies.select(*spec.columns, reason.alias("reason"), *keep)
+
+
+def dynamic_object(columns: list[str]) -> Column:
+    """The columns as one ``variant`` object; NULL values become JSON nulls."""
+    if not columns:
+        return F.parse_json(F.lit("{}"))
+    return F.parse_json(F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}))
 
 
 def pack_dynamic_fields(df: DataFrame, declared: list[str], out: str = "dynamic") -> DataFrame:
@@ -100,8 +127,7 @@ def pack_dynamic_fields(df: DataFrame, declared: list[str], out: str = "dynamic"
     object per row (NULL values become JSON nulls); read a field back with
     ``try_variant_get(dynamic, '$.name', 'string')``."""
     extras = [c for c in df.columns if c not in declared]
-    obj = F.parse_json(F.to_json(F.struct(*[F.col(c) for c in extras]), {"ignoreNullFields": "false"}))
-    return df.select(*[c for c in declared if c in df.columns], obj.alias(out))
+    return df.select(*[c for c in declared if c in df.columns], dynamic_object(extras).alias(out))
 
 
 MANIFEST_SCHEMA = T.StructType(
@@ -114,6 +140,8 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("rows_version", T.StringType()),
         T.StructField("nlist", T.IntegerType()),
         T.StructField("number", T.LongType()),
+        T.StructField("loads", T.ArrayType(T.StringType())),
+        T.StructField("replacing", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -141,7 +169,8 @@ class VectorCollection:
     def spec(self) -> CollectionSpec:
         return CollectionSpec(**json.loads(self.manifest()["spec"]))
 
-    def _write_manifest(self, spec: CollectionSpec, version: str, nlist: int | None) -> None:
+    def _write_manifest(self, spec: CollectionSpec, version: str, nlist: int | None, loads: list[str],
+                        replacing: list[str] = ()) -> None:
         """Add a manifest with the next number. The earlier ones stay, so a stop at any
         moment leaves a readable collection."""
         path = f"{self.root}/manifest"
@@ -149,112 +178,188 @@ class VectorCollection:
         if path_exists(self.spark, path):
             last = self.spark.read.schema(MANIFEST_SCHEMA).parquet(path).agg(F.max("number")).first()[0]
             number = (last or 0) + 1
-        row = (spec.name, json.dumps(asdict(spec)), spec.dim, spec.metric, spec.encoder, version, nlist, number)
+        row = (spec.name, json.dumps(asdict(spec)), spec.dim, spec.metric, spec.encoder, version, nlist, number,
+               list(loads), list(replacing))
         self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(path)
         self._manifest = dict(zip(MANIFEST_SCHEMA.fieldNames(), row))
 
     # -- rows ---------------------------------------------------------------
-    def _rows_path(self, version: str) -> str:
-        return f"{self.root}/rows/v={version}"
+    def _read_loads(self, kind: str, loads: list[str], schema: T.StructType) -> DataFrame:
+        base = f"{self.root}/{kind}/v={self.manifest()['rows_version']}"
+        read = self.spark.read.schema(schema).option("basePath", base)
+        return read.parquet(*[f"{base}/load={load}" for load in loads])
+
+    def _written_rows(self) -> DataFrame:
+        """All rows of all loads with ``load``, outdated ones too."""
+        m = self.manifest()
+        schema = self.spec().schema.add("load", T.StringType())
+        if m["nlist"] is not None:
+            schema = schema.add("list_id", T.IntegerType())
+        return self._read_loads("rows", m["loads"], schema)
 
     def rows(self) -> DataFrame:
-        """The stored rows (with ``list_id`` when indexed)."""
+        """The stored rows (with ``list_id`` when indexed), without replaced ones."""
         m = self.manifest()
-        return self.spark.read.parquet(self._rows_path(m["rows_version"]))
+        written = self._written_rows()
+        if m["replacing"]:
+            # A row is outdated if a later load replaced its id.
+            order = lambda: F.array_position(F.array(*map(F.lit, m["loads"])), F.col("load"))
+            schema = T.StructType().add("id", T.StringType()).add("load", T.StringType())
+            since = self._read_loads("replaced", m["replacing"], schema).groupBy("id").agg(F.max(order()).alias("_since"))
+            written = written.join(since, "id", "left").where(F.col("_since").isNull() | (order() >= F.col("_since"))).drop("_since")
+        return written.drop("load")
+
+    def payload(self, output_fields: Mapping[str, str] | Sequence[str]) -> DataFrame:
+        """``id`` and the named fields of every row. A field is a declared one or, in an
+        open collection, any other, which is NULL where a row lacks it. Undeclared
+        fields are read as strings unless a mapping gives their type;
+        ``dynamic.<name>`` reads one whose name is declared too."""
+        spec = self.spec()
+        types = dict(output_fields) if isinstance(output_fields, Mapping) else dict.fromkeys(output_fields, "string")
+        chosen = []
+        for name, kind in types.items():
+            if name in spec.fields:
+                chosen += [F.col(name)] if name != "id" else []
+            elif spec.dynamic_fields:
+                key = name.removeprefix(f"{DYNAMIC}.").replace("\\", "\\\\").replace('"', '\\"')
+                chosen.append(F.try_variant_get(F.col(DYNAMIC), f'$["{key}"]', kind).alias(name))
+            else:
+                raise ValueError(f"the collection has no field {name!r}")
+        return self.rows().select("id", *chosen)
 
     def centroids(self) -> DataFrame | None:
         m = self.manifest()
         if m["nlist"] is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/centroids/v={m['rows_version']}")
+        return self.spark.read.parquet(self._centroids_path(m["rows_version"]))
+
+    def _centroids_path(self, version: str) -> str:
+        return f"{self.root}/centroids/v={version}"
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, spec: CollectionSpec, rows: DataFrame | None = None
                ) -> "VectorCollection":
         """Create an empty collection, or one holding ``rows`` as they are
-        (rows an earlier loader accepted; only the declared fields are kept)."""
+        (rows an earlier loader accepted; only the stored columns are kept)."""
         coll = cls(spark, root)
-        version = uuid.uuid4().hex
-        if rows is None:
-            schema = T.StructType(
-                [T.StructField(f, T.StringType()) for f in ["id", *spec.text_limits]]
-                + [T.StructField("embedding", T.ArrayType(T.FloatType()))]
-            )
-            rows = spark.createDataFrame([], schema)
-        coll._write_rows(rows.select(*spec.fields), version, "overwrite", spec)
-        coll._write_manifest(spec, version, None)
+        coll.switch_to(coll.stage(spark.createDataFrame([], spec.schema) if rows is None else rows, spec), spec)
         return coll
 
-    def _write_rows(self, df: DataFrame, version: str, mode: str, spec: CollectionSpec,
-                    indexed: bool = False) -> None:
-        out = df
+    def stage(self, rows: DataFrame, spec: CollectionSpec | None = None) -> tuple[str, str]:
+        """Write ``rows`` as a new version that no reader sees yet; see ``switch_to``."""
+        version, load = uuid.uuid4().hex, _new_load()
+        self._write_rows(rows, version, load, spec or self.spec())
+        return version, load
+
+    def switch_to(self, staged: tuple[str, str], spec: CollectionSpec | None = None) -> None:
+        """Make a staged version the collection's rows, without an index."""
+        self._write_manifest(spec or self.spec(), staged[0], None, [staged[1]])
+
+    def _write_rows(self, df: DataFrame, version: str, load: str, spec: CollectionSpec, indexed: bool = False) -> None:
+        out = df.select(*_stored_columns(df, spec), *["list_id"] * indexed)
         if spec.shards:
             out = out.repartition(spec.shards, "id")
-        writer = out.write.mode(mode)
+        writer = out.write
         if indexed:
             # Group rows by list with adaptive rebalancing: small lists share
             # tasks and a list holding a large share of rows is split.
-            writer = out.hint("rebalance", "list_id").sortWithinPartitions("list_id").write.mode(mode)
-            writer = writer.partitionBy("list_id")
-        writer.parquet(self._rows_path(version))
+            writer = out.hint("rebalance", "list_id").sortWithinPartitions("list_id").write.partitionBy("list_id")
+        writer.parquet(f"{self.root}/rows/v={version}/load={load}")
+
+    def _add_load(self, new: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Write rows as a further load, each in the list of its nearest stored centroid."""
+        m, spec, load = self.manifest(), self.spec(), _new_load()
+        centroids = self.centroids()
+        if centroids is not None:
+            new = assign_lists(new, centroids)
+        self._write_rows(new, m["rows_version"], load, spec, indexed=centroids is not None)
+        replacing = list(m["replacing"])
+        if replaced is not None:
+            replaced.select("id").write.parquet(f"{self.root}/replaced/v={m['rows_version']}/load={load}")
+            replacing.append(load)
+        self._write_manifest(spec, m["rows_version"], m["nlist"], [*m["loads"], load], replacing)
 
     def append(self, accepted: DataFrame) -> DataFrame:
         """Append accepted rows whose id the collection does not hold yet;
         returns the rows that were new. Loading the same batch twice adds
         nothing the second time. When indexed, each new row goes to the list
         of its nearest stored centroid."""
-        m = self.manifest()
         spec = self.spec()
-        existing = self.rows().select("id")
-        new = accepted.select(*spec.fields).join(existing, "id", "left_anti")
-        # Stage the new rows before writing next to the files they were
-        # checked against, so the check is not re-run against the new files.
-        staging = f"{self.root}/staging/{uuid.uuid4().hex}"
-        new.write.parquet(staging)
-        new = self.spark.read.parquet(staging)
-        if new.isEmpty():
-            return new
+        existing = self._written_rows().select("id")
+        new = accepted.select(*_stored_columns(accepted, spec)).join(existing, "id", "left_anti")
+        new = materialize(new, "new_rows")
+        if not new.isEmpty():
+            self._add_load(new)
+        return new
+
+    def update(self, accepted: DataFrame) -> DataFrame:
+        """Replace the stored rows of accepted ids, which must not repeat, and add the
+        other accepted rows; returns what was written. Rows equal to the stored ones are
+        not written again, so a rerun changes nothing. Centroids are not retrained."""
+        spec = self.spec()
+        hashed = [F.to_json(c) if c == DYNAMIC else F.col(c) for c in spec.columns if c != "id"]
+        known = self.rows().select("id", F.xxhash64(*hashed).alias("_long"), F.hash(*hashed).alias("_int"))
+        changed = (
+            accepted.select(*_stored_columns(accepted, spec)).withColumns({"_l": F.xxhash64(*hashed), "_i": F.hash(*hashed)})
+            .join(known, "id", "left").withColumn("_stored", F.col("_long").isNotNull())
+            .where(~F.col("_stored") | (F.col("_l") != F.col("_long")) | (F.col("_i") != F.col("_int")))
+        )
+        changed = materialize(changed.select(*spec.columns, "_stored"), "changed_rows")
+        if not changed.isEmpty():
+            replaced = changed.where("_stored")
+            self._add_load(changed.drop("_stored"), None if replaced.isEmpty() else replaced)
+        return changed.drop("_stored")
+
+    def merge(self) -> None:
+        """Write the current rows anew as one load, with the same lists and centroids, so
+        that readers need not leave out replaced rows. Worth its cost after many loads."""
+        m, spec, version, load = self.manifest(), self.spec(), uuid.uuid4().hex, _new_load()
         centroids = self.centroids()
         if centroids is not None:
-            new = assign_lists(new, centroids)
-        self._write_rows(new, m["rows_version"], "append", spec, indexed=centroids is not None)
-        return new
+            centroids.write.parquet(self._centroids_path(version))
+        self._write_rows(self.rows(), version, load, spec, indexed=centroids is not None)
+        self._write_manifest(spec, version, m["nlist"], [load])
 
     def overwrite(self, accepted: DataFrame) -> None:
         """Replace all rows (and drop the index) with ``accepted``."""
-        spec = self.spec()
-        version = uuid.uuid4().hex
-        self._write_rows(accepted.select(*spec.fields), version, "overwrite", spec)
-        self._write_manifest(spec, version, None)
+        self.switch_to(self.stage(accepted))
 
     def build_index(self, nlist: int | None = None, seed: int = 42) -> DataFrame | None:
         """Train inverted lists on the stored rows and rewrite them grouped by
         list; returns the centroids. A rebuild may renumber lists. An empty
         collection has nothing to train on: it stays without an index."""
-        spec = self.spec()
-        rows = self.rows().select(*spec.fields)
+        rows = self.rows().select(*self.spec().columns)
         if rows.isEmpty():
             return None
         centroids, assigned = build_ivf_index(rows, nlist=nlist, seed=seed)
-        version = uuid.uuid4().hex
-        centroids.write.mode("overwrite").parquet(f"{self.root}/centroids/v={version}")
-        self._write_rows(assigned, version, "overwrite", spec, indexed=True)
-        self._write_manifest(spec, version, centroids.count())
+        self._write_indexed(centroids, lambda _: assigned)
         return self.centroids()
 
     def attach_index(self, centroids: DataFrame, list_col: str = "list_id", centroid_col: str = "centroid") -> None:
         """Index the stored rows with centroids trained elsewhere (no
         retraining): store the centroids and regroup rows by nearest list."""
-        spec = self.spec()
-        version = uuid.uuid4().hex
-        path = f"{self.root}/centroids/v={version}"
-        centroids.select(
+        chosen = centroids.select(
             F.col(list_col).cast("int").alias("list_id"), F.col(centroid_col).cast("array<double>").alias("centroid")
-        ).write.mode("overwrite").parquet(path)
-        stored = self.spark.read.parquet(path)
-        assigned = assign_lists(self.rows().select(*spec.fields), stored)
-        self._write_rows(assigned, version, "overwrite", spec, indexed=True)
-        self._write_manifest(spec, version, len(load_centroids(stored)[0]))
+        )
+        self._write_indexed(chosen, lambda stored: assign_lists(self.rows().select(*self.spec().columns), stored))
+
+    def _write_indexed(self, centroids: DataFrame, assigned: Callable[[DataFrame], DataFrame]) -> None:
+        """Store centroids and the rows assigned to them as a new version."""
+        spec, version, load = self.spec(), uuid.uuid4().hex, _new_load()
+        centroids.write.parquet(self._centroids_path(version))
+        stored = self.spark.read.parquet(self._centroids_path(version))
+        self._write_rows(assigned(stored), version, load, spec, indexed=True)
+        self._write_manifest(spec, version, len(load_centroids(stored)[0]), [load])
+
+
+def _new_load() -> str:
+    return f"l{uuid.uuid4().hex}"
+
+
+def _stored_columns(df: DataFrame, spec: CollectionSpec) -> list[Column]:
+    """The columns that a collection stores of ``df``; without ``dynamic`` a row has no undeclared fields."""
+    missing = F.lit(None).cast("variant").alias(DYNAMIC)
+    return [missing if c == DYNAMIC and c not in df.columns else F.col(c) for c in spec.columns]
 
 
 def load_collection(df: DataFrame, root: str, spec: CollectionSpec, mode: str = "append",

@@ -197,24 +197,3 @@ def map_batches(
             yield fn(batch, state)
 
     return spread(df, partitions).mapInPandas(_run, schema)
-
-
-def embed_queries(queries: DataFrame, encoder, text: str = "query", key: str = "request_id",
-                  out: str = "query_vector") -> tuple[DataFrame, DataFrame]:
-    """Embed raw query text (no template, not trimmed) with the corpus's
-    encoder: ``(embedded, rejected)``, rejected rows with their ``reason``."""
-    embedded = embed_text(queries.select(key, text), encoder, text, out=out, error="reason")
-    kept = embedded.where(F.col("reason").isNull()).select(key, out)
-    rejected = embedded.where(F.col("reason").isNotNull()).select(key, "reason")
-    return kept, rejected
-
-
-def embedding_counts(embedded: DataFrame, error: str = "embed_error") -> DataFrame:
-    """Embedded and rejected rows per task partition of an embedding pass
-    (``partition, n_embedded, n_rejected``); the totals are their sums. Run
-    it on the persisted or written result of the pass, not on its input, so
-    the model does not run again."""
-    return embedded.groupBy(F.spark_partition_id().alias("partition")).agg(
-        F.count_if(F.col(error).isNull()).alias("n_embedded"),
-        F.count_if(F.col(error).isNotNull()).alias("n_rejected"),
-    )

@@ -32,10 +32,9 @@ def _copy(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- listing and reading part files ---------------------------------------------
 
 
-def part_files(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Part files of the copy listing with their row counts (no cap unless
-    ``max_files``)."""
-    return part_file_counts(_copy(spark, data_dir), max_files=max_files)
+def part_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Part files of the copy listing with their row counts."""
+    return part_file_counts(_copy(spark, data_dir))
 
 
 def part_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,25 +61,20 @@ def stored_first_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("dwd_content_id", first["label"].alias("label"), first["score"].alias("score"))
 
 
-def score_copy_job(spark: SparkSession, rows: DataFrame, out_path: str, classifier=None) -> DataFrame:
+def score_copy_job(spark: SparkSession, rows: DataFrame, out_path: str, classifier=None,
+                   file_col: str = "part_file") -> DataFrame:
     """Classify every row of the given part files and write one scored output
     per input file; a rerun replaces only the outputs of the files it read.
-    Returns all outputs under ``out_path``."""
+    ``file_col`` names the file of each row, ``source_file`` for files read with
+    ``scan_parquet_parts``. Returns all outputs under ``out_path``."""
     scored = classify_text(rows, classifier or LexiconClassifier())
-    write_parquet_parts(scored.select(*COPY_POSTS.fieldNames()), out_path)
-    return read_parquet_parts(spark, out_path, COPY_POSTS)
+    write_parquet_parts(scored, out_path, file_col)
+    return read_parquet_parts(spark, out_path, scored.schema, file_col)
 
 
-def scored_part_files(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Score all part files of a data folder (or the first ``max_files``)."""
-    rows = part_file_rows(_copy(spark, data_dir), max_files=max_files)
-    return score_copy_job(spark, rows, f"{run_dir(spark, 'score_copy')}/scored")
-
-
-def scored_first_100_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score only the first 100 part files in name order, as a run that
-    never pages its file listing does."""
-    return scored_part_files(spark, data_dir, max_files=100)
+def scored_part_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all part files of a data folder."""
+    return score_copy_job(spark, part_file_rows(_copy(spark, data_dir)), f"{run_dir(spark, 'score_copy')}/scored")
 
 
 def rescore_some_files(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> DataFrame:
@@ -133,17 +127,17 @@ def quarantined_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_copy_reason(confident_copy(spark, data_dir)).select("dwd_content_id", "source", "reason")
 
 
-def embed_copy(candidates: DataFrame, encoder) -> DataFrame:
+def embed_copy(candidates: DataFrame, encoder, keep: tuple[str, ...] = ()) -> DataFrame:
     """Quarantine candidates with an unknown platform, embed the others with
-    their platform template; every candidate comes out once with ``reason``
-    (NULL when embedded) and ``embedding``."""
+    their platform template; every candidate comes out once with the ``keep``
+    columns, ``reason`` (NULL when embedded) and ``embedding``."""
     staged = with_copy_reason(candidates)
     known = copy_model_text(staged.where(F.col("reason").isNull()))
     embedded = embed_text(known, encoder, "model_text", error="_err").select(
-        *COPY_MODEL_COLUMNS, "embedding", F.col("_err").alias("reason")
+        *COPY_MODEL_COLUMNS, *keep, "embedding", F.col("_err").alias("reason")
     )
     rejected = staged.where(F.col("reason").isNotNull()).select(
-        *COPY_MODEL_COLUMNS, F.lit(None).cast("array<double>").alias("embedding"), "reason"
+        *COPY_MODEL_COLUMNS, *keep, F.lit(None).cast("array<double>").alias("embedding"), "reason"
     )
     return embedded.unionByName(rejected)
 
@@ -248,10 +242,6 @@ PART_FILE_SCAN_SQL = (
 )
 CLASSIFIED_COPY_SQL = f"SELECT {_SCORED_COLUMNS} FROM copy_posts"
 SCORED_PART_FILES_SQL = f"SELECT {_SCORED_COLUMNS} FROM copy_posts WHERE starts_with(part_file, 'part')"
-SCORED_FIRST_100_FILES_SQL = (
-    f"SELECT {_SCORED_COLUMNS} FROM copy_posts WHERE part_file IN (SELECT DISTINCT part_file FROM copy_posts "
-    "WHERE starts_with(part_file, 'part') ORDER BY part_file LIMIT 100)"
-)
 STORED_FIRST_PREDICTION_SQL = (
     "SELECT dwd_content_id, label, CASE WHEN label IS NULL THEN NULL ELSE score END AS score FROM copy_posts"
 )

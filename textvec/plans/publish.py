@@ -16,7 +16,7 @@ from textvec.functions.vectors import l2_distance
 from textvec.operators.collection import CollectionSpec, VectorCollection, conform_collection, pack_dynamic_fields
 from textvec.operators.rows import split_rejects
 from textvec.plans import _sql
-from textvec.session import run_dir
+from textvec.session import materialize, run_dir
 from textvec.sources.tables import read_table
 
 # Encoder whose vectors the stored collection holds.
@@ -133,6 +133,37 @@ def indexed_collection_after_append(spark: SparkSession, data_dir: str) -> DataF
     return coll.rows().select(*COLLECTION_FIELDS, F.col("list_id").cast("int").alias("list_id"))
 
 
+def update_collection_job(batch: DataFrame, collection: VectorCollection, rejects_path: str, merge_after: int = 50
+                          ) -> DataFrame:
+    """Bring re-embedded rows into a collection: replace the stored rows of their ids,
+    add the others and leave all else as it is.
+
+    Refused rows are written with their reason to ``rejects_path``; what is stored under
+    their ids stays. Searches leave replaced rows out at once; after ``merge_after``
+    loads the collection is written anew without them. Returns the collection's rows with
+    ``outcome``: ``replaced``, ``added`` or ``kept``.
+    """
+    staged = materialize(conform_collection(batch, collection.spec()), "conformed_batch")
+    accepted, refused = split_rejects(staged)
+    refused.write.mode("overwrite").parquet(rejects_path)
+    stored = collection.rows().select("id", F.lit("replaced").alias("_known"))
+    outcomes = accepted.select("id").join(stored, "id", "left").select("id", F.coalesce("_known", F.lit("added")).alias("outcome"))
+    outcomes = materialize(outcomes, "update_outcomes")
+    collection.update(accepted)
+    if len(collection.manifest()["loads"]) > merge_after:
+        collection.merge()
+    return collection.rows().join(outcomes, "id", "left").withColumn("outcome", F.coalesce("outcome", F.lit("kept")))
+
+
+def updated_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update a data folder's stored collection, indexed with the stored centroids, with
+    its embedded batch."""
+    coll = _stored_collection(spark, data_dir, "update_collection", indexed=True)
+    batch = read_table(spark, data_dir, "article_vectors")
+    rows = update_collection_job(batch, coll, coll.root.rsplit("/", 1)[0] + "/rejects")
+    return rows.select(*COLLECTION_FIELDS, "list_id", "outcome")
+
+
 def load_outcomes(batch: DataFrame, stored_ids: DataFrame, spec: CollectionSpec) -> DataFrame:
     """What a load does with each batch row: its refusal reason, or
     ``already_present`` for an accepted id the collection holds, or
@@ -188,6 +219,8 @@ __all__ = [
     "reloaded_collection",
     "stored_spec",
     "truncated_fields",
+    "update_collection_job",
+    "updated_collection",
 ]
 
 
@@ -230,6 +263,13 @@ WITH l AS ({_LOADED}),
 d AS (SELECT l.id, c.list_id, {_sql.sq_dist_sql('l.embedding', 'c.centroid')} AS dist FROM l, ivf_centroids c)
 SELECT l.id, l.title, l.content, l.embedding, a.list_id::INT AS list_id FROM l JOIN
   (SELECT id, arg_min(list_id, (dist, list_id)) AS list_id FROM d GROUP BY id) a USING (id)"""
+UPDATED_COLLECTION_SQL = f"""
+WITH b AS (SELECT id, title, content, embedding FROM ({_CONFORMED}) WHERE reason IS NULL),
+l AS (SELECT *, CASE WHEN id IN (SELECT id FROM vector_store) THEN 'replaced' ELSE 'added' END AS outcome FROM b
+      UNION ALL SELECT id, title, content, embedding, 'kept' FROM vector_store WHERE id NOT IN (SELECT id FROM b)),
+d AS (SELECT l.id, c.list_id, {_sql.sq_dist_sql('l.embedding', 'c.centroid')} AS dist FROM l, ivf_centroids c)
+SELECT l.id, l.title, l.content, l.embedding, a.list_id::INT AS list_id, l.outcome FROM l JOIN
+  (SELECT id, arg_min(list_id, (dist, list_id)) AS list_id FROM d GROUP BY id) a USING (id)"""
 LOAD_OUTCOMES_SQL = f"""
 SELECT CASE WHEN reason IS NOT NULL THEN reason
             WHEN id IN (SELECT id FROM vector_store) THEN 'already_present' ELSE 'loaded' END AS outcome,

@@ -7,11 +7,13 @@ carries a valid vector (768 finite numbers). Searches are k-nearest joins
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textvec.functions.vectors import EMBEDDING_DIM, all_finite, is_valid_vector
-from textvec.operators.collection import CollectionSpec, VectorCollection, conform_collection
+from textvec.operators.collection import CollectionSpec, VectorCollection, conform_collection, load_collection
 from textvec.operators.inference import embed_text
 from textvec.operators.ivf import ivf_search
 from textvec.operators.knn import knn_join, nearest_top_k, pairs_within
@@ -19,10 +21,12 @@ from textvec.operators.models import HashingEncoder
 from textvec.operators.rows import split_rejects
 from textvec.plans import _sql
 from textvec.plans.articles import embed_articles, search_texts
-from textvec.plans.publish import STORED_ENCODER, conformed_sql
+from textvec.plans.publish import CONFORMED_BATCH_SQL, STORED_ENCODER, conformed_sql
 from textvec.session import materialize, run_dir
 from textvec.sources.tables import read_table
 
+#: Names of fields, or a type for each name.
+OutputFields = Sequence[str] | Mapping[str, str]
 HIT_TYPE = "array<struct<id:string,distance:double,title:string,content:string>>"
 
 
@@ -191,19 +195,10 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str, max_sq_dist: floa
     return pairs_within(_store(spark, data_dir), max_sq_dist)
 
 
-def embedded_queries(search_log: DataFrame, encoder) -> tuple[DataFrame, DataFrame]:
-    """Embed each distinct request's raw text (no template, not trimmed);
-    blank and NULL texts, and texts the encoder fails on, are rejected."""
-    texts, rejected = search_texts(search_log)
-    embedded = embed_text(texts, encoder, "query", error="_err")
-    kept = embedded.where(F.col("_err").isNull()).select("request_id", "embedding")
-    failed = embedded.where(F.col("_err").isNotNull()).select("request_id", F.col("_err").alias("reason"))
-    return kept, rejected.select("request_id", "reason").unionByName(failed)
-
-
 def staged_query_embeddings(search_log: DataFrame, encoder) -> tuple[DataFrame, DataFrame]:
-    """``embedded_queries`` run once: the model output is staged as Parquet
-    and both sides are read from the staged copy."""
+    """Embed each distinct request's raw text (no template, not trimmed): the embedded
+    requests, and the rejected ones with their reason (blank and NULL texts, and those
+    the encoder fails on). The model runs once; its output is staged as Parquet."""
     texts, blank = search_texts(search_log)
     embedded = materialize(embed_text(texts, encoder, "query", error="_err"), "query_embeddings")
     kept = embedded.where(F.col("_err").isNull()).select("request_id", "embedding")
@@ -223,9 +218,46 @@ class EncoderMismatch(ValueError):
     """A search was made with another encoder than the collection's."""
 
 
+def search_vectors(collection: VectorCollection, queries: DataFrame, k: int = 10, nprobe: int | None = 8,
+                   output_fields: OutputFields = ("title", "content")) -> DataFrame:
+    """The ``k`` rows of a collection nearest each query (request_id, query_vector), with
+    the asked fields (``VectorCollection.payload``), attached after ranking. Scans the
+    ``nprobe`` nearest lists if the collection has an index; exact without one, or if
+    ``nprobe`` is None."""
+    rows, centroids = collection.rows(), collection.centroids()
+    if centroids is None or nprobe is None:
+        hits = knn_join(rows.select("id", "embedding"), queries, k)
+    else:
+        hits = ivf_search(rows, centroids, queries, k, nprobe)
+    names = [name for name in output_fields if name != "id"]
+    return hits.join(collection.payload(output_fields), "id").select("request_id", "rank", "id", "distance", *[F.col(f"`{n}`") for n in names])
+
+
+def search_logged_requests(collection: VectorCollection, search_log: DataFrame, rejects_path: str, k: int = 10,
+                           nprobe: int | None = 8, output_fields: OutputFields = ("title", "content")) -> DataFrame:
+    """``search_vectors`` for each logged request once. Requests that cannot be searched are
+    written with their reason to ``rejects_path``."""
+    encoder = collection.manifest()["encoder"]
+    query_rejects(search_log, encoder).write.mode("overwrite").parquet(rejects_path)
+    queries = searchable_requests(search_log, encoder).select("request_id", "query_vector")
+    return search_vectors(collection, queries, k, nprobe, output_fields)
+
+
+def open_collection_search(spark: SparkSession, data_dir: str, output_fields: OutputFields = ("title", "brand_bame_list")
+                           ) -> DataFrame:
+    """Load a data folder's embedded batch into a new open collection, which keeps the
+    columns it does not declare, and answer the logged requests with any of them."""
+    base = run_dir(spark, "open_collection")
+    spec = CollectionSpec(name=f"open_articles_{STORED_ENCODER}", encoder=STORED_ENCODER, dynamic_fields=True)
+    coll, refused = load_collection(read_table(spark, data_dir, "article_vectors"), f"{base}/collection", spec)
+    refused.drop("dynamic").write.parquet(f"{base}/refused_rows")
+    return search_logged_requests(coll, _log(spark, data_dir), f"{base}/refused_requests", output_fields=output_fields)
+
+
 def semantic_search(collection: VectorCollection, requests: DataFrame, encoder, k: int = 10,
-                    nprobe: int = 8, rejects_path: str | None = None) -> DataFrame:
-    """Text in, ranked ``(request_id, rank, id, distance, title, content)``
+                    nprobe: int | None = 8, rejects_path: str | None = None,
+                    output_fields: OutputFields = ("title", "content")) -> DataFrame:
+    """Text in, ranked ``(request_id, rank, id, distance)`` and the asked fields
     out: embed the request texts with ``encoder`` (refused as a whole when it
     is not the collection's), search exactly, or over the index when there is
     one, and attach the stored payload after ranking. Requests that cannot
@@ -238,14 +270,7 @@ def semantic_search(collection: VectorCollection, requests: DataFrame, encoder,
     if rejects_path is not None:
         rejected.write.mode("overwrite").parquet(rejects_path)
     queries = queries.select("request_id", F.col("embedding").alias("query_vector"))
-    rows = collection.rows()
-    centroids = collection.centroids()
-    if centroids is None:
-        hits = knn_join(rows.select("id", "embedding"), queries, k)
-    else:
-        hits = ivf_search(rows, centroids, queries, k, nprobe)
-    payload = rows.select("id", "title", "content")
-    return hits.join(payload, "id").select("request_id", "rank", "id", "distance", "title", "content")
+    return search_vectors(collection, queries, k, nprobe, output_fields)
 
 
 def semantic_search_job(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:
@@ -329,6 +354,14 @@ SELECT r.request_id, r.query,
 FROM r LEFT JOIN p USING (request_id) GROUP BY r.request_id, r.query"""
 
 
+OPEN_COLLECTION_SEARCH_SQL = f"""
+WITH q AS ({_SEARCHABLE}), c AS (SELECT * FROM ({CONFORMED_BATCH_SQL}) WHERE reason IS NULL),
+d AS (SELECT q.request_id, c.id, c.title, {_sql.sq_dist_sql('c.embedding', 'q.query_vector')} AS distance FROM q, c),
+r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY distance, id) AS rank FROM d)
+SELECT request_id, rank::INT AS rank, r.id, distance, r.title, a.brand_bame_list
+FROM r JOIN article_vectors a ON a.id = r.id WHERE rank <= 10"""
+
+
 def _semantic_search_sql() -> str:
     from textvec.plans.articles import _DEDUPED
 

@@ -21,6 +21,22 @@ def register_view(spark: SparkSession, data, name: str, schema: T.StructType | s
     return df
 
 
+def point_table_at(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
+    """Make Parquet files written before the whole contents of a table, created if
+    missing. Only the catalog changes, at once; the old files stay. Columns are bound by
+    name: an existing table keeps its own, which the files must hold with their types."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+        return
+    held = {f.name: f.dataType for f in schema}
+    wrong = [f.name for f in spark.table(name).schema if held.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"columns {wrong} of {name} are missing or of another type in {path}")
+    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
+    spark.catalog.refreshTable(name)
+
+
 def overwrite_table(df: DataFrame, name: str, path: str | None = None, partition_by: Sequence[str] = ()) -> None:
     """Replace a table's whole contents, binding columns by name.
 

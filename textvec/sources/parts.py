@@ -7,54 +7,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def list_part_files(spark: SparkSession, path: str, prefix: str = "part", max_files: int | None = None
-                    ) -> DataFrame:
+def list_part_files(spark: SparkSession, path: str, prefix: str = "part") -> DataFrame:
     """Files directly under ``path`` whose names begin with ``prefix``:
-    ``(path, length)`` in name order; ``max_files`` keeps the first names only."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", f"{prefix}*")
-        .load(path)
-        .select("path", "length")
-    )
-    files = files.orderBy("path")
-    return files.limit(max_files) if max_files is not None else files
+    ``(path, length)`` in name order."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"{prefix}*").load(path)
+    return files.select("path", "length").orderBy("path")
 
 
-def scan_parquet_parts(spark: SparkSession, path: str, prefix: str = "part", schema=None,
-                       max_files: int | None = None) -> DataFrame:
+def scan_parquet_parts(spark: SparkSession, path: str, prefix: str = "part", schema=None) -> DataFrame:
     """Read every row of every Parquet file named ``prefix*`` under ``path``,
     with ``source_file`` naming the file each row came from."""
     reader = spark.read.option("pathGlobFilter", f"{prefix}*")
     if schema is not None:
         reader = reader.schema(schema)
-    if max_files is not None:
-        names = [r["path"] for r in list_part_files(spark, path, prefix, max_files).collect()]
-        df = reader.parquet(*names) if names else reader.parquet(path).limit(0)
-    else:
-        df = reader.parquet(path)
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    return with_source_file(reader.parquet(path))
+
+
+def stream_parquet_parts(spark: SparkSession, path: str, schema, prefix: str = "part",
+                         max_bytes: int | None = None) -> DataFrame:
+    """``scan_parquet_parts`` as a stream of the files that land under ``path``. A file is
+    read whole in one micro-batch of about ``max_bytes``."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{prefix}*")
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    return with_source_file(reader.parquet(path))
+
+
+def with_source_file(df: DataFrame) -> DataFrame:
+    return df.select("*", F.col("_metadata.file_name").alias("source_file"))
 
 
-def part_file_rows(df: DataFrame, file_col: str = "part_file", prefix: str = "part",
-                   max_files: int | None = None) -> DataFrame:
+def part_file_rows(df: DataFrame, file_col: str = "part_file", prefix: str = "part") -> DataFrame:
     """Rows of a listing held as a column: those whose file name begins with
-    ``prefix`` (case-sensitive); ``max_files`` keeps only the first names in
-    binary text order."""
-    rows = df.where(F.col(file_col).startswith(prefix))
-    if max_files is None:
-        return rows
-    first = rows.select(file_col).distinct().orderBy(file_col).limit(max_files)
-    return rows.join(F.broadcast(first), file_col, "left_semi")
+    ``prefix`` (case-sensitive)."""
+    return df.where(F.col(file_col).startswith(prefix))
 
 
-def part_file_counts(df: DataFrame, file_col: str = "part_file", prefix: str = "part",
-                     max_files: int | None = None) -> DataFrame:
+def part_file_counts(df: DataFrame, file_col: str = "part_file", prefix: str = "part") -> DataFrame:
     """One row per part file with the number of rows it holds."""
-    counts = df.where(F.col(file_col).startswith(prefix)).groupBy(file_col).agg(F.count(F.lit(1)).alias("n_rows"))
-    if max_files is None:
-        return counts
-    return counts.orderBy(file_col).limit(max_files)
+    return part_file_rows(df, file_col, prefix).groupBy(file_col).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def write_parquet_parts(df: DataFrame, path: str, file_col: str = "part_file") -> None:

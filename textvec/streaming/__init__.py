@@ -7,6 +7,7 @@ partitions it computes, or only appends ids not stored yet), so replaying a
 batch after a failure changes nothing.
 """
 
+from textvec.streaming.copy_files import copy_files_stream, embedded_copy_files, process_copy_files
 from textvec.streaming.jobs import (
     clean_tags_stream,
     embed_articles_stream,
@@ -23,6 +24,9 @@ from textvec.streaming.jobs import (
 
 __all__ = [
     "clean_tags_stream",
+    "copy_files_stream",
+    "embedded_copy_files",
+    "process_copy_files",
     "embed_articles_stream",
     "load_collection_stream",
     "search_requests_stream",
