@@ -16,6 +16,7 @@ path, and a worker keeps those it has traced.
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -246,7 +247,7 @@ def encode_texts(docs: DataFrame, model_path: str, chunk: int = 1 << 17, id_col:
         import pyarrow as pa
 
         ends = np.cumsum([0, *map(len, values)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array([i for v in values for i in v], pa.int32()))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.fromiter(chain.from_iterable(values), np.int32, ends[-1])))
 
     def whole(batches):
         import pyarrow as pa
@@ -308,17 +309,19 @@ def decode_texts(encoded: DataFrame, model_path: str, id_col: str = "doc_id") ->
         model = f.read()
 
     def decode(batches):
+        import numpy as np
         import pyarrow as pa
+        import pyarrow.compute as pc
 
         pieces = pieces_of(model)
-        table = [bytes([pieces.byte_of[i]]) if i in pieces.byte_of else t.encode() for i, t in enumerate(pieces.texts)]
+        table = pa.array([bytes([pieces.byte_of[i]]) if i in pieces.byte_of else t.encode() for i, t in enumerate(pieces.texts)])
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [
-                    b"".join(map(table.__getitem__, ids.values.to_pylist() if ids.is_valid else [])).decode("utf-8", "replace").replace(SPACE, " ")[1:]
-                    for ids in part.column(1)
-                ]
+                ids = part.column(1)
+                ends = np.r_[0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy())]
+                joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), table.take(ids.flatten())), b"")
+                texts = [text.decode("utf-8", "replace").replace(SPACE, " ")[1:] for text in joined.to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[id_col, "ids", "text"])
 
     rows = encoded.select(id_col, "ids")
