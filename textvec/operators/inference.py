@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from textvec.functions._col import as_col
 from textvec.functions.predictions import PREDICTIONS_TYPE, first_prediction
-from textvec.operators.models import loaded, ship_with_tasks
+from textvec.operators.models import loaded, model_key, ship_with_tasks
 
 EMBED_RESULT = T.StructType(
     [
@@ -89,10 +89,11 @@ def encode_column(encoder, text: Column | str, batch_size: int = 256) -> Column:
     text column; NULL text and rows the encoder fails on get an error and a
     NULL embedding. Vectors are kept as the encoder returns them."""
     ship_with_tasks(encoder)
+    key = model_key(encoder)
 
     @F.pandas_udf(EMBED_RESULT)
     def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = loaded(encoder)
+        model = loaded(encoder, key)
         for texts in batches:
             embs: list = [None] * len(texts)
             errs: list = [None] * len(texts)
@@ -135,10 +136,11 @@ def predict_column(classifier, text: Column | str, batch_size: int = 256) -> Col
     """``array<struct<label, score>>`` of the classifier on a text column,
     best class first; NULL text gives an empty list."""
     ship_with_tasks(classifier)
+    key = model_key(classifier)
 
     @F.pandas_udf(PREDICTIONS_TYPE)
     def _predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = loaded(classifier)
+        model = loaded(classifier, key)
         for texts in batches:
             out: list = [[] for _ in range(len(texts))]
             present = [i for i in range(len(texts)) if texts.iloc[i] is not None]

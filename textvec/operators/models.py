@@ -153,26 +153,28 @@ def _process_cache() -> dict:
     return holder.models
 
 
-#: Models seen by this task and the hashes of their contents.
-_KEYS: dict = {}
+def model_key(model: object) -> str:
+    """A name for exactly this model: its class and a hash of its contents, weights in
+    lists and arrays too, the same in every process."""
+    from hashlib import sha256
+
+    from pyspark import cloudpickle
+
+    kind = type(model)
+    # Sets have an order of their own in each process.
+    held = {k: sorted(v, key=repr) if isinstance(v, (set, frozenset)) else v for k, v in vars(model).items()}
+    return f"{kind.__module__}.{kind.__qualname__}-{sha256(cloudpickle.dumps(held)).hexdigest()}"
 
 
-def loaded(model: object) -> object:
-    """The ready-to-use model, loaded once per Python worker.
+def loaded(model: object, key: str | None = None) -> object:
+    """The ready-to-use model, loaded once per Python worker; ``key`` is its
+    ``model_key``, which callers work out once before tasks are made.
 
     Models with a ``load()`` method are loaded on first use in each worker
     and kept for later tasks; an exception while loading propagates and fails
     the task (and so the job), unlike a failure on one row.
     """
-    from hashlib import sha256
-
-    from pyspark import cloudpickle
-
-    key = _KEYS.get(id(model))
-    if key is None or key[0] is not model:
-        held = sha256(cloudpickle.dumps(vars(model))).hexdigest()  # weights in lists and arrays too
-        key = _KEYS[id(model)] = (model, (type(model).__module__, type(model).__qualname__, held))
-    key = key[1]
+    key = key or model_key(model)
     cache = _process_cache()
     ready = cache.get(key)
     if ready is None:
