@@ -10,7 +10,8 @@ A collection is a folder holding
   variant of the undeclared fields), grouped in ``list_id=<n>/`` folders when
   an index is built;
 * ``replaced/v=<version>/load=<load>/``  ids whose earlier rows that load replaced;
-* ``centroids/v=<version>/``  the inverted-file centroids, when indexed.
+* ``centroids/v=<version>/``  the inverted-file centroids, when indexed. Lists that
+  were split have none; their rows lie in the lists of their parts.
 
 Every change first writes its files and then the manifest, so readers see the
 collection as it was or as it becomes, and what a stopped job left behind is never
@@ -33,6 +34,7 @@ from pyspark.sql import types as T
 from textvec.functions.text import CONTENT_LIMIT, ID_LIMIT, TITLE_LIMIT, truncate_text
 from textvec.functions.vectors import EMBEDDING_DIM, all_finite
 from textvec.operators.ivf import assign_lists, build_ivf_index, load_centroids
+from textvec.operators.list_splits import split_lists, with_parts
 from textvec.session import materialize, path_exists
 
 
@@ -142,6 +144,8 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("number", T.LongType()),
         T.StructField("loads", T.ArrayType(T.StringType())),
         T.StructField("replacing", T.ArrayType(T.StringType())),
+        T.StructField("centroids_version", T.StringType()),
+        T.StructField("split_lists", T.ArrayType(T.IntegerType())),
     ]
 )
 
@@ -170,16 +174,16 @@ class VectorCollection:
         return CollectionSpec(**json.loads(self.manifest()["spec"]))
 
     def _write_manifest(self, spec: CollectionSpec, version: str, nlist: int | None, loads: list[str],
-                        replacing: list[str] = ()) -> None:
+                        replacing: list[str] = (), centroids_version: str | None = None, split_lists: list[int] = ()) -> None:
         """Add a manifest with the next number. The earlier ones stay, so a stop at any
-        moment leaves a readable collection."""
+        moment leaves a readable collection. Centroids have the rows' version if no other is given."""
         path = f"{self.root}/manifest"
         number = 1
         if path_exists(self.spark, path):
             last = self.spark.read.schema(MANIFEST_SCHEMA).parquet(path).agg(F.max("number")).first()[0]
             number = (last or 0) + 1
         row = (spec.name, json.dumps(asdict(spec)), spec.dim, spec.metric, spec.encoder, version, nlist, number,
-               list(loads), list(replacing))
+               list(loads), list(replacing), centroids_version or version, list(split_lists))
         self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(path)
         self._manifest = dict(zip(MANIFEST_SCHEMA.fieldNames(), row))
 
@@ -195,7 +199,8 @@ class VectorCollection:
         schema = self.spec().schema.add("load", T.StringType())
         if m["nlist"] is not None:
             schema = schema.add("list_id", T.IntegerType())
-        return self._read_loads("rows", m["loads"], schema)
+        written = self._read_loads("rows", m["loads"], schema)
+        return written.where(~F.col("list_id").isin(m["split_lists"])) if m["split_lists"] else written
 
     def rows(self) -> DataFrame:
         """The stored rows (with ``list_id`` when indexed), without replaced ones."""
@@ -231,7 +236,7 @@ class VectorCollection:
         m = self.manifest()
         if m["nlist"] is None:
             return None
-        return self.spark.read.parquet(self._centroids_path(m["rows_version"]))
+        return self.spark.read.parquet(self._centroids_path(m["centroids_version"]))
 
     def _centroids_path(self, version: str) -> str:
         return f"{self.root}/centroids/v={version}"
@@ -277,7 +282,7 @@ class VectorCollection:
         if replaced is not None:
             replaced.select("id").write.parquet(f"{self.root}/replaced/v={m['rows_version']}/load={load}")
             replacing.append(load)
-        self._write_manifest(spec, m["rows_version"], m["nlist"], [*m["loads"], load], replacing)
+        self._write_manifest(spec, m["rows_version"], m["nlist"], [*m["loads"], load], replacing, m["centroids_version"], m["split_lists"])
 
     def append(self, accepted: DataFrame) -> DataFrame:
         """Append accepted rows whose id the collection does not hold yet;
@@ -320,6 +325,34 @@ class VectorCollection:
         self._write_rows(self.rows(), version, load, spec, indexed=centroids is not None)
         self._write_manifest(spec, version, m["nlist"], [load])
 
+    def split_full_lists(self, limit: float) -> DataFrame:
+        """Split the lists with more than ``limit`` rows until no part has more, unless its
+        vectors are all equal. Searches and appends use the parts in place of the list;
+        the files of all other lists stay as they are. Returns (id, list_id, part) of the
+        rows of split lists: the list they were in and the halves they fell in, as digits."""
+        m, spec, load = self.manifest(), self.spec(), _new_load()
+        centroids, rows = self.centroids(), self.rows()
+        if centroids is None:
+            raise ValueError("the collection has no index")
+        full = [r["list_id"] for r in rows.groupBy("list_id").count().where(F.col("count") > limit).collect()]
+        held = materialize(rows.where(F.col("list_id").isin(full)), "full_lists")
+        splits = split_lists(held, limit)
+        ids, _ = load_centroids(centroids)
+        parts = sorted(node for node in splits.means if node[1])
+        numbers = {node: int(ids.max()) + n for n, node in enumerate(parts, 1)}
+        gone = sorted({number for number, _ in parts})
+        moved = with_parts(held.where(F.col("list_id").isin(gone)), splits, numbers)
+        moved = materialize(moved, "split_rows")
+        if gone:
+            version = uuid.uuid4().hex
+            added = self.spark.createDataFrame([(numbers[n], splits.means[n].tolist()) for n in parts], "list_id int, centroid array<double>")
+            left = centroids.where(~F.col("list_id").isin(gone)).select("list_id", F.col("centroid").cast("array<double>"))
+            left.union(added).coalesce(1).write.parquet(self._centroids_path(version))
+            self._write_rows(moved.drop("list_id").withColumnRenamed("new_list", "list_id"), m["rows_version"], load, spec, indexed=True)
+            self._write_manifest(spec, m["rows_version"], len(ids) - len(gone) + len(parts), [*m["loads"], load], m["replacing"],
+                                 version, [*m["split_lists"], *gone])
+        return moved.select("id", "list_id", "part")
+
     def overwrite(self, accepted: DataFrame) -> None:
         """Replace all rows (and drop the index) with ``accepted``."""
         self.switch_to(self.stage(accepted))

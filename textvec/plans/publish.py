@@ -164,6 +164,18 @@ def updated_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*COLLECTION_FIELDS, "list_id", "outcome")
 
 
+def split_collection_lists(spark: SparkSession, data_dir: str, times_average: float = 2.0) -> DataFrame:
+    """Append a data folder's embedded batch to its stored, indexed collection, then split
+    the lists that hold more than ``times_average`` as many rows as lists do on average.
+    Every row with the list it was in and, if that was split, its part."""
+    coll = _stored_collection(spark, data_dir, "split_lists", indexed=True)
+    accepted, _ = split_rejects(conform_collection(read_table(spark, data_dir, "article_vectors"), coll.spec()))
+    coll.append(accepted)
+    before = coll.rows().select("id", "list_id")
+    split = coll.split_full_lists(times_average * before.count() / coll.manifest()["nlist"])
+    return before.join(split.select("id", "part"), "id", "left").select("id", "list_id", F.coalesce("part", F.lit("")).alias("part"))
+
+
 def load_outcomes(batch: DataFrame, stored_ids: DataFrame, spec: CollectionSpec) -> DataFrame:
     """What a load does with each batch row: its refusal reason, or
     ``already_present`` for an accepted id the collection holds, or
@@ -217,6 +229,7 @@ __all__ = [
     "publish_rejects_summary",
     "published_collection",
     "reloaded_collection",
+    "split_collection_lists",
     "stored_spec",
     "truncated_fields",
     "update_collection_job",
