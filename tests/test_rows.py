@@ -14,6 +14,20 @@ def test_filter_confident_bounds(spark):
     assert len(kept) == 2 and kept[0]["score"] == 0.951
 
 
+def test_projection_and_catalog(spark, scratch):
+    from textvec.operators.rows import project_columns
+    from textvec.sources.catalog import overwrite_table, register_view, scan_table
+
+    people = register_view(spark, [(1, "Alice"), (2, None)], "people_of_the_test", "id int, name string")
+    assert spark.sql("SELECT count(*) FROM people_of_the_test").first()[0] == people.count() == 2
+    renamed = project_columns(people, {"name": "title", "id": "key"})
+    assert renamed.columns == ["title", "key"] and project_columns(people, ["name"]).columns == ["name"]
+    name = "projected_" + scratch.rsplit("-", 1)[-1].lower()
+    overwrite_table(renamed, name, f"{scratch}/t")
+    overwrite_table(renamed.select("key", "title").where("key = 1"), name)
+    assert [tuple(r) for r in scan_table(spark, name).collect()] == [("Alice", 1)]
+
+
 def test_quarantine_law(spark):
     df = spark.createDataFrame([(1,), (None,), (3,)], "x int")
     kept, rejected = quarantine_rows(df, [(F.col("x").isNull(), "null_x"), (F.col("x") > 2, "big")])

@@ -10,7 +10,7 @@ from textvec.operators.models import HashingEncoder
 from textvec.plans.articles import embed_articles
 from textvec.plans.tags import clean_tags
 from textvec.sources.tables import ARTICLES, TAGGED_POSTS, read_stream
-from textvec.streaming import clean_tags_stream, embed_articles_stream
+from textvec.streaming import clean_tags_stream, embed_articles_stream, embedded_articles
 
 
 def _tag_rows(start, n):
@@ -54,7 +54,10 @@ def test_article_upsert_keeps_smallest_id(spark, scratch):
     target, ckpt = f"{scratch}/t", f"{scratch}/ck"
     enc = HashingEncoder()
     embed_articles_stream(read_stream(spark, src, "articles", max_files=1), target, ckpt, enc).awaitTermination()
-    got = spark.read.parquet(target).drop("bucket")
+    files = set(spark.read.parquet(target).inputFiles())
+    embed_articles_stream(read_stream(spark, src, "articles", max_files=1), target, ckpt, enc).awaitTermination()
+    assert files == set(spark.read.parquet(target).inputFiles())
+    got = embedded_articles(spark, target)
     want = embed_articles(spark.read.schema(ARTICLES).parquet(src), enc).where(F.col("reason").isNull())
     cols = ["id", "content_clean", "embedding"]
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))

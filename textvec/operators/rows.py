@@ -87,29 +87,25 @@ def dedupe_exact(df: DataFrame, text: str = "content_clean", order_by: str = "id
 
     Written as a grouped ``min`` over the row rather than a window so that the
     partial aggregate runs before the shuffle: a content repeated across a
-    third of the table costs one row per map task, not one giant sort.
+    third of the table costs one row per map task, not one giant sort. Rows are
+    dealt by the text's SHA-256, so each text is shuffled once.
     """
-    key = "__key"
     best = "__best"
-    out = (
-        df.groupBy(F.col(text).alias(key))
+    return (
+        df.groupBy(F.sha2(F.col(text), 256).alias("__key"))
         .agg(F.min(_ordered_row(df, order_by)).alias(best))
         .select(*[F.col(f"{best}.{c}").alias(c) for c in df.columns])
     )
-    return out
 
 
 def dedupe_dropped(df: DataFrame, text: str = "content_clean", order_by: str = "id") -> DataFrame:
     """Rows ``dedupe_exact`` drops, each with ``survivor_id`` and the group's
     ``fingerprint`` (MD5 of ``text``, NULL for the NULL group). Repeats of the
     surviving row itself are reported too, so that reported rows plus
-    survivors always equal the input. The rows are written once with a number
-    each, which tells such repeats from the survivor."""
-    best = "__best"
-    key = "__key"
-    number = "__number"
-    rows = materialize(df.withColumn(number, F.monotonically_increasing_id()), "numbered_rows")
-    best_rows = rows.groupBy(F.col(text).alias(key)).agg(F.min(_ordered_row(rows, order_by)).alias(best))
-    best_rows = best_rows.select(key, F.col(f"{best}.{order_by}").alias("survivor_id"), F.col(f"{best}.{number}").alias(best))
-    joined = rows.select(order_by, text, number).join(best_rows, F.col(text).eqNullSafe(F.col(key)))
-    return joined.where(F.col(number) != F.col(best)).select(order_by, "survivor_id", F.md5(F.col(key)).alias("fingerprint"))
+    survivors always equal the input. Ids and hashes are written once with a
+    number for each row, which tells such repeats from the survivor."""
+    rows = df.select(F.col(order_by), F.sha2(F.col(text), 256).alias("_key"), F.md5(F.col(text)).alias("fingerprint"))
+    rows = materialize(rows.withColumn("_number", F.monotonically_increasing_id()), "numbered_rows")
+    best = rows.groupBy(F.col("_key").alias("_group")).agg(F.min(F.struct(F.col(order_by).alias("id"), "_number")).alias("_best"))
+    joined = rows.join(best, F.col("_key").eqNullSafe(F.col("_group"))).where(F.col("_number") != F.col("_best._number"))
+    return joined.select(order_by, F.col("_best.id").alias("survivor_id"), "fingerprint")

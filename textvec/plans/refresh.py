@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from textvec.operators.collection import CollectionSpec, VectorCollection, conform_collection
 from textvec.operators.models import HashingEncoder
-from textvec.operators.rows import filter_confident
+from textvec.operators.rows import filter_confident, project_columns
 from textvec.plans import _sql
 from textvec.plans.articles import ARTICLE_EMBEDDINGS_SQL, embed_articles
 from textvec.plans.copy import embed_copy
 from textvec.plans.publish import conformed_sql
 from textvec.plans.tags import clean_tags
 from textvec.session import path_exists, run_dir
-from textvec.sources.catalog import point_table_at, scan_table
+from textvec.sources.catalog import point_table_at, register_view, scan_table
 from textvec.sources.tables import COPY_MODEL_COLUMNS, SCHEMAS, table_path
 
 SOURCES = ("tagged_posts", "copy_posts", "articles")
@@ -56,8 +56,9 @@ def refresh_catalog_job(spark: SparkSession, names: Refresh, encoder, spec: Coll
     """Replace three tables and a collection by what the source tables hold now.
 
     Returns one row per target: rows read, written, refused with a reason and left
-    out (copy that is not confident, repeated articles). Refused rows lie beside the
-    files of their target, under ``refused=true``.
+    out (copy that is not confident, repeated articles); also the view
+    ``refresh_report``. Refused rows lie beside the files of their target, under
+    ``refused=true``.
     """
     spec = spec or CollectionSpec(name=f"articles_{encoder.name}", encoder=encoder.name)
     base = run_dir(spark, "refresh_catalog")
@@ -66,7 +67,7 @@ def refresh_catalog_job(spark: SparkSession, names: Refresh, encoder, spec: Coll
     tagged = clean_tags(source["tagged_posts"])
     tagged.write.parquet(f"{base}/tagged_clean")
     built = {"tagged_clean": (spark.read.schema(tagged.schema).parquet(f"{base}/tagged_clean"), 0)}
-    candidates = filter_confident(source["copy_posts"]).select(*COPY_MODEL_COLUMNS)
+    candidates = project_columns(filter_confident(source["copy_posts"]), COPY_MODEL_COLUMNS)
     built["copy_embedded"] = write_split(embed_copy(candidates, encoder), f"{base}/copy_embedded")
     built["articles_embedded"] = write_split(embed_articles(source["articles"], encoder), f"{base}/articles_embedded")
     accepted, refused = write_split(conform_collection(built["articles_embedded"][0], spec), f"{base}/collection_rows")
@@ -84,7 +85,7 @@ def refresh_catalog_job(spark: SparkSession, names: Refresh, encoder, spec: Coll
         suffix = "" if target == "tagged_clean" else "/refused=false"
         point_table_at(spark, names.targets[target], f"{base}/{target}{suffix}", written.schema)
     collection.switch_to(staged, spec)
-    return spark.createDataFrame(rows, REPORT)
+    return register_view(spark, rows, "refresh_report", REPORT)
 
 
 def refreshed_catalog(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:

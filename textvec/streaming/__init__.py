@@ -11,6 +11,7 @@ from textvec.streaming.copy_files import copy_files_stream, embedded_copy_files,
 from textvec.streaming.jobs import (
     clean_tags_stream,
     embed_articles_stream,
+    embedded_articles,
     load_collection_stream,
     search_requests_stream,
     search_volume_state,
@@ -25,6 +26,7 @@ from textvec.streaming.jobs import (
 __all__ = [
     "clean_tags_stream",
     "copy_files_stream",
+    "embedded_articles",
     "embedded_copy_files",
     "process_copy_files",
     "embed_articles_stream",

@@ -5,9 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from textvec.functions.text import content_fingerprint
 from textvec.operators.collection import VectorCollection, conform_collection
 from textvec.operators.inference import embed_text
 from textvec.operators.knn import knn_join
@@ -20,9 +20,9 @@ from textvec.plans.tags import clean_tags
 from textvec.session import materialize, path_exists, run_dir
 from textvec.sources.tables import ARTICLE_COLUMNS, TAGGED_POSTS, read_stream, read_table
 
-# Fingerprint buckets of the streamed article table; an upsert rewrites only
-# the buckets a micro-batch touches.
-ARTICLE_BUCKETS = 64
+# Columns of the log of embedded articles, which streams only add to.
+ARTICLE_LOG = T.StructType([T.StructField(c, T.StringType()) for c in ARTICLE_COLUMNS + ["content_key"]])
+ARTICLE_LOG = ARTICLE_LOG.add("row_hash", T.LongType()).add("embedding", T.ArrayType(T.DoubleType())).add("batch_id", T.LongType())
 # How much a micro-batch reads at most.
 BATCH_BYTES = 256 * 1024 * 1024
 
@@ -63,51 +63,42 @@ def stream_clean_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- article embedding ------------------------------------------------------------
 
 
-def _bucket(col: str = "content_clean") -> F.Column:
-    return F.pmod(F.xxhash64(F.coalesce(content_fingerprint(col), F.lit("-"))), F.lit(ARTICLE_BUCKETS))
+def append_article_batch(batch: DataFrame, batch_id: int, log: str, encoder) -> None:
+    """Add one micro-batch's articles to the log of embedded articles.
 
-
-def upsert_article_batch(batch: DataFrame, target: str, encoder) -> None:
-    """Merge one micro-batch of articles into the embedded table.
-
-    Per distinct content the row with the smallest id is kept; only rows
-    that become survivors are embedded, and only the fingerprint buckets the
-    batch touches are rewritten. Rerunning a batch leaves the same table.
+    Per distinct content only the row with the smallest id can count, so others, and
+    those that the log already has a smaller id for, are left out before the encoder
+    runs. Nothing stored is rewritten; a repeated batch replaces its own rows.
     """
     spark = batch.sparkSession
-    incoming = batch.select(*ARTICLE_COLUMNS).withColumn("bucket", _bucket())
-    touched = incoming.select("bucket").distinct()
-    stored = None
-    if path_exists(spark, target):
-        stored = spark.read.parquet(target).join(F.broadcast(touched), "bucket", "left_semi")
-    candidates = incoming.withColumn("embedding", F.lit(None).cast("array<double>"))
-    if stored is not None:
-        candidates = stored.select(*ARTICLE_COLUMNS, "embedding", "bucket").unionByName(candidates)
-    # Survivors by (content, id); a stored row wins over an identical new one
-    # because its embedding is already there.
-    ranked = candidates.withColumn("_new", F.col("embedding").isNull())
-    survivors = dedupe_exact(
-        ranked.select("id", "_new", *[c for c in ARTICLE_COLUMNS if c != "id"], "embedding", "bucket")
-    )
-    fresh = survivors.where(F.col("_new"))
-    embedded = embed_text(with_titled_text(fresh.drop("embedding")), encoder, "model_text", error="_err")
-    embedded = embedded.where(F.col("_err").isNull()).select(*ARTICLE_COLUMNS, "embedding", "bucket")
-    kept = survivors.where(~F.col("_new")).select(*ARTICLE_COLUMNS, "embedding", "bucket")
-    result = materialize(kept.unionByName(embedded), "article_upsert")
-    (
-        result.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
+    row_hash = F.xxhash64(*ARTICLE_COLUMNS)
+    key = F.coalesce(F.sha2("content_clean", 256), F.lit("-"))
+    fresh = dedupe_exact(batch.select(*ARTICLE_COLUMNS)).withColumns({"content_key": key, "row_hash": row_hash})
+    if path_exists(spark, log):
+        stored = spark.read.schema(ARTICLE_LOG).parquet(log).where(F.col("batch_id") < batch_id)
+        stored = stored.select("content_key", F.col("id").alias("_id"), F.col("row_hash").alias("_hash"))
+        smaller = (F.col("_id") < F.col("id")) | (F.col("_id").isNull() & F.col("id").isNotNull())
+        same = F.col("_id").eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("row_hash"))
+        fresh = fresh.join(stored, (fresh.content_key == stored.content_key) & (smaller | same), "left_anti")
+    embedded = embed_text(with_titled_text(fresh), encoder, "model_text", error="_err").drop("model_text", "_err")
+    embedded.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch_id").parquet(log)
+
+
+def embedded_articles(spark: SparkSession, log: str) -> DataFrame:
+    """The log's articles, one for each distinct content: the one with the smallest id.
+    What the encoder failed on is left out."""
+    rows = spark.read.schema(ARTICLE_LOG).parquet(log).select(*ARTICLE_COLUMNS, "embedding")
+    return dedupe_exact(rows).where(F.col("embedding").isNotNull())
 
 
-def embed_articles_stream(source: DataFrame, target: str, checkpoint: str, encoder,
+def embed_articles_stream(source: DataFrame, log: str, checkpoint: str, encoder,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep an embedded table with one row per distinct content, upserted as
-    articles arrive."""
+    """Embed articles as they arrive, each distinct content once; ``embedded_articles``
+    reads the result."""
     writer = (
-        source.writeStream.foreachBatch(lambda df, _id: upsert_article_batch(df, target, encoder))
+        source.writeStream.foreachBatch(lambda df, batch_id: append_article_batch(df, batch_id, log, encoder))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -118,9 +109,9 @@ def stream_embed_articles(spark: SparkSession, data_dir: str, encoder=None) -> D
     """Stream a data folder's articles into an embedded table until caught up."""
     base = run_dir(spark, "stream_embed_articles")
     source = read_stream(spark, data_dir, "articles", max_bytes=BATCH_BYTES)
-    query = embed_articles_stream(source, f"{base}/table", f"{base}/checkpoint", encoder or HashingEncoder())
+    query = embed_articles_stream(source, f"{base}/log", f"{base}/checkpoint", encoder or HashingEncoder())
     _run_until_caught_up(query)
-    return spark.read.parquet(f"{base}/table").select(*ARTICLE_COLUMNS, "embedding")
+    return embedded_articles(spark, f"{base}/log")
 
 
 # -- collection loading -----------------------------------------------------------
