@@ -175,6 +175,38 @@ def test_archives_round_trip(spark, scratch):
         assert i == 2 or bytes(rows[i].payload).decode() == (html or "")
 
 
+def test_other_archives(spark, scratch):
+    """An archive of version 1.0, made up for the test, with a field that repeats."""
+    def record(kind, name, body, *more):
+        head = [f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", *more, f"Content-Length: {len(body)}"]
+        return "WARC/1.0\r\n" + "\r\n".join(head) + "\r\n\r\n" + body + "\r\n\r\n"
+
+    http = "Content-Type: application/http;msgtype=response"
+    text = record("warcinfo", "i", "software: x") + "".join(record("response", f"r{i}", f"HTTP/1.1 200 OK\r\n\r\nWARC/1.{i}", http) for i in range(3))
+    text += record("metadata", "m", "outlink: a b\r\noutlink: http://c\r\nvia: d\r\nempty:\r\n", "WARC-Concurrent-To: <r1>")
+    os.makedirs(f"{scratch}/w")
+    with open(f"{scratch}/w/one.warc", "w", newline="") as f:
+        f.write(text)
+    records = warc.read_records(spark, f"{scratch}/w")
+    assert sorted(r.type for r in records.collect()) == ["metadata", "response", "response", "response", "warcinfo"]
+    found = {r.record_id: r for r in warc.captures(records).collect()}
+    assert {i: bytes(r.payload) for i, r in found.items()} == {f"<r{i}>": f"WARC/1.{i}".encode() for i in range(3)}
+    assert found["<r1>"].metadata == {"outlink": "a b\nhttp://c", "via": "d", "empty": ""} and found["<r0>"].metadata is None
+    with open(f"{scratch}/w/one.warc", "a", newline="") as f:
+        f.write("what is this?")
+    with pytest.raises(Exception, match="followed by data"):
+        warc.read_records(spark, f"{scratch}/w").collect()
+
+
+def test_repeated_and_no_pages(spark, scratch):
+    pages = spark.createDataFrame([PAGES[0], PAGES[0]], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/twice")
+    rows = warc.captures(warc.read_records(spark, f"{scratch}/twice")).collect()
+    assert [(r.type, r.metadata["page-id"]) for r in rows] == [("response", "1")] * 2
+    warc.write_archives(pages.filter("false"), f"{scratch}/none")
+    assert warc.captures(warc.read_records(spark, f"{scratch}/none")).count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up texts: those with one of two marked words are labelled toxic."""
     texts = [(i, f"plain talk number{i % 9} " + ("vileword" if i % 5 == 0 else "otherword" if i % 5 == 1 and i % 2 else "kind")) for i in range(400)]

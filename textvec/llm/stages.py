@@ -41,15 +41,16 @@ def rows_of(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> Dat
 
 
 def without_toxic(
-    docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = ("quality", "toxic"), threshold: float = 0.5,
+    docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = ("quality", "toxic"), threshold: float | None = None,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """The documents whose last category stays under ``threshold``; all of them without usable labels."""
+    """The documents whose last category stays under ``threshold``, by default the chain's
+    own; all of them without usable labels."""
     chain = fit_chain(docs, labels, list(categories), id_col=id_col, text_col=text_col)
     if chain is None or chain.models[-1][0] != categories[-1]:
         return docs
     scored = chain.transform(docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text")))
-    return scored.filter(F.col(f"p_{categories[-1]}") < threshold).select("doc.*")
+    return scored.filter(F.col(f"p_{categories[-1]}") < (chain.threshold if threshold is None else threshold)).select("doc.*")
 
 
 def without_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from textvec.llm.url_filter import url_host, url_path
 
-VERSION = "WARC/1.1\r\n"
+#: What every record begins with; "1" or "0" follows, the minor version.
+MARK = "WARC/1."
+VERSION = MARK + "1\r\n"
 END = "\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -88,10 +90,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the archives under ``path``: its headers, ``head`` (the HTTP
     head, or the whole block of other records) and ``payload`` (what follows an HTTP head).
 
-    Files are read as a stream, cut at the version line; a record whose block holds
-    such a line is put together again by its length. A record cut short ends the job.
+    Files of version 1.0 and 1.1 are read as a stream, cut where a version line may begin;
+    a record whose block holds the like is put together again by its length. A record cut
+    short, and data between records, end the job.
     """
-    mark = VERSION.encode()
+    mark = MARK.encode()
 
     def parse(batches):
         import pyarrow as pa
@@ -124,6 +127,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     headers, end = record_of(data, head)
                     start = head + 4
                 if len(data) >= end:
+                    if data[end:].strip(b"\r\n"):
+                        raise ValueError("a WARC record is followed by data that is none")
                     found.append((headers, data[start:end]))
                     size += end
                     headers = None
@@ -136,7 +141,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             raise ValueError("a WARC record is cut short")
 
     columns = ["type", "record_id", "concurrent_to", "refers_to", "target_uri", "date", "payload_digest", "head", "payload"]
-    lines = spark.read.option("lineSep", VERSION).text(path).select(F.col("value").cast("binary"))
+    lines = spark.read.option("lineSep", MARK).text(path).select(F.col("value").cast("binary"))
     return lines.mapInArrow(parse, ", ".join(f"{c} {'binary' if c == 'payload' else 'string'}" for c in columns))
 
 
@@ -147,8 +152,14 @@ def captures(records: DataFrame) -> DataFrame:
 
     Requests and metadata that name no record here make a row of their own without
     a response. Of several requests or metadata records of one capture, the one
-    with the smallest identifier counts.
+    with the smallest identifier counts. The values of a metadata field that occurs several
+    times are given as lines. Repeated records give repeated captures.
     """
+    lines = F.filter(F.split(F.col("metadata.fields"), "\r\n"), lambda line: line.contains(":"))
+    name = lambda line: F.trim(F.substring_index(line, ":", 1))
+    value = lambda line: F.regexp_replace(line, r"^[^:]*:\s*", "")
+    names = F.array_distinct(F.transform(lines, name))
+    values = F.transform(names, lambda n: F.array_join(F.transform(F.filter(lines, lambda line: name(line) == n), value), "\n"))
     main = records.filter(F.col("type").isin("response", "revisit")).select(
         "record_id", "type", "target_uri", "date", "refers_to", F.regexp_replace("payload_digest", "^sha256:", "").alias("payload_digest"), "payload",
     )
@@ -158,6 +169,6 @@ def captures(records: DataFrame) -> DataFrame:
         records.filter(F.col("type").isin("request", "metadata"))
         .groupBy(F.coalesce("concurrent_to", "record_id").alias("record_id"))
         .agg(of("request", "target_uri", F.col("head").alias("http")).alias("request"), of("metadata", F.col("head").alias("fields")).alias("metadata"))
-        .withColumn("metadata", F.str_to_map(F.rtrim(F.col("metadata.fields")), F.lit("\r\n"), F.lit(": ")))
+        .withColumn("metadata", F.map_from_arrays(names, values))
     )
     return main.join(others, "record_id", "full")
