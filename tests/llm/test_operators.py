@@ -2,13 +2,14 @@
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
 import references as ref
 
 from textvec.llm import (
-    exact_copies, license_scan, near_duplicates, packing, repeated_paragraphs, repetition, stages, subwords, toxicity, url_filter, warc,
+    exact_copies, license_scan, near_duplicates, packing, repeated_paragraphs, repetition, stages, subwords, toxicity, url_filter, verbatim, warc,
 )
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
@@ -72,7 +73,7 @@ def test_passages_inside_sentences_are_found_whole(spark):
     around = lambda name: " ".join(f"{name}{i}" for i in range(40))
     texts = [f"{around('a')} {passage} {around('b')}", f"{around('c')}\n{passage} {around('d')}", " ".join(["again"] * 60)]
     assert repeated_texts(spark, texts) == {
-        (0, passage, True), (1, passage, False), (2, " ".join(["again"] * 25), True), (2, " ".join(["again"] * 25), False),
+        (0, passage, True), (1, passage, False), (2, " ".join(["again"] * 25), True), (2, " ".join(["again"] * 35), False),
     }
     assert not repeated_texts(spark, [t.replace("copied24 ", f"other{i} ") for i, t in enumerate(texts[:2])])
 
@@ -84,13 +85,41 @@ def test_passages_of_short_lines_and_without_spaces_are_found(spark):
     assert {(0, menu, True), (1, menu, False), (2, signs, True), (3, signs, False)} <= repeated_texts(spark, texts)
 
 
-def test_short_lines_make_paragraphs_long_enough_to_compare():
-    long = "This line has more than five words.\n"
-    text = long + "".join(f"Street {i}\n" for i in range(30)) + long
-    ends, sizes, words = repeated_paragraphs.paragraphs(text)
-    assert ends[-1] == len(text) and sizes.sum() == len(words) == 74
-    assert sizes[0] == 7 and (sizes[1:-3] >= 5).all() and sizes.max() < 25
-    assert len(repeated_paragraphs.paragraphs("一二三四五六。七八九十")[2]) == 11
+def test_every_repeat_is_found(spark):
+    """By brute force: the words covered are those of every window that stands earlier too."""
+    chance = random.Random(3)
+    phrases = [[f"w{chance.randrange(40)}" for _ in range(chance.choice([3, 9, 30, 45]))] for _ in range(12)]
+    texts = [sum(chance.choices(phrases, k=chance.randrange(1, 9)), []) + [f"own{i}"] for i in range(60)] + [["a", "b", "c"] * 40, []]
+    want, seen = set(), {}
+    for i, words in enumerate(texts):
+        for at in range(len(words) - 24):
+            first = seen.setdefault(tuple(words[at : at + 25]), (i, at))
+            if first[0] != i or at >= first[1] + 25:
+                want |= {(i, at + k) for k in range(25)}
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    got = set()
+    for r in verbatim.verbatim_repeats(docs).filter("not kept").collect():
+        before = " ".join(texts[r.doc_id])[: r.start].count(" ")
+        got |= {(r.doc_id, before + k) for k in range(r.words)}
+    assert got == want and len(want) > 1000
+
+
+def test_paragraphs_are_found_again_in_other_text(spark):
+    """An edit in a long paragraph leaves it similar; all others are equal."""
+    words = [f"w{i * i % 7919}" for i in range(3000)]
+    edited = [f"new{i}" for i in range(40)] + words[:1500] + ["edited"] + words[1501:]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    rows = repeated_paragraphs.paragraph_rows(docs, 5, 4, 25, "doc_id", "text").collect()
+    nodes = [{r.node for r in rows if r.id == i} for i in (1, 2)]
+    assert len(nodes[0]) > 30 and len(nodes[0] - nodes[1]) <= 4 and min(r.words for r in rows) >= 25
+
+
+def test_paragraphs_with_small_edits_are_found(spark):
+    words = [f"w{i * i % 7919}" for i in range(6000)]
+    texts = [" ".join(words), " ".join(f"edited{i}" if i % 150 == 75 else w for i, w in enumerate(words))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [texts[1][r.start : r.end] for r in repeated_paragraphs.repeated_paragraphs(docs).collect() if r.doc_id == 1 and not r.kept]
+    assert sum("edited" in text for text in found) >= 5
 
 
 def test_repetition_statistics(docs, texts, none):

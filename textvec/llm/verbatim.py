@@ -4,8 +4,10 @@ Every window of ``passage`` words that stands in several places is found, and
 touching windows with the same source are one stretch, so a repeat is reported
 from its first to its last word. Line ends and punctuation play no part.
 
-A window's anchor is the smallest hash among its shorter runs of words. Equal windows
-have equal anchors, so only windows whose anchor occurs more than once are written.
+A window's anchor is the smallest hash among its shorter runs of words, so neighbouring
+windows mostly share theirs. One row stands for such a span of windows, and only spans
+whose anchor occurs again are written. Inside a repeat whole spans are equal; single
+windows are compared only where spans with one anchor differ, as at a repeat's ends.
 """
 
 from __future__ import annotations
@@ -16,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textvec.llm.shingles import MIX, UNSPACED, mixed
-from textvec.session import materialize
+from textvec.llm.staging import Staging
 
-#: Bits of the filter of repeated anchors. A fuller filter lets more windows through, which are then counted in vain.
+#: Bits of the filter of anchors, two for each. A fuller filter lets more windows through, which are then compared in vain.
 FILTER_BITS, BLOCK_BITS = 27, 16
 CHARS_AT_ONCE = 500_000
 
@@ -65,23 +67,16 @@ def smallest_of(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - size + length], values[size - length :])
 
 
-def joined_texts(column, passage: int):
-    """(rows, at, starts, ends, anchors, windows) of many texts at a time: for every window of
-    words the text's row, its first word's number, where it starts and ends, and its hashes."""
+def joined_words(column):
+    """(rows, at, starts, nexts, hashes) of many texts at a time: for every word the text's
+    row, the word's number in it, where it and the next one start, and its hash."""
 
-    def windows(texts):
+    def joined(texts):
         rows, starts, hashes = zip(*[(np.full(len(s), row), s, h) for row, text in texts for s, h in [word_places(text)]])
         sizes = np.array([len(s) for s in starts])
         nexts = np.concatenate([np.r_[s[1:], len(text)] for s, (_, text) in zip(starts, texts) if len(s)] or [np.zeros(0, int)])
-        rows, starts, hashes = (np.concatenate(c) for c in (rows, starts, hashes))
-        if len(rows) < passage:
-            return None
-        at = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        n, short = len(rows) - passage + 1, max(1, passage // 3)
-        anchors = smallest_of(run_hashes(hashes, short), passage - short + 1)
-        whole = rows[:n] == rows[passage - 1 :]
-        found = rows[:n], at[:n], starts[:n], nexts[passage - 1 :], anchors, run_hashes(hashes, passage)
-        return tuple(c[whole] for c in found)
+        at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return np.concatenate(rows), at, np.concatenate(starts), nexts, np.concatenate(hashes)
 
     texts, chars = [], 0
     for row, value in enumerate(column):
@@ -90,9 +85,7 @@ def joined_texts(column, passage: int):
             texts.append((row, text))
             chars += len(text)
         if texts and (chars > CHARS_AT_ONCE or row == len(column) - 1):
-            found = windows(texts)
-            if found is not None and len(found[0]):
-                yield found
+            yield joined(texts)
             texts, chars = [], 0
 
 
@@ -101,18 +94,40 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, np.any([c[1:] != c[:-1] for c in columns], axis=0)])
 
 
-def repeated_anchors(docs: DataFrame, passage: int, text_col: str) -> np.ndarray:
-    """A bit for every anchor that occurs more than once, in bytes."""
+class Spans:
+    """Spans of neighbouring windows with one anchor, in joined texts. For every window:
+    ``rows``, ``at``, ``starts``, ``ends``, ``anchors`` and ``windows`` (hashes); for every
+    span its first window ``begin``, its ``size`` and ``whole``, a hash of its windows."""
+
+    def __init__(self, words, passage: int):
+        rows, at, starts, nexts, hashes = words
+        n, short = max(0, len(rows) - passage + 1), max(1, passage // 3)
+        inside = np.flatnonzero(rows[:n] == rows[len(rows) - n :])
+        self.rows, self.at, self.starts, self.ends = rows[inside], at[inside], starts[inside], nexts[inside + passage - 1]
+        self.begin = self.size = inside
+        if len(inside):
+            self.anchors = smallest_of(run_hashes(hashes, short), passage - short + 1)[inside]
+            self.windows = run_hashes(hashes, passage)[inside]
+            self.begin = changes(self.rows, self.anchors)
+            self.size = np.diff(np.r_[self.begin, len(inside)])
+            order = np.arange(len(inside)) - np.repeat(self.begin, self.size)
+            self.whole = mixed(np.add.reduceat(mixed(self.windows + order.astype(np.uint64) * MIX), self.begin))
+
+
+def anchor_filter(docs: DataFrame, passage: int, text_col: str) -> np.ndarray:
+    """Two bits for every anchor, in bytes: whether it occurs more than once, and whether
+    its spans differ."""
 
     def anchors(batches):
         import pyarrow as pa
 
         for batch in batches:
-            for rows, _, _, _, found, _ in joined_texts(batch.column(0), passage):
-                begin = changes(rows, found)
-                order = np.arange(len(found)) - np.repeat(begin, np.diff(np.r_[begin, len(found)]))
-                once = found[order % passage == 0]  # a longer stretch, as of one repeated word, repeats itself
-                yield pa.RecordBatch.from_arrays([pa.array(once.view(np.int64))], names=["anchor"])
+            for words in joined_words(batch.column(0)):
+                spans = Spans(words, passage)
+                if len(spans.begin):
+                    found, long = spans.anchors[spans.begin], spans.size > passage  # as of one repeated word, which repeats itself
+                    cells = np.r_[found, found[long]], np.r_[spans.whole, ~spans.whole[long]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in cells], names=["anchor", "whole"])
 
     def bits(table):
         import pyarrow as pa
@@ -121,9 +136,13 @@ def repeated_anchors(docs: DataFrame, passage: int, text_col: str) -> np.ndarray
         block[table.column("bit").to_numpy()] = True
         return pa.table({"block": table.column("block")[:1], "bits": pa.array([np.packbits(block).tobytes()], pa.binary())})
 
-    shared = docs.select(text_col).mapInArrow(anchors, "anchor long").groupBy("anchor").count().filter("count > 1")
-    place = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    places = shared.select(F.shiftright(place, BLOCK_BITS).alias("block"), place.bitwiseAND(F.lit(2**BLOCK_BITS - 1)).alias("bit")).distinct()
+    found = docs.select(text_col).mapInArrow(anchors, "anchor long, whole long").groupBy("anchor")
+    shared = found.agg(F.count(F.lit(1)).alias("places"), (F.min("whole") < F.max("whole")).alias("differ")).filter("places > 1")
+    place = F.shiftleft(F.shiftrightunsigned("anchor", 65 - FILTER_BITS), 1)
+    place = F.explode(F.when(F.col("differ"), F.array(place, place + 1)).otherwise(F.array(place)))
+    places = shared.select(place.alias("place")).select(
+        F.shiftright("place", BLOCK_BITS).alias("block"), F.col("place").bitwiseAND(F.lit(2**BLOCK_BITS - 1)).alias("bit")
+    ).distinct()
     known = np.zeros((2 ** (FILTER_BITS - BLOCK_BITS), 2**BLOCK_BITS // 8), np.uint8)
     for row in places.groupBy("block").applyInArrow(bits, "block long, bits binary").collect():
         known[row["block"]] = np.frombuffer(row["bits"], np.uint8)
@@ -131,32 +150,36 @@ def repeated_anchors(docs: DataFrame, passage: int, text_col: str) -> np.ndarray
 
 
 def window_spans(docs: DataFrame, passage: int, id_col: str, text_col: str) -> DataFrame:
-    """One row per span of neighbouring windows with the same repeated anchor: id, text
-    (a number for each row of ``docs``), at, last (words), start, end (characters),
-    whole (a hash of all its windows) and windows (at, start, end, window)."""
-    known = repeated_anchors(docs, passage, text_col)
+    """One row per span of windows with a repeated anchor: id, text (a number for each row
+    of ``docs``), at, last (words), start, end (characters), whole (a hash of all its
+    windows) and windows (start, end, window), empty if all spans with the anchor are equal."""
+    known = anchor_filter(docs, passage, text_col)
 
     def cut(batches):
         import pyarrow as pa
         from pyspark import TaskContext
 
         before = TaskContext.get().partitionId() << 33
+        ints = lambda c: pa.array(c, pa.int32())
         for batch in batches:
-            for found in joined_texts(batch.column(1), passage):
-                place = found[4] >> np.uint64(64 - FILTER_BITS)
-                again = (known[place >> np.uint64(3)] << (place & np.uint64(7)).astype(np.uint8)) & 128 > 0
-                rows, at, starts, ends, anchors, windows = (c[again] for c in found)
-                if not len(rows):
+            for words in joined_words(batch.column(1)):
+                spans = Spans(words, passage)
+                if not len(spans.begin):
+                    continue
+                place = spans.anchors[spans.begin] >> np.uint64(65 - FILTER_BITS)
+                pair = known[place >> np.uint64(2)] << (2 * (place & np.uint64(3))).astype(np.uint8)
+                again, differ = pair & 128 > 0, pair & 64 > 0
+                if not again.any():
                     continue
-                begin = changes(rows, anchors, at - np.arange(len(at)))
-                last = np.r_[begin[1:], len(rows)] - 1
-                order = np.arange(len(rows)) - np.repeat(begin, last - begin + 1)
-                whole = mixed(np.add.reduceat(mixed(windows + order.astype(np.uint64) * MIX), begin))
-                ints = lambda c: pa.array(c, pa.int32())
-                cells = pa.StructArray.from_arrays([ints(at), ints(starts), ints(ends), pa.array(windows.view(np.int64))], names=["at", "start", "end", "window"])
+                begin, size = spans.begin[again], spans.size[again]
+                last, rows = begin + size - 1, spans.rows[begin]
+                single = np.repeat(again & differ, spans.size)
+                cells = [ints(spans.starts[single]), ints(spans.ends[single]), pa.array(spans.windows[single].view(np.int64))]
+                offsets = ints(np.r_[0, np.cumsum(np.where(differ[again], size, 0))])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows[begin])), pa.array(before + rows[begin]), ints(at[begin]), ints(at[last] + passage),
-                     ints(starts[begin]), ints(ends[last]), pa.array(whole.view(np.int64)), pa.ListArray.from_arrays(ints(np.r_[begin, len(rows)]), cells)],
+                    [batch.column(0).take(pa.array(rows)), pa.array(before + rows), ints(spans.at[begin]), ints(spans.at[last] + passage),
+                     ints(spans.starts[begin]), ints(spans.ends[last]), pa.array(spans.whole[again].view(np.int64)),
+                     pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(cells, names=["start", "end", "window"]))],
                     names=["id", "text", "at", "last", "start", "end", "whole", "windows"],
                 )
             before += batch.num_rows
@@ -164,15 +187,15 @@ def window_spans(docs: DataFrame, passage: int, id_col: str, text_col: str) -> D
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("text", T.LongType())])
     for name in ("at", "last", "start", "end"):
         schema.add(name, T.IntegerType())
-    cell = T.StructType([T.StructField(n, T.IntegerType()) for n in ("at", "start", "end")]).add("window", T.LongType())
+    cell = T.StructType([T.StructField(n, T.IntegerType()) for n in ("start", "end")]).add("window", T.LongType())
     return docs.select(id_col, text_col).mapInArrow(cut, schema.add("whole", T.LongType()).add("windows", T.ArrayType(cell)))
 
 
-def with_source(rows: DataFrame, key: str) -> DataFrame:
+def with_source(rows: DataFrame, key: str, passage: int) -> DataFrame:
     """The rows with ``source``, the first place of their ``key``; null for that place
-    itself, for what overlaps it and for what stands in one place only."""
+    itself, for what begins within ``passage`` words of it and for what stands in one place only."""
     sources = rows.groupBy(key).agg(F.min(F.struct("id", "start", "text", "at", "last", "end")).alias("source"), F.count(F.lit(1)).alias("places"))
-    later = (F.col("text") != F.col("source.text")) | (F.col("at") >= F.col("source.last"))
+    later = (F.col("text") != F.col("source.text")) | (F.col("at") >= F.col("source.at") + passage)
     return rows.join(sources.filter("places > 1").drop("places"), key, "left").withColumn("source", F.when(later, F.col("source")))
 
 
@@ -182,30 +205,39 @@ def verbatim_repeats(docs: DataFrame, passage: int = 25, id_col: str = "doc_id",
 
     Each later stretch is a copy of the kept one of its component. The first place is
     the one with the smallest id, then the smallest start. Stretches can overlap where
-    a text repeats parts of several others.
+    a text repeats parts of several others. What a text repeats of itself without a
+    break, as one phrase many times over, is one stretch.
     """
-    spans = materialize(window_spans(docs, passage, id_col, text_col), "window_spans")
+    staging = Staging(docs.sparkSession)
+    found = staging.write(window_spans(docs, passage, id_col, text_col), "window_spans")
     # Of equal spans one is enough to find where else its windows stand.
-    spans = with_source(spans, "whole").withColumn("windows", F.when(F.col("source").isNull(), F.col("windows"))).drop("whole")
-    spans = materialize(spans, "spans")
-    windows = spans.filter("source is null").select("id", "text", F.explode("windows").alias("w")).select("id", "text", "w.*")
-    windows = with_source(windows.withColumn("last", F.col("at") + passage), "window")
+    spans = with_source(found, "whole", passage).withColumn("windows", F.when(F.col("source").isNull(), F.col("windows"))).drop("whole")
+    spans = staging.write(spans, "spans", done=["window_spans"])
+    windows = spans.filter("source is null").select("id", "text", "at", F.posexplode("windows").alias("nth", "w"))
+    windows = windows.select("id", "text", (F.col("at") + F.col("nth")).alias("at"), "w.*").withColumn("last", F.col("at") + passage)
     names = ["id", "text", "at", "last", "start", "end", "source"]
-    copies = spans.select(names).union(windows.select(names)).filter("source is not null")
-    copies = copies.withColumn("shift", F.col("at") - F.col("source.at")).withColumn("from", F.col("source.text"))
+    copies = spans.select(names).union(with_source(windows, "window", passage).select(names)).filter("source is not null")
+    own = F.col("text") == F.col("source.text")
+    copies = copies.withColumn("shift", F.when(own, 0).otherwise(F.col("at") - F.col("source.at"))).withColumn("from", F.col("source.text"))
     order = Window.partitionBy("text", "from", "shift").orderBy("at", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce(F.col("at") > reached, F.lit(True)).cast("int")
+    before = lambda place, limit: F.when(F.col("text") == F.col("from"), F.least(place, limit)).otherwise(place)
     stretches = (
         copies.withColumn("begins", begins).withColumn("nth", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("text", "from", "shift", "nth").agg(
-            F.first("id").alias("id"), F.min("start").alias("start"), F.max("end").alias("end"), (F.max("last") - F.min("at")).alias("words"),
+            F.first("id").alias("id"), F.min("start").alias("start"), F.max("end").alias("end"), F.min("at").alias("at"), F.max("last").alias("last"),
             F.first("source.id").alias("keep_id"), F.min("source.start").alias("first_start"), F.max("source.end").alias("first_end"),
+            F.min("source.at").alias("first_at"), F.max("source.last").alias("first_last"),
         )
+        .withColumn("words", F.col("last") - F.col("at"))
+        .withColumn("first_end", before(F.col("first_end"), F.col("start")))
+        .withColumn("first_words", before(F.col("first_last"), F.col("at")) - F.col("first_at"))
         .withColumn("component_id", F.xxhash64("from", "first_start", "first_end"))
+        .select("id", "start", "end", "words", "component_id", "keep_id", "first_start", "first_end", "first_words")
     )
-    stretches = materialize(stretches, "stretches")
-    kept = stretches.groupBy("component_id").agg(*[F.first(c).alias(c) for c in ("keep_id", "first_start", "first_end", "words")])
+    stretches = staging.write(stretches, "stretches", done=["spans"])
+    kept = stretches.groupBy("component_id").agg(*[F.first(c).alias(c) for c in ("keep_id", "first_start", "first_end", "first_words")])
     return stretches.select(F.col("id").alias(id_col), "start", "end", "words", "component_id", "keep_id", F.lit(False).alias("kept")).union(
-        kept.select("keep_id", "first_start", "first_end", "words", "component_id", "keep_id", F.lit(True))
+        kept.select("keep_id", "first_start", "first_end", "first_words", "component_id", "keep_id", F.lit(True))
     )
