@@ -25,6 +25,8 @@ from textvec.llm.shingles import MIX, mixed, smallest_hashes
 from textvec.llm.staging import Staging
 from textvec.llm.verbatim import changes, joined_words, run_hashes, smallest_of, verbatim_repeats
 
+#: Paragraphs are chosen over this many passages to each side. In shorter ones a single edit leaves less than 80 % in common.
+REACH = 2
 ROWS_IN_BAND = 2
 SYMBOLS = 16
 
@@ -34,18 +36,18 @@ def bands_for(similarity: float, recall: float) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity**ROWS_IN_BAND)))
 
 
-def paragraph_starts(rows: np.ndarray, runs: np.ndarray, whole: np.ndarray, passage: int) -> np.ndarray:
+def paragraph_starts(rows: np.ndarray, runs: np.ndarray, whole: np.ndarray, reach: int) -> np.ndarray:
     """The first word of every paragraph in joined texts: each text's first word, and where
-    the hash in ``runs`` is the smallest among the ``passage`` ones before and after it in
+    the hash in ``runs`` is the smallest among the ``reach`` ones before and after it in
     its text. Only runs that are ``whole`` lie in one text. Of equal hashes only the first
     one counts, so a text that repeats one phrase is not cut."""
     texts = changes(rows)
     number = np.repeat(np.arange(1, len(texts) + 1), np.diff(np.r_[texts, len(rows)]))[: len(runs)]
-    place = np.arange(len(runs)) + number * passage  # a gap between texts keeps them apart
-    padded = np.full(len(rows) + (len(texts) + 1) * passage, np.iinfo(np.uint64).max)
+    place = np.arange(len(runs)) + number * reach  # a gap between texts keeps them apart
+    padded = np.full(len(rows) + (len(texts) + 1) * reach, np.iinfo(np.uint64).max)
     padded[place[whole]] = runs[whole]
-    least = smallest_of(padded, passage)
-    chosen = whole & (runs < least[place - passage]) & (runs <= least[place + 1])
+    least = smallest_of(padded, reach)
+    chosen = whole & (runs < least[place - reach]) & (runs <= least[place + 1])
     return np.union1d(texts, np.flatnonzero(chosen))
 
 
@@ -64,7 +66,7 @@ def paragraph_rows(docs: DataFrame, size: int, bands: int, passage: int, id_col:
                 if len(rows) < max(size, passage):
                     continue
                 runs = run_hashes(hashes, size)
-                begin = paragraph_starts(rows, runs, rows[: len(runs)] == rows[size - 1 :], passage)
+                begin = paragraph_starts(rows, runs, rows[: len(runs)] == rows[size - 1 :], REACH * passage)
                 words = np.diff(np.r_[begin, len(rows)])
                 begin, words = begin[words >= max(size, passage)], words[words >= max(size, passage)]
                 if not len(begin):
