@@ -3,9 +3,9 @@
 Items (nodes) that share a key are candidates. Each carries a packed MinHash
 signature, compared before anything else is fetched. Within a key, every node is
 first compared with the first and the previous one in signature order only; those
-links merge most of a large group. Then only nodes that share a key but no component
-are compared, in blocks of bounded size, so no link between different groups is lost
-and no list of pairs is ever written.
+links merge most of a large group, and are all that a key of up to three nodes has. In
+larger ones, nodes that still share no component are compared in blocks of bounded
+size, so no link between different groups is lost and no list of pairs is ever written.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from textvec.session import materialize, shared_dir
 #: The most shingles that a part of a key's nodes holds on average; a node counts as
 #: ``ROW_WEIGHT`` besides its shingles, which bounds the nodes of a part as well.
 BLOCK_WEIGHT, ROW_WEIGHT = 2_000_000, 1_000
+#: Comparing every node with the first and the previous one covers all pairs of so many.
+FEW = 3
 
 
 def jaccard_at_least(a: Column, b: Column, percent: int) -> Column:
@@ -153,7 +155,7 @@ def links_in_block(table, percent: int, symbol_bits: int, most_different: int):
 def links_within_keys(
     filed: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int, symbol_bits: int, most_different: int, keys_of,
 ) -> DataFrame:
-    """Links (a, b) between different components of nodes that share a key.
+    """Links (a, b) between different components of nodes that share a key with more than ``FEW``.
 
     ``filed`` has (key, node, signature), ``nodes`` has (node, n, component). The
     nodes of a key are compared in one block, or, if they are too many, in a grid of
@@ -163,8 +165,8 @@ def links_within_keys(
     """
     parts = filed.select("key", "node").join(nodes, "node").groupBy("key").agg(
         F.ceil(F.sum(F.col("n") + ROW_WEIGHT) / BLOCK_WEIGHT).cast("int").alias("parts"),
-        F.min("component").alias("low"), F.max("component").alias("high"),
-    ).filter("low < high")
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"),
+    ).filter(F.col("low") < F.col("high")).filter(F.col("size") > FEW)
     parts = materialize(parts.select("key", "parts"), "keys_of_several_components")
     blocks = (
         filed.join(parts, "key").join(nodes.select("node", "component"), "node")
@@ -180,15 +182,18 @@ def links_within_keys(
 
 
 def links_in_order(filed: DataFrame, sets: DataFrame, percent: int, close: Callable[[Column, Column], Column]) -> DataFrame:
-    """Links (a, b) of nodes with the first and the previous one of a key in signature order."""
+    """Links (a, b) of nodes with the first and the previous one of a key in signature order.
+    A node is compared so under one of its keys, and under each where it is among the first ``FEW``."""
     order, other = Window.partitionBy("key").orderBy("signature", "node"), F.struct("node", "signature")
     near = lambda name: F.when(
         (F.col("node") != F.col(f"{name}.node")) & close(F.col("signature"), F.col(f"{name}.signature")), F.col(f"{name}.node")
     )
+    early = lambda name: F.collect_set(F.when(F.col("nth") <= FEW, near(name)))  # one for each key of the node at most
     pairs = (
         filed.withColumn("first", F.first(other).over(order)).withColumn("previous", F.lag(other).over(order))
-        .groupBy(F.col("node").alias("a")).agg(F.min(near("first")).alias("first"), F.min(near("previous")).alias("previous"))
-        .select("a", F.explode(F.array_distinct(F.array_compact(F.array("first", "previous")))).alias("b"))
+        .withColumn("nth", F.row_number().over(order)).groupBy(F.col("node").alias("a"))
+        .agg(F.array(F.min(near("first")), F.min(near("previous"))).alias("one"), early("first").alias("firsts"), early("previous").alias("others"))
+        .select("a", F.explode(F.array_distinct(F.array_compact(F.concat("one", "firsts", "others")))).alias("b"))
     )
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
     return pairs.join(side("a"), "a").join(side("b"), "b").filter(jaccard_at_least(F.col("a_set"), F.col("b_set"), percent)).select("a", "b")
