@@ -1,10 +1,11 @@
 """Batched model inference: stand-in models, failure handling, one model pass."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from textvec.operators.inference import classify_text, embed_text, map_batches
+from textvec.operators.inference import classify_text, embed_text, encoded_parts, map_batches
 from textvec.operators.models import HashingEncoder, LexiconClassifier
 
 
@@ -117,3 +118,10 @@ def test_models_that_hold_different_weights_are_told_apart():
 
     first, second = Encoder([1.0]), Encoder([2.0])
     assert loaded(first).weights == [1.0] and loaded(second).weights == [2.0]
+
+
+def test_vectors_leave_a_batch_in_parts():
+    texts = pd.Series(["one", None, "two", "three", None])
+    parts = list(encoded_parts(HashingEncoder(dim=8), texts, batch_size=2))
+    assert [len(p) for p in parts] == [2, 2, 1]
+    assert [e for p in parts for e in p["error"]] == [None, "null_text", None, None, "null_text"]

@@ -84,6 +84,20 @@ def _encode_batch(model, texts: list[str]) -> list[tuple[np.ndarray | None, str
     return out
 
 
+def encoded_parts(model, texts: pd.Series, batch_size: int) -> Iterator[pd.DataFrame]:
+    """The vectors and errors of a batch of texts, ``batch_size`` rows at a time: vectors
+    can be far larger than their texts, so a whole batch of them is never held."""
+    for start in range(0, len(texts), batch_size):
+        part = texts.iloc[start : start + batch_size].tolist()
+        present = [i for i, t in enumerate(part) if t is not None]
+        embs: list = [None] * len(part)
+        errs: list = [NULL_TEXT] * len(part)
+        results = _encode_batch(model, [part[i] for i in present]) if present else []
+        for i, (v, e) in zip(present, results):
+            embs[i], errs[i] = v, e
+        yield pd.DataFrame({"embedding": embs, "error": errs})
+
+
 def encode_column(encoder, text: Column | str, batch_size: int = 256) -> Column:
     """``struct<embedding array<double>, error string>`` of the encoder on a
     text column; NULL text and rows the encoder fails on get an error and a
@@ -95,18 +109,7 @@ def encode_column(encoder, text: Column | str, batch_size: int = 256) -> Column:
     def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = loaded(encoder, key)
         for texts in batches:
-            embs: list = [None] * len(texts)
-            errs: list = [None] * len(texts)
-            present = [i for i, t in enumerate(texts) if t is not None]
-            for i in range(len(texts)):
-                if texts.iloc[i] is None:
-                    errs[i] = NULL_TEXT
-            for start in range(0, len(present), batch_size):
-                idx = present[start : start + batch_size]
-                results = _encode_batch(model, [texts.iloc[i] for i in idx])
-                for i, (v, e) in zip(idx, results):
-                    embs[i], errs[i] = v, e
-            yield pd.DataFrame({"embedding": embs, "error": errs})
+            yield from encoded_parts(model, texts, batch_size)
 
     return _encode.asNondeterministic()(as_col(text))
 
