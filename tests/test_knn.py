@@ -1,12 +1,14 @@
 """k-nearest search, range pairs and the inverted-file index against brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from textvec.functions.vectors import l2_distance
 from textvec.operators.ivf import assign_lists, build_ivf_index, ivf_search, recall_by_nprobe
-from textvec.operators.knn import exact_sq_dist, knn_join, nearest_top_k, pairs_within
+from textvec.operators.knn import exact_sq_dist, knn_join, nearest_in_block, nearest_top_k, pairs_within
 
 
 def make_rows(n, dim, seed, dup_every=7):
@@ -54,6 +56,26 @@ def test_knn_join_matches_brute_force_with_small_cells(spark, collection):
         assert [(i, d) for _, i, d in sorted(hits)] == want[q]
 
 
+def test_exact_search_shuffles_hits_but_no_vectors(spark, collection):
+    _, _, df = collection
+    q = df.select(F.col("id").alias("qid"), F.col("embedding").alias("qv"))
+    hits = knn_join(df, q, 3, query_key="qid", query_vec="qv", exclude_self=True, share_vectors=False)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan or "CartesianProduct" in plan
+    assert "CoGroup" not in plan  # which shuffles each vector to every block of the other side
+
+
+def test_many_neighbours_of_many_queries_need_bounded_memory():
+    rng = np.random.default_rng(4)
+    queries, rows = rng.standard_normal((600, 256)), rng.standard_normal((128, 256))
+    tracemalloc.start()
+    query, row, distance = nearest_in_block(queries, rows, np.arange(128), 128)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(query) == 600 * 128 and sorted(row[:128]) == list(range(128)) and (np.diff(distance[:128]) >= 0).all()
+    assert peak < 60_000_000  # all differences at once are 157 MB
+
+
 def test_distances_equal_the_native_expression(spark, collection):
     ids, vecs, df = collection
     q = np.random.default_rng(3).standard_normal(16)
