@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textvec.session import run_dir
+from textvec.session import run_dir, short_lived_shuffles
 
 
 class Staging:
@@ -17,7 +17,8 @@ class Staging:
     def write(self, df: DataFrame, name: str, done: tuple[str, ...] | list[str] = ()) -> DataFrame:
         """``df`` written and read back. The tables ``done`` are not read after it any more."""
         path = run_dir(self.spark, name)
-        df.write.parquet(path)
+        with short_lived_shuffles(self.spark):
+            df.write.parquet(path)
         self.written[name] = path
         self.drop(*done)
         return self.spark.read.parquet(path)

@@ -152,7 +152,8 @@ def anchor_filter(docs: DataFrame, passage: int, text_col: str) -> np.ndarray:
 def window_spans(docs: DataFrame, passage: int, id_col: str, text_col: str) -> DataFrame:
     """One row per span of windows with a repeated anchor: id, text (a number for each row
     of ``docs``), at, last (words), start, end (characters), whole (a hash of all its
-    windows) and windows (start, end, window), empty if all spans with the anchor are equal."""
+    windows) and windows, arrays of their start and end (from the span's start, as small
+    numbers take less room) and hash, empty if all spans with the anchor are equal."""
     known = anchor_filter(docs, passage, text_col)
 
     def cut(batches):
@@ -174,12 +175,13 @@ def window_spans(docs: DataFrame, passage: int, id_col: str, text_col: str) -> D
                 begin, size = spans.begin[again], spans.size[again]
                 last, rows = begin + size - 1, spans.rows[begin]
                 single = np.repeat(again & differ, spans.size)
-                cells = [ints(spans.starts[single]), ints(spans.ends[single]), pa.array(spans.windows[single].view(np.int64))]
+                first = np.repeat(spans.starts[spans.begin], spans.size)[single]
+                cells = [ints(spans.starts[single] - first), ints(spans.ends[single] - first), pa.array(spans.windows[single].view(np.int64))]
                 offsets = ints(np.r_[0, np.cumsum(np.where(differ[again], size, 0))])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows)), pa.array(before + rows), ints(spans.at[begin]), ints(spans.at[last] + passage),
                      ints(spans.starts[begin]), ints(spans.ends[last]), pa.array(spans.whole[again].view(np.int64)),
-                     pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(cells, names=["start", "end", "window"]))],
+                     pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, cell) for cell in cells], names=["start", "end", "window"])],
                     names=["id", "text", "at", "last", "start", "end", "whole", "windows"],
                 )
             before += batch.num_rows
@@ -187,14 +189,19 @@ def window_spans(docs: DataFrame, passage: int, id_col: str, text_col: str) -> D
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("text", T.LongType())])
     for name in ("at", "last", "start", "end"):
         schema.add(name, T.IntegerType())
-    cell = T.StructType([T.StructField(n, T.IntegerType()) for n in ("start", "end")]).add("window", T.LongType())
-    return docs.select(id_col, text_col).mapInArrow(cut, schema.add("whole", T.LongType()).add("windows", T.ArrayType(cell)))
+    cells = T.StructType([T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("start", "end")]).add("window", T.ArrayType(T.LongType()))
+    return docs.select(id_col, text_col).mapInArrow(cut, schema.add("whole", T.LongType()).add("windows", cells))
 
 
-def with_source(rows: DataFrame, key: str, passage: int) -> DataFrame:
+def with_source(rows: DataFrame, key: str, passage: int, counted: str) -> DataFrame:
     """The rows with ``source``, the first place of their ``key``; null for that place
-    itself, for what begins within ``passage`` words of it and for what stands in one place only."""
-    sources = rows.groupBy(key).agg(F.min(F.struct("id", "start", "text", "at", "last", "end")).alias("source"), F.count(F.lit(1)).alias("places"))
+    itself, for what begins within ``passage`` words of it and for what stands in one place only.
+
+    The rows are shuffled once. For the grouping and the join to read the same shuffle, both
+    must read the same rows and columns: keys are never null, and places are counted by the
+    column that the grouping does not need otherwise (``counted``, never null)."""
+    rows = rows.filter(F.col(key).isNotNull()).repartition(key)
+    sources = rows.groupBy(key).agg(F.min(F.struct("id", "start", "text", "at", "last", "end")).alias("source"), F.count(counted).alias("places"))
     later = (F.col("text") != F.col("source.text")) | (F.col("at") >= F.col("source.at") + passage)
     return rows.join(sources.filter("places > 1").drop("places"), key, "left").withColumn("source", F.when(later, F.col("source")))
 
@@ -211,12 +218,15 @@ def verbatim_repeats(docs: DataFrame, passage: int = 25, id_col: str = "doc_id",
     staging = Staging(docs.sparkSession)
     found = staging.write(window_spans(docs, passage, id_col, text_col), "window_spans")
     # Of equal spans one is enough to find where else its windows stand.
-    spans = with_source(found, "whole", passage).withColumn("windows", F.when(F.col("source").isNull(), F.col("windows"))).drop("whole")
+    spans = with_source(found, "whole", passage, "windows").withColumn("windows", F.when(F.col("source").isNull(), F.col("windows"))).drop("whole")
     spans = staging.write(spans, "spans", done=["window_spans"])
-    windows = spans.filter("source is null").select("id", "text", "at", F.posexplode("windows").alias("nth", "w"))
-    windows = windows.select("id", "text", (F.col("at") + F.col("nth")).alias("at"), "w.*").withColumn("last", F.col("at") + passage)
+    windows = spans.filter("source is null").select("id", "text", "at", "start", F.posexplode(F.arrays_zip("windows.start", "windows.end", "windows.window")).alias("nth", "w"))
+    windows = windows.select(
+        "id", "text", (F.col("at") + F.col("nth")).alias("at"), (F.col("at") + F.col("nth") + passage).alias("last"),
+        (F.col("start") + F.col("w.start")).alias("start"), (F.col("start") + F.col("w.end")).alias("end"), "w.window",
+    )
     names = ["id", "text", "at", "last", "start", "end", "source"]
-    copies = spans.select(names).union(with_source(windows, "window", passage).select(names)).filter("source is not null")
+    copies = spans.select(names).union(with_source(windows, "window", passage, "window").select(names)).filter("source is not null")
     own = F.col("text") == F.col("source.text")
     copies = copies.withColumn("shift", F.when(own, 0).otherwise(F.col("at") - F.col("source.at"))).withColumn("from", F.col("source.text"))
     order = Window.partitionBy("text", "from", "shift").orderBy("at", "last")
