@@ -204,6 +204,12 @@ def test_archives_round_trip(spark, scratch):
         assert i == 2 or bytes(rows[i].payload).decode() == (html or "")
 
 
+def test_captures_read_the_archives_once(spark, scratch):
+    warc.write_archives(spark.createDataFrame(PAGES, "page_id long, url string, html string"), f"{scratch}/once")
+    plan = warc.captures(warc.read_records(spark, f"{scratch}/once"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
 def test_other_archives(spark, scratch):
     """An archive of version 1.0, made up for the test, with a field that repeats."""
     def record(kind, name, body, *more):

@@ -8,10 +8,11 @@ these identifiers and gives one nested row per capture.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textvec.llm.url_filter import url_host, url_path
+from textvec.session import materialize
 
 #: What every record begins with; "1" or "0" follows, the minor version.
 MARK = "WARC/1."
@@ -53,14 +54,15 @@ def write_archives(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), html.alias("html"),
         F.sha2(html, 256).alias("digest"), F.octet_length(html).alias("bytes"),
     ).withColumn("name", record_id(F.col("id"), F.col("url"), F.col("digest")))
-    small = rows.filter(F.col("bytes") >= shared_from).select("id", "name", "digest")
+    small = materialize(rows.filter(F.col("bytes") >= shared_from).select("id", "name", "digest"), "payload_digests")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "name")
     firsts = small.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("other")).filter("first <> other")
     revisits = (
         small.join(firsts, "digest").filter(F.col("name") != F.col("first.name"))
         .select("name", F.col("first.name").alias("refers_to"), F.col("first.id").alias("refers_id")).distinct()
     )
-    rows = rows.join(revisits, "name", "left")
+    # Written first, so that Spark knows its size: beside few revisits the pages are not shuffled.
+    rows = rows.join(materialize(revisits, "revisits"), "name", "left")
     seen = F.col("refers_to").isNotNull()
     common = {"WARC-Date": F.lit(date), "WARC-Target-URI": F.col("url")}
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes").cast("string"), F.lit(END))
@@ -83,7 +85,9 @@ def write_archives(
                      "Content-Type": F.lit("application/warc-fields")},
         F.concat(field("page-id", F.col("id")), field("payload-bytes", F.col("bytes")), field("refers-to-page", F.col("refers_id"))),
     )
-    rows.select(F.concat_ws(END, request, response, metadata)).write.option("lineSep", END).option("compression", "gzip").text(path)
+    records = rows.select(F.concat_ws(END, request, response, metadata)).write.option("lineSep", END)
+    # The fastest level takes a third of the time; archives are about a tenth larger.
+    records.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -160,15 +164,21 @@ def captures(records: DataFrame) -> DataFrame:
     value = lambda line: F.regexp_replace(line, r"^[^:]*:\s*", "")
     names = F.array_distinct(F.transform(lines, name))
     values = F.transform(names, lambda n: F.array_join(F.transform(F.filter(lines, lambda line: name(line) == n), value), "\n"))
-    main = records.filter(F.col("type").isin("response", "revisit")).select(
-        "record_id", "type", "target_uri", "date", "refers_to", F.regexp_replace("payload_digest", "^sha256:", "").alias("payload_digest"), "payload",
+    known = records.filter(F.col("type").isin("response", "revisit", "request", "metadata"))
+    main = F.col("type").isin("response", "revisit")
+    # All records of a capture side by side, so that the archives are read once.
+    rows = known.select(
+        F.when(main, F.col("record_id")).otherwise(F.coalesce("concurrent_to", "record_id")).alias("record_id"), main.alias("main"),
+        F.col("record_id").alias("own_id"), *[F.when(main, F.col(c)).alias(c) for c in ("type", "target_uri", "date", "refers_to")],
+        F.when(main, F.regexp_replace("payload_digest", "^sha256:", "")).alias("payload_digest"), F.when(main, F.col("payload")).alias("payload"),
+        F.when(main, F.octet_length("payload").cast("long")).alias("payload_bytes"),
+        F.when(F.col("type") == "request", F.struct("record_id", "target_uri", F.col("head").alias("http"))).alias("request"),
+        F.when(F.col("type") == "metadata", F.struct("record_id", F.col("head").alias("fields"))).alias("metadata"),
     )
-    main = main.withColumn("payload_bytes", F.octet_length("payload").cast("long"))
-    of = lambda kind, *columns: F.min(F.when(F.col("type") == kind, F.struct("record_id", *columns)))
-    others = (
-        records.filter(F.col("type").isin("request", "metadata"))
-        .groupBy(F.coalesce("concurrent_to", "record_id").alias("record_id"))
-        .agg(of("request", "target_uri", F.col("head").alias("http")).alias("request"), of("metadata", F.col("head").alias("fields")).alias("metadata"))
-        .withColumn("metadata", F.map_from_arrays(names, values))
-    )
-    return main.join(others, "record_id", "full")
+    capture = Window.partitionBy("record_id", F.col("main") & F.col("record_id").isNull())  # without an identifier nothing belongs together
+    rows = rows.withColumns({
+        "nth": F.row_number().over(capture.orderBy(F.desc("main"), "own_id")), "request": F.min("request").over(capture),
+        "metadata": F.min("metadata").over(capture),
+    })
+    rows = rows.filter(F.col("main") | (F.col("nth") == 1)).drop("main", "own_id", "nth")
+    return rows.withColumn("metadata", F.map_from_arrays(names, values))
