@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from textvec.functions.vectors import l2_distance
 from textvec.operators.ivf import assign_lists, build_ivf_index, ivf_search, recall_by_nprobe
+from textvec.operators import knn
 from textvec.operators.knn import exact_sq_dist, knn_join, nearest_in_block, nearest_top_k, pairs_within
 
 
@@ -181,3 +182,16 @@ def test_pruned_exact_search_equals_brute_force(spark):
     assert len(rel) == 1200
     for r in rel:
         assert want_rel[pos[r["qid"]]][r["rank"] - 1] == (r["id"], r["distance"])
+
+
+def test_hits_do_not_grow_with_the_number_of_row_blocks(spark, monkeypatch):
+    """Vectors made up for the test. Each task that shares a query hands on its best rows once."""
+    rng = np.random.default_rng(5)
+    vectors = lambda n: [(f"v{i}", [float(x) for x in rng.integers(0, 4, 6)]) for i in range(n)]
+    rows, queries = spark.createDataFrame(vectors(400), "id string, embedding array<double>").coalesce(1), vectors(30)
+    asked = spark.createDataFrame(queries, "request_id string, query_vector array<double>").coalesce(1)
+    left, ranked = [], knn.best_ranked
+    monkeypatch.setattr(knn, "best_ranked", lambda hits, k, per_list: left.append(hits.count()) or ranked(hits, k, per_list))
+    search = lambda size: [tuple(r) for r in knn.knn_join(rows, asked, 5, block_rows=size).orderBy("request_id", "rank").collect()]
+    assert search(400) == search(10)
+    assert left[0] == left[1] == 5 * len({str(v) for _, v in queries})
