@@ -252,6 +252,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert not toxicity.toxic_documents(docs, labels.filter("false")).filter("toxic").count()
 
 
+def test_toxicity_knows_a_word_in_endings_it_has_not_seen(spark):
+    """Made-up texts: every fifth has a marked stem, each time with another ending."""
+    texts = [(i, f"plain talk number{i % 9} " + (f"vile{i:x}" if i % 5 == 0 else f"kind{i:x}")) for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 3 % 2, int("vile" in t)) for i, t in texts if i < 250], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.toxic for r in toxicity.toxic_documents(docs, labels).collect()}
+    assert all(got[i] == ("vile" in t) for i, t in texts)
+
+
 def test_filtering_steps_keep_columns_and_clean_documents(docs, texts, none):
     exact = stages.without_exact_copies(docs)
     near = stages.without_near_duplicates(exact)

@@ -1,6 +1,7 @@
 """Toxicity by a chain of classifiers over judged categories.
 
-Each category has a linear model over the words of a text. The models run in
+Each category has a linear model over the words of a text and the words' first
+letters, by which it knows a word in endings it has not seen. The models run in
 order, and every later one also sees the probabilities of the earlier. To train
 on probabilities as honest as those it will meet, a later model gets the earlier
 ones' out-of-fold predictions: each made by a model that has not seen the text.
@@ -16,12 +17,24 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textvec.llm.text import lower_words
 from textvec.session import materialize
 
+#: How many first letters of a word are its stem.
+STEM_LENGTH = 4
+
+
+def words_and_stems(text: Column) -> Column:
+    """The words of a text, lower-cased, and then the stem of each, which ends in a dash."""
+
+    def with_stems(words: Column) -> Column:
+        return F.concat(words, F.transform(words, lambda w: F.concat(F.substring(w, 1, STEM_LENGTH), F.lit("-"))))
+
+    return F.flatten(F.transform(F.array(lower_words(text)), with_stems))  # finds the words once
+
 
 @dataclass
 class ClassifierChain:
@@ -35,7 +48,7 @@ class ClassifierChain:
     def transform(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """``docs`` with a probability column ``p_<category>`` for each category.
         Null and empty texts have no words and get the models' base rates."""
-        rows = self.vocabulary.transform(docs.withColumn("_words", lower_words(F.col(text_col))))
+        rows = self.vocabulary.transform(docs.withColumn("_words", words_and_stems(F.col(text_col))))
         for i, (category, model) in enumerate(self.models):
             rows = with_probability(rows, model, [f"p_{c}" for c, _ in self.models[:i]], f"p_{category}")
         return rows.drop("_words", "_counts")
@@ -62,14 +75,14 @@ def best_threshold(chances: np.ndarray, labels: np.ndarray) -> float:
 
 def fit_chain(
     docs: DataFrame, labels: DataFrame, categories: list[str], most_rows: int = 20_000, words: int = 20_000,
-    folds: int = 3, penalty: float = 0.01, id_col: str = "doc_id", text_col: str = "text",
+    folds: int = 3, penalty: float = 0.002, id_col: str = "doc_id", text_col: str = "text",
 ) -> ClassifierChain | None:
     """Fit a chain on at most ``most_rows`` labelled texts, those with the smallest
     hashes of their ids. Null labels count as 0; ids that repeat or have no text add
     rows as they join. None if no category has both kinds of examples."""
     judged = labels.select(F.col(id_col).alias("_id"), *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(f"_y{i}") for i, c in enumerate(categories)])
     judged = judged.filter("_id is not null").orderBy(F.xxhash64("_id"), "_id").limit(most_rows)
-    texts = docs.select(F.col(id_col).alias("_id"), lower_words(F.col(text_col)).alias("_words"))
+    texts = docs.select(F.col(id_col).alias("_id"), words_and_stems(F.col(text_col)).alias("_words"))
     sample = materialize(texts.join(F.broadcast(judged), "_id"), "labelled_texts")  # most_rows short rows at most
     both = sample.agg(*[F.countDistinct(f"_y{i}").alias(c) for i, c in enumerate(categories)]).first()
     chosen = [(f"_y{i}", c) for i, c in enumerate(categories) if both[c] == 2]
